@@ -47,11 +47,20 @@ def array_mean(values: Column) -> Column:
 
 
 def array_std(values: Column, ddof: int = 1) -> Column:
-    """Standard deviation (two-pass) of a null-free array; null below ``ddof + 1`` values."""
-    n = array_count(values)
-    mean = array_mean(values)
-    ss = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.when(n > ddof, F.sqrt(ss / (n - F.lit(ddof))))
+    """Standard deviation of a null-free array by one Welford pass; null below
+    ``ddof + 1`` values."""
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+
+    def step(acc, x):
+        n = acc["n"] + 1
+        delta = x - acc["mean"]
+        mean = acc["mean"] + delta / n
+        return F.struct(n.alias("n"), mean.alias("mean"), (acc["m2"] + delta * (x - mean)).alias("m2"))
+
+    def finish(acc):
+        return F.when(acc["n"] > ddof, F.sqrt(acc["m2"] / (acc["n"] - F.lit(ddof))))
+
+    return F.aggregate(values, zero, step, finish)
 
 
 def array_median(values: Column) -> Column:

@@ -79,17 +79,16 @@ def span_styles(html) -> Column:
     return F.transform(raw, lambda s: F.regexp_replace(s, r"""^(["'])(.*)\1$""", "$2"))
 
 
-def dominant_style(html) -> Column:
-    """The most frequent whole style string among spans, first seen on ties, ``""`` if none.
+def most_common_first_seen(values: Column) -> Column:
+    """The most frequent element of an array column, first seen on ties; ``""`` if empty.
 
-    Counts are taken over the row's own array: ``array_distinct`` keeps first-seen
+    ``values`` must be a column reference (not a computed expression), so the
+    lambdas read it instead of recomputing it. ``array_distinct`` keeps first-seen
     order, and the max of ``(count, -position)`` picks the winner.
     """
-    styles = span_styles(html)
-    distinct = F.array_distinct(styles)
     scored = F.transform(
-        distinct,
-        lambda v, i: F.struct(F.size(F.filter(styles, lambda x: x == v)).alias("n"), (-i).alias("pos"), v.alias("v")),
+        F.array_distinct(values),
+        lambda v, i: F.struct(F.size(F.filter(values, lambda x: x == v)).alias("n"), (-i).alias("pos"), v.alias("v")),
     )
     return F.coalesce(F.array_max(scored)["v"], F.lit(""))
 

@@ -300,8 +300,9 @@ def description_link_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_span_style(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_listings(spark, data_dir, distinct=True)
-    return df.select("object_id", html.dominant_style("description").alias("font"),
-                     html.link_count("description").alias("link_count"))
+    styles = df.select("object_id", "description", html.span_styles("description").alias("_styles"))
+    return styles.select("object_id", html.most_common_first_seen(F.col("_styles")).alias("font"),
+                         html.link_count("description").alias("link_count"))
 
 
 def letters_only_text(spark: SparkSession, data_dir: str) -> DataFrame:

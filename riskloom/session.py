@@ -71,3 +71,33 @@ def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC (date and time parts are UTC by contract)."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas UDFs and
+    ``mapInPandas``): zip it once per application into the shared work folder and
+    register it with ``addPyFile``."""
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    target_dir = work_dir(spark)
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        target_dir = tempfile.mkdtemp(prefix="riskloom-pkg-")
+    target_dir = target_dir.replace("file:", "")
+    os.makedirs(target_dir, exist_ok=True)
+    path = os.path.join(target_dir, f"riskloom-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("riskloom", os.path.relpath(full, root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
