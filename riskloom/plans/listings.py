@@ -375,7 +375,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- feature tables
 
-def lifecycle_features(df: DataFrame) -> DataFrame:
+def lifecycle_features(df: DataFrame, keep: tuple = ()) -> DataFrame:
     """Lags, lengths, payout mean, tier statistics and presence flags from one record;
     categorical codes as text; raw text, HTML and list columns dropped. Row-local,
     so it runs unchanged on a stream."""
@@ -398,7 +398,7 @@ def lifecycle_features(df: DataFrame) -> DataFrame:
     keep_raw = [c for c in ("body_length", "fb_published", "gts", "has_analytics", "has_header", "has_logo",
                             "name_length", "num_order", "num_payouts", "org_facebook", "org_twitter",
                             "sale_duration", "sale_duration2", "show_map", "user_age") if c in df.columns]
-    return df.select("object_id", *[v.alias(k) for k, v in derived.items()], *keep_raw)
+    return df.select(*keep, "object_id", *[v.alias(k) for k, v in derived.items()], *keep_raw)
 
 
 def features_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
