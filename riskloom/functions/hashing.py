@@ -76,3 +76,32 @@ def hash_fold(id_col, n_folds: int, seed: int = 0) -> Column:
     """Fold number 0 .. n_folds-1 from a seeded 64-bit hash of the id."""
     c = F.col(id_col) if isinstance(id_col, str) else id_col
     return F.pmod(F.xxhash64(c.cast("bigint"), F.lit(int(seed))), F.lit(int(n_folds))).cast("int")
+
+
+def _crc32_bit_constants() -> list[int]:
+    """``crc32(le8(2^b)) xor crc32(le8(0))`` for each bit b of a 64-bit id.
+
+    CRC-32 is affine over fixed-length input, so the CRC of any id is ``crc32(le8(0))``
+    xor the constants of its set bits; this lets plain SQL compute the same split."""
+    import struct
+    import zlib
+
+    zero = zlib.crc32(struct.pack("<q", 0))
+    return [zlib.crc32(struct.pack("<Q", 1 << b)) ^ zero for b in range(64)]
+
+
+def crc32_le64_sql(col: str) -> str:
+    """A DuckDB expression for :func:`crc32_le64` of a BIGINT column."""
+    import struct
+    import zlib
+
+    expr = str(zlib.crc32(struct.pack("<q", 0)))
+    for b, k in enumerate(_crc32_bit_constants()):
+        expr = f"xor({expr}, CASE WHEN (({col} >> {b}) & 1) = 1 THEN {k} ELSE 0 END)"
+    return f"({expr})"
+
+
+def split_by_crc32_sql(col: str, test_ratio: float, holdout_ratio: float = 0.0) -> str:
+    u = f"({crc32_le64_sql(col)} / 4294967296.0)"
+    return (f"(CASE WHEN {u} < {float(test_ratio)!r} THEN 'test' "
+            f"WHEN {u} < {float(test_ratio) + float(holdout_ratio)!r} THEN 'holdout' ELSE 'train' END)")

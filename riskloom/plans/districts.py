@@ -262,3 +262,29 @@ def interpolate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = read_table(spark, data_dir, "series_probes")
     return interpolate_at(knots, probes)
 
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+DISTRICT_RATIO_FEATURES_SQL = """
+SELECT district_id,
+       CASE WHEN total_rooms <> 0 THEN total_bedrooms / total_rooms END AS bedrooms,
+       CASE WHEN households <> 0 THEN total_rooms / households END AS rooms_per_house,
+       CASE WHEN households <> 0 THEN population / households END AS people_per_house,
+       CASE WHEN population > 0 THEN ln(population) END AS log_population,
+       CASE WHEN median_income > 0 THEN ln(median_income) END AS log_median_income,
+       CASE WHEN isnan(dataset_median_age) THEN NULL ELSE trunc(dataset_median_age)::BIGINT END AS age_trunc,
+       exp(-0.1 * (dataset_median_age - 35) ^ 2) AS age_simil_35,
+       exp(-0.1 * ((latitude - 37.7749) ^ 2 + (longitude + 122.41) ^ 2)) AS sf_simil
+FROM districts
+"""
+
+INCOME_FIXED_BINS_SQL = """
+SELECT district_id,
+       CASE WHEN median_income > 0 AND median_income <= 1.5 THEN 1
+            WHEN median_income > 1.5 AND median_income <= 3 THEN 2
+            WHEN median_income > 3 AND median_income <= 4.5 THEN 3
+            WHEN median_income > 4.5 AND median_income <= 6 THEN 4
+            WHEN median_income > 6 THEN 5 END AS income_cat
+FROM districts
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions import arrays, flags, html, labels, temporal
-from riskloom.functions.hashing import split_by_crc32
+from riskloom.functions.hashing import split_by_crc32, split_by_crc32_sql
 from riskloom.operators import encoders, rollups
 from riskloom.operators.evaluation import binary_metrics
 from riskloom.schema import EPOCH_FIELDS, FRACTIONAL_TYPES, INTEGRAL_TYPES
@@ -512,3 +512,116 @@ def fixed_indicator_features(df: DataFrame, with_label: bool = False) -> DataFra
 def features_fixed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed indicator table for each listing row, with the fraud-family label."""
     return fixed_indicator_features(read_listings(spark, data_dir), with_label=True)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what some jobs return, over the tables registered as
+# views under their names; the tests compare the jobs with them.
+
+DISTINCT_LISTINGS_SQL = "SELECT DISTINCT ON (object_id) * FROM listings WHERE object_id IS NOT NULL"
+
+SPLIT_FRAUD_SUMMARY_SQL = f"""
+WITH l AS ({DISTINCT_LISTINGS_SQL}),
+per AS (
+  SELECT {split_by_crc32_sql('object_id', 0.2, 0.1)} AS split,
+         COALESCE(acct_type IN ('fraudster', 'fraudster_event', 'fraudster_att', 'spammer_limited',
+                  'spammer_noinvite', 'spammer_web', 'spammer', 'spammer_warn', 'tos_warn', 'tos_lock',
+                  'locked'), false) AS fraud,
+         COALESCE((SELECT count(p.amount) FROM (SELECT unnest(previous_payouts) AS p)), 0) AS payout_count,
+         COALESCE((SELECT sum(t.cost * t.quantity_sold) / NULLIF(sum(t.quantity_sold), 0)
+                   FROM (SELECT unnest(ticket_types) AS t)), 0) AS weighted_cost,
+         COALESCE((SELECT sum(t.quantity_sold)::DOUBLE / NULLIF(sum(t.quantity_total), 0)
+                   FROM (SELECT unnest(ticket_types) AS t)), 0) AS fraction_sold
+  FROM l)
+SELECT split, fraud, count(*) AS listings, avg(payout_count) AS mean_payout_count,
+       avg(weighted_cost) AS mean_weighted_cost, avg(fraction_sold) AS mean_fraction_sold
+FROM per GROUP BY split, fraud
+"""
+
+ENRICHED_LISTINGS_SQL = f"""
+WITH l AS ({DISTINCT_LISTINGS_SQL}),
+p AS (SELECT object_id, unnest(previous_payouts) AS p FROM l),
+pa AS (SELECT object_id, sum(p.amount) AS s, min(p.amount) AS mn, max(p.amount) AS mx, avg(p.amount) AS av,
+              count(p.amount) AS n, stddev_samp(p.amount) AS sd, count(DISTINCT p.country) AS nc,
+              count(DISTINCT p.state) AS ns, min(p.created) AS c0, max(p.created) AS c1
+       FROM p GROUP BY object_id),
+t AS (SELECT object_id, unnest(ticket_types) AS t FROM l),
+ta AS (SELECT object_id, sum(t.quantity_sold) AS sold, min(t.cost) AS mn, median(t.cost) AS md, max(t.cost) AS mx,
+              avg(t.cost) AS av, stddev_samp(t.cost) AS sd, count(t) AS opts,
+              count(DISTINCT t.event_id) AS ev, sum(t.cost * t.quantity_sold) AS wnum,
+              sum(t.quantity_total) AS total
+       FROM t GROUP BY object_id)
+SELECT l.object_id,
+       COALESCE(pa.s, 0) AS payout_amt_sum, COALESCE(pa.mn, 0) AS payout_amt_min, COALESCE(pa.mx, 0) AS payout_amt_max,
+       COALESCE(pa.av, 0) AS payout_amt_mean, COALESCE(pa.n, 0) AS payout_amt_count,
+       COALESCE(pa.sd, 0) AS payout_amt_std, COALESCE(pa.nc, 0) AS payout_country_count,
+       COALESCE(pa.ns, 0) AS payout_state_count, pa.c0 AS payout_created_min, pa.c1 AS payout_created_max,
+       COALESCE(ta.sold, 0) AS ticket_total_sold, COALESCE(ta.mn, 0) AS ticket_cost_min,
+       COALESCE(ta.md, 0) AS ticket_cost_median, COALESCE(ta.mx, 0) AS ticket_cost_max,
+       COALESCE(ta.av, 0) AS ticket_cost_mean, COALESCE(ta.sd, 0) AS ticket_cost_std,
+       COALESCE(ta.opts, 0) AS ticket_options, COALESCE(ta.ev, 0) AS ticket_unique_events,
+       COALESCE(ta.wnum / NULLIF(ta.sold, 0), 0) AS weighted_cost,
+       COALESCE(ta.sold::DOUBLE / NULLIF(ta.total, 0), 0) AS fraction_sold
+FROM l LEFT JOIN pa USING (object_id) LEFT JOIN ta USING (object_id)
+"""
+
+USER_PAYOUT_ROLLUP_SQL = f"""
+WITH l AS ({DISTINCT_LISTINGS_SQL}),
+p AS (SELECT object_id, unnest(previous_payouts) AS p FROM l)
+SELECT p.uid AS uid, count(DISTINCT object_id) AS listings, count(*) AS payouts,
+       COALESCE(sum(p.amount), 0) AS amt_sum, COALESCE(min(p.amount), 0) AS amt_min,
+       COALESCE(max(p.amount), 0) AS amt_max, COALESCE(avg(p.amount), 0) AS amt_mean,
+       COALESCE(stddev_samp(p.amount), 0) AS amt_std, count(DISTINCT p.country) AS country_count,
+       count(DISTINCT p.state) AS state_count, min(p.created) AS created_min, max(p.created) AS created_max
+FROM p WHERE p.uid IS NOT NULL GROUP BY p.uid
+"""
+
+FRAUD_LABEL_VARIANTS_SQL = """
+SELECT object_id, acct_type,
+       CASE WHEN acct_type IS NOT DISTINCT FROM 'premium' THEN 0 ELSE 1 END AS label_not_premium,
+       COALESCE(acct_type IN ('fraudster', 'fraudster_event', 'fraudster_att', 'spammer_limited',
+                'spammer_noinvite', 'spammer_web', 'spammer', 'spammer_warn', 'tos_warn', 'tos_lock',
+                'locked'), false) AS in_fraud_family,
+       CASE WHEN starts_with(acct_type, 'fraud') THEN 1 WHEN acct_type = 'premium' THEN 0 END AS fraud_prefix,
+       COALESCE(contains(acct_type, 'fraud'), false) AS contains_fraud
+FROM listings
+"""
+
+TOP_DOMAIN_BUCKETS_SQL = """
+WITH top AS (SELECT email_domain FROM listings WHERE email_domain IS NOT NULL GROUP BY email_domain
+             ORDER BY count(*) DESC, email_domain LIMIT 20)
+SELECT object_id, email_domain,
+       CASE WHEN email_domain IN (SELECT email_domain FROM top) THEN email_domain ELSE 'other.com' END
+         AS domain_bucket
+FROM listings
+"""
+
+LIFECYCLE_LAGS_SQL = """
+SELECT object_id, event_created - user_created AS create_lag, event_start - event_created AS start_lag,
+       approx_payout_date - event_created AS payout_lag, event_start - approx_payout_date AS start_payout_lag,
+       (event_end - event_start) / 3600.0 AS event_duration_h, COALESCE(sale_duration < 0, false) AS sale_duration_neg
+FROM listings
+"""
+
+AGGREGATE_BY_SPEC_SQL = """
+SELECT currency, COALESCE(sum(gts), 0) AS gts_sum, COALESCE(avg(gts), 0) AS gts_mean,
+       COALESCE(max(gts), 0) AS gts_max, COALESCE(sum(num_order), 0) AS num_order_sum,
+       COALESCE(min(num_order), 0) AS num_order_min, COALESCE(avg(user_age), 0) AS user_age_mean,
+       COALESCE(median(user_age), 0) AS user_age_median
+FROM listings WHERE currency IS NOT NULL GROUP BY currency
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH l AS ({DISTINCT_LISTINGS_SQL}),
+s AS (SELECT {split_by_crc32_sql('object_id', 0.2, 0.0)} AS split, COALESCE(contains(acct_type, 'fraud'), false) AS y,
+             (COALESCE(payout_type = '', false) OR COALESCE(num_payouts = 0, false)) AS p
+      FROM l WHERE acct_type IS NOT NULL),
+c AS (SELECT split, count(*) AS rows, count(*) FILTER (WHERE y AND p) AS tp, count(*) FILTER (WHERE NOT y AND p) AS fp,
+             count(*) FILTER (WHERE y AND NOT p) AS fn, count(*) FILTER (WHERE NOT y AND NOT p) AS tn
+      FROM s GROUP BY split)
+SELECT split, rows, COALESCE((tp + tn)::DOUBLE / NULLIF(rows, 0), 0) AS accuracy,
+       COALESCE(tp::DOUBLE / NULLIF(tp + fn, 0), 0) AS recall, COALESCE(tp::DOUBLE / NULLIF(tp + fp, 0), 0) AS precision,
+       COALESCE(fn::DOUBLE / NULLIF(tp + fn, 0), 0) AS false_negative_rate,
+       (COALESCE(tp::DOUBLE / NULLIF(tp + fn, 0), 0) + COALESCE(tn::DOUBLE / NULLIF(tn + fp, 0), 0)) / 2 AS auc
+FROM c
+"""

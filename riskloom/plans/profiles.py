@@ -95,3 +95,21 @@ def feature_correlations(spark: SparkSession, data_dir: str, target: str = "medi
     rows = [(a, b, v, ranks[a] if b == target else None) for a, b, v in pairs]
     return spark.createDataFrame(rows, "a string, b string, corr double, rank_to_target int")
 
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+CURRENCY_VALUE_COUNTS_SQL = """
+WITH v AS (
+  SELECT 'currency' AS column_name, currency AS value FROM listings
+  UNION ALL SELECT 'payout_type', payout_type FROM listings
+  UNION ALL SELECT 'country', country FROM listings
+  UNION ALL SELECT 'delivery_method', CAST(delivery_method AS VARCHAR) FROM listings
+  UNION ALL SELECT 'acct_type', acct_type FROM listings),
+c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY column_name, value)
+SELECT column_name, value, n, n::DOUBLE / sum(n) OVER (PARTITION BY column_name) AS share,
+       CASE WHEN value IS NOT NULL
+            THEN n::DOUBLE / sum(CASE WHEN value IS NOT NULL THEN n END) OVER (PARTITION BY column_name) END
+         AS share_non_null
+FROM c
+"""
