@@ -288,3 +288,23 @@ SELECT district_id,
             WHEN median_income > 6 THEN 5 END AS income_cat
 FROM districts
 """
+
+INCOME_PERCENTILE_BINS_SQL = f"""
+WITH q AS (SELECT quantile_cont(median_income, [{', '.join(str(k / 100) for k in range(1, 100))}]) AS cuts
+           FROM districts WHERE median_income IS NOT NULL AND NOT isnan(median_income))
+SELECT district_id,
+       CASE WHEN median_income IS NULL OR isnan(median_income) THEN NULL
+            ELSE (1 + len(list_filter(q.cuts, lambda e: e < median_income)))::INTEGER END AS income_percentile
+FROM districts, q
+"""
+
+# SHA-256 split bounds: floor(0.2 * 2^256) and floor(0.3 * 2^256) as 64 hex digits.
+SPLIT_SHA256_SQL = """
+SELECT district_id,
+       CASE WHEN sha256(CAST(district_id AS VARCHAR)) <= '3333333333333333333333333333333333333333333333333333333333333333'
+            THEN 'test'
+            WHEN sha256(CAST(district_id AS VARCHAR)) <= '4ccccccccccccccccccccccccccccccccccccccccccccccccccccccccccccccc'
+            THEN 'holdout'
+            ELSE 'train' END AS split
+FROM districts
+"""

@@ -625,3 +625,97 @@ SELECT split, rows, COALESCE((tp + tn)::DOUBLE / NULLIF(rows, 0), 0) AS accuracy
        (COALESCE(tp::DOUBLE / NULLIF(tp + fn, 0), 0) + COALESCE(tn::DOUBLE / NULLIF(tn + fp, 0), 0)) / 2 AS auc
 FROM c
 """
+
+PAYOUT_ROWS_SQL = f"""
+WITH l AS ({DISTINCT_LISTINGS_SQL}),
+p AS (SELECT object_id, unnest(previous_payouts) AS p FROM l)
+SELECT object_id, p.address AS address, p.amount AS amount, p.country AS country, p.created AS created,
+       p.event AS event, p.name AS name, p.state AS state, p.uid AS uid, p.zip_code AS zip_code
+FROM p
+"""
+
+TICKET_ROWS_SQL = f"""
+WITH l AS ({DISTINCT_LISTINGS_SQL}),
+t AS (SELECT object_id, unnest(ticket_types) AS t FROM l)
+SELECT object_id, t.availability AS availability, t.cost AS cost, t.event_id AS event_id,
+       t.quantity_sold AS quantity_sold, t.quantity_total AS quantity_total
+FROM t
+"""
+
+CONCAT_TIER_LISTS_SQL = """
+WITH t AS (SELECT unnest(ticket_types) AS t FROM listings)
+SELECT t.availability AS availability, t.cost AS cost, t.event_id AS event_id,
+       t.quantity_sold AS quantity_sold, t.quantity_total AS quantity_total
+FROM t
+"""
+
+LISTING_PRESENCE_FLAGS_SQL = """
+SELECT object_id,
+       payout_type IS DISTINCT FROM '' AS payout_type_set,
+       CASE WHEN venue_name = 'null' THEN '' ELSE venue_name END AS venue_name_clean,
+       COALESCE(country <> venue_country, true) AS country_mismatch,
+       COALESCE(country = '', false) AS country_blank,
+       CASE WHEN length(org_name) > 0 THEN '1' ELSE '0' END AS has_org_name,
+       CASE WHEN length(org_desc) > 0 THEN '1' ELSE '0' END AS has_org_desc,
+       CASE WHEN length(payee_name) > 0 THEN '1' ELSE '0' END AS has_payee,
+       COALESCE(len(previous_payouts), 0)::INTEGER AS num_previous_payouts,
+       CASE WHEN COALESCE(len(previous_payouts), 0) = 0 THEN 1 ELSE 0 END AS payouts_empty,
+       CASE WHEN COALESCE(len(ticket_types), 0) = 0 THEN 1 ELSE 0 END AS tickets_empty
+FROM listings
+"""
+
+VALUE_INDICATOR_FLAGS_SQL = """
+SELECT object_id,
+       COALESCE(currency = 'AUD', false) AS currency_AUD, COALESCE(currency = 'CAD', false) AS currency_CAD,
+       COALESCE(currency = 'EUR', false) AS currency_EUR, COALESCE(currency = 'GBP', false) AS currency_GBP,
+       COALESCE(currency = 'NZD', false) AS currency_NZD, COALESCE(currency = 'USD', false) AS currency_USD,
+       COALESCE(country = 'US', false) AS country_US, COALESCE(country = 'GB', false) AS country_GB,
+       COALESCE(country = 'CA', false) AS country_CA, COALESCE(country = 'AU', false) AS country_AU,
+       COALESCE(country = 'NZ', false) AS country_NZ, COALESCE(country = 'IE', false) AS country_IE
+FROM listings
+"""
+
+ACCOUNT_AGE_AT_REFERENCE_SQL = """
+SELECT object_id, 1388534400 - user_created AS user_created, 1388534400 - event_created AS event_created,
+       1388534400 - event_published AS event_published
+FROM listings
+"""
+
+LISTING_LIST_STATS_SQL = """
+WITH c AS (
+  SELECT object_id, previous_payouts AS p, list_filter([t.cost FOR t IN ticket_types], lambda x: x IS NOT NULL) AS costs,
+         ticket_types AS t
+  FROM listings)
+SELECT object_id,
+       CASE WHEN COALESCE(len(p), 0) = 0 THEN 0.0
+            ELSE list_sum([COALESCE(x.amount, 0.0) FOR x IN p]) / len(p) END AS mean_payout_amount,
+       COALESCE(list_max(costs), 0) AS max_cost, COALESCE(list_min(costs), 0) AS min_cost,
+       COALESCE(list_avg(costs), 0) AS mean_cost, COALESCE(list_aggregate(costs, 'var_pop') ^ 0.5, 0) AS std_cost,
+       COALESCE(list_sum([x.quantity_sold FOR x IN t]), 0) AS tickets_sold,
+       COALESCE(list_sum([x.quantity_total FOR x IN t]), 0) AS total_tickets,
+       CASE WHEN COALESCE(len(p), 0) = 0 THEN 0.0
+            ELSE len(list_filter(p, lambda x: regexp_replace(x.address, '\\s', '', 'g') = ''))::DOUBLE / len(p)
+       END AS blank_address_share
+FROM c
+"""
+
+FREQUENT_VALUE_FLAGS_SQL = """
+WITH d AS (SELECT email_domain, count(*) AS n FROM listings GROUP BY email_domain),
+s AS (SELECT venue_state, count(*) AS n FROM listings GROUP BY venue_state)
+SELECT l.object_id,
+       CASE WHEN l.email_domain IS NULL OR d.n > 50 THEN 1 ELSE 0 END AS email_domain_frequent,
+       CASE WHEN l.venue_state IS NULL OR s.n > 20 THEN 1 ELSE 0 END AS venue_state_frequent
+FROM listings l LEFT JOIN d ON l.email_domain = d.email_domain LEFT JOIN s ON l.venue_state = s.venue_state
+"""
+
+# Epoch-second fields and the stems of their date and time-of-day columns.
+_EPOCH_STEMS = [("approx_payout_date", "approx_payout_date"), ("event_created", "event_created"),
+                ("event_end", "event_end"), ("event_published", "event_publish"), ("event_start", "event_start"),
+                ("user_created", "user_create")]
+
+LISTING_TIMESTAMPS_SQL = "WITH t AS (SELECT object_id, " + ", ".join(
+    f"make_timestamp(CAST(trunc({f}) AS BIGINT) * 1000000) AS {f}_ts" for f, _ in _EPOCH_STEMS
+) + " FROM listings)\nSELECT object_id, " + ", ".join(
+    f"{f}_ts, CAST({f}_ts AS DATE) AS {s}_date, strftime({f}_ts, '%H:%M:%S') AS {s}_time" for f, s in _EPOCH_STEMS
+) + "\nFROM t\n"
+

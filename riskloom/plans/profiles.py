@@ -113,3 +113,17 @@ SELECT column_name, value, n, n::DOUBLE / sum(n) OVER (PARTITION BY column_name)
          AS share_non_null
 FROM c
 """
+
+VENUE_DENSITY_GRID_SQL = """
+WITH d AS (SELECT venue_latitude AS x, venue_longitude AS y,
+                  CASE WHEN contains(acct_type, 'fraud') THEN 1.0 ELSE 0.0 END AS t
+           FROM listings
+           WHERE venue_latitude IS NOT NULL AND venue_longitude IS NOT NULL AND acct_type IS NOT NULL),
+b AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM d),
+e AS (SELECT [x0 + k * (x1 - x0) / 19 FOR k IN range(1, 19)] AS ex,
+             [y0 + k * (y1 - y0) / 19 FOR k IN range(1, 19)] AS ey FROM b)
+SELECT (1 + len(list_filter(ex, lambda v: v <= x)))::INTEGER AS lat_bin,
+       (1 + len(list_filter(ey, lambda v: v <= y)))::INTEGER AS lon_bin,
+       count(*) AS n, avg(t) AS fraud_rate
+FROM d, e GROUP BY 1, 2
+"""

@@ -34,3 +34,30 @@ def same_rows(spark_rows, duck_rows, key_len: int, rel: float = 1e-6) -> list:
             elif x != y:
                 bad.append((k, x, y))
     return bad
+
+
+def _bag_value(v):
+    import datetime
+
+    import numpy as np
+
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, float):
+        if v != v:
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def same_bag(spark_rows, duck_rows) -> list:
+    """Compare two row multisets (floats to nine significant digits); returns the
+    first few rows found on one side only."""
+    from collections import Counter
+
+    a = Counter(tuple(_bag_value(v) for v in r) for r in spark_rows)
+    b = Counter(tuple(_bag_value(v) for v in r) for r in duck_rows)
+    only_a, only_b = a - b, b - a
+    return [("spark", r) for r in list(only_a)[:3]] + [("duckdb", r) for r in list(only_b)[:3]]

@@ -54,3 +54,37 @@ def test_fraud_label_variants_row_for_row(spark, small_dir):
     got = sorted(tuple(r) for r in listings.fraud_label_variants(spark, small_dir).collect())
     want = duck(small_dir, ["listings"]).execute(listings.FRAUD_LABEL_VARIANTS_SQL).fetchall()
     assert got == sorted(tuple(r) for r in want)
+
+
+BAGS = [
+    (listings.payout_rows, listings.PAYOUT_ROWS_SQL, ["listings"]),
+    (listings.ticket_rows, listings.TICKET_ROWS_SQL, ["listings"]),
+    (listings.concat_tier_lists, listings.CONCAT_TIER_LISTS_SQL, ["listings"]),
+    (listings.listing_presence_flags, listings.LISTING_PRESENCE_FLAGS_SQL, ["listings"]),
+    (listings.value_indicator_flags, listings.VALUE_INDICATOR_FLAGS_SQL, ["listings"]),
+    (listings.account_age_at_reference, listings.ACCOUNT_AGE_AT_REFERENCE_SQL, ["listings"]),
+    (listings.listing_list_stats, listings.LISTING_LIST_STATS_SQL, ["listings"]),
+    (listings.frequent_value_flags, listings.FREQUENT_VALUE_FLAGS_SQL, ["listings"]),
+    (listings.listing_timestamps, listings.LISTING_TIMESTAMPS_SQL, ["listings"]),
+    (districts.income_percentile_bins, districts.INCOME_PERCENTILE_BINS_SQL, ["districts"]),
+    (districts.split_sha256, districts.SPLIT_SHA256_SQL, ["districts"]),
+    (profiles.venue_density_grid, profiles.VENUE_DENSITY_GRID_SQL, ["listings"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,tables", BAGS, ids=[c[0].__name__ for c in BAGS])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_rows_match_sql(spark, job, sql, tables, folder):
+    """The job's rows, on the columns the SQL states, equal the SQL's rows as a multiset."""
+    import os
+
+    from conftest import DATA_ROOT
+    from helpers import same_bag
+
+    data_dir = os.path.join(DATA_ROOT, folder)
+    cur = duck(data_dir, tables).execute(sql)
+    cols = [d[0] for d in cur.description]
+    want = cur.fetchall()
+    got = job(spark, data_dir).select(*cols).collect()
+    assert len(got) == len(want)
+    assert same_bag(got, want) == []
