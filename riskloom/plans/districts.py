@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.hashing import split_by_crc32, split_by_sha256
+from riskloom.functions.hashing import split_by_crc32, split_by_crc32_sql, split_by_sha256
 from riskloom.operators import encoders, splits
 from riskloom.operators.interpolate import interpolate_at
 from riskloom.operators.profile import _clean
@@ -308,3 +308,33 @@ SELECT district_id,
             ELSE 'train' END AS split
 FROM districts
 """
+
+_DISTRICT_FEATURES = ["longitude", "latitude", "dataset_median_age", "total_rooms", "total_bedrooms", "population",
+                      "households", "median_income"]
+
+IMPUTE_DISTRICT_MEDIAN_SQL = (
+    "WITH d AS (SELECT *, " + split_by_crc32_sql("district_id", 0.2) + " AS split FROM districts),\n"
+    "m AS (SELECT " + ", ".join(
+        f"median(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS {c}" for c in _DISTRICT_FEATURES)
+    + " FROM d WHERE split = 'train')\nSELECT d.district_id, " + ", ".join(
+        f"COALESCE(CASE WHEN isnan(d.{c}) THEN NULL ELSE d.{c} END, m.{c}) AS {c}" for c in _DISTRICT_FEATURES)
+    + "\nFROM d, m\n")
+
+IMPUTE_DISTRICT_MODE_SQL = (
+    "WITH d AS (SELECT district_id, ocean_proximity AS v, " + split_by_crc32_sql("district_id", 0.2)
+    + " AS split FROM districts),\n"
+    "l AS (SELECT object_id, CASE WHEN isnan(delivery_method) THEN NULL ELSE delivery_method END AS v, "
+    + split_by_crc32_sql("object_id", 0.2) + " AS split FROM listings),\n"
+    "dm AS (SELECT v FROM d WHERE split = 'train' AND v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1),\n"
+    "lm AS (SELECT v FROM l WHERE split = 'train' AND v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1)\n"
+    "SELECT 'districts' AS table_name, district_id AS row_id, 'ocean_proximity' AS column_name,\n"
+    "       COALESCE(v, (SELECT v FROM dm)) AS filled_value FROM d\n"
+    "UNION ALL\n"
+    "SELECT 'listings', object_id, 'delivery_method', CAST(COALESCE(v, (SELECT v FROM lm)) AS VARCHAR) FROM l\n")
+
+INCOMPLETE_DISTRICT_ROWS_SQL = (
+    "WITH m AS (SELECT district_id, list_filter([" + ", ".join(
+        f"CASE WHEN {c} IS NULL{'' if c == 'ocean_proximity' else f' OR isnan(CAST({c} AS DOUBLE))'} THEN '{c}' END"
+        for c in ["district_id", *_DISTRICT_FEATURES, "ocean_proximity", "median_house_value"])
+    + "], lambda x: x IS NOT NULL) AS missing FROM districts)\n"
+    "SELECT district_id, len(missing) = 0 AS complete, missing AS missing_columns FROM m\n")

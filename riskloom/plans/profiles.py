@@ -127,3 +127,54 @@ SELECT (1 + len(list_filter(ex, lambda v: v <= x)))::INTEGER AS lat_bin,
        count(*) AS n, avg(t) AS fraud_rate
 FROM d, e GROUP BY 1, 2
 """
+
+CATEGORY_SHARES_BY_LABEL_SQL = """
+WITH b AS (SELECT contains(acct_type, 'fraud') AS fraud, payout_type, currency, CAST(channels AS VARCHAR) AS channels
+           FROM listings WHERE acct_type IS NOT NULL),
+v AS (SELECT 'payout_type' AS column_name, payout_type AS category, fraud FROM b
+      UNION ALL SELECT 'currency', currency, fraud FROM b
+      UNION ALL SELECT 'channels', channels, fraud FROM b),
+k AS (SELECT * FROM v WHERE category IS NOT NULL),
+cats AS (SELECT DISTINCT column_name, category FROM k),
+cohorts AS (SELECT column_name, fraud, count(*) AS total FROM k GROUP BY column_name, fraud),
+counts AS (SELECT column_name, category, fraud, count(*) AS n FROM k GROUP BY column_name, category, fraud)
+SELECT c.column_name, c.category, h.fraud, COALESCE(n.n, 0)::DOUBLE / h.total AS share
+FROM cats c JOIN cohorts h ON h.column_name = c.column_name
+LEFT JOIN counts n ON n.column_name = c.column_name AND n.category = c.category AND n.fraud = h.fraud
+"""
+
+HISTOGRAMS_BY_LABEL_SQL = """
+WITH d AS (SELECT contains(acct_type, 'fraud') AS fraud, CAST(user_age AS DOUBLE) AS x
+           FROM listings WHERE acct_type IS NOT NULL AND user_age IS NOT NULL),
+b AS (SELECT min(x) AS lo, least(max(x), 1000.0) AS hi FROM d),
+e AS (SELECT lo, hi, (hi - lo) / 19 AS w, [lo + k * (hi - lo) / 19 FOR k IN range(1, 19)] AS inner_edges FROM b),
+kept AS (SELECT d.fraud, (1 + len(list_filter(e.inner_edges, lambda v: v <= d.x)))::INTEGER AS bin
+         FROM d, e WHERE d.x <= e.hi),
+totals AS (SELECT fraud, count(*) AS total FROM kept GROUP BY fraud),
+grid AS (SELECT t.fraud, g.bin::INTEGER AS bin, t.total FROM totals t, range(1, 20) g(bin))
+SELECT grid.fraud, grid.bin, e.lo + (grid.bin - 1) * (e.hi - e.lo) / 19 AS lower,
+       e.lo + grid.bin * (e.hi - e.lo) / 19 AS upper, count(kept.bin) AS n,
+       count(kept.bin) / (grid.total * e.w) AS density
+FROM grid CROSS JOIN e LEFT JOIN kept ON kept.fraud = grid.fraud AND kept.bin = grid.bin
+GROUP BY grid.fraud, grid.bin, grid.total, e.lo, e.hi, e.w
+"""
+
+# Top-level numeric columns of the two tables, in table order.
+_DISTRICT_NUMBERS = ["district_id", "longitude", "latitude", "dataset_median_age", "total_rooms", "total_bedrooms",
+                     "population", "households", "median_income", "median_house_value"]
+_LISTING_NUMBERS = ["approx_payout_date", "body_length", "channels", "delivery_method", "event_created", "event_end",
+                    "event_published", "event_start", "fb_published", "gts", "has_analytics", "has_header",
+                    "has_logo", "name_length", "num_order", "num_payouts", "object_id", "org_facebook",
+                    "org_twitter", "sale_duration", "sale_duration2", "show_map", "user_age", "user_created",
+                    "user_type", "venue_latitude", "venue_longitude"]
+
+
+def _describe_sql(table: str, column: str) -> str:
+    x = f"CASE WHEN isnan(CAST({column} AS DOUBLE)) THEN NULL ELSE CAST({column} AS DOUBLE) END"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(x) AS count, avg(x) AS mean, "
+            f"stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, "
+            f"quantile_cont(x, 0.75) AS q75, max(x) AS max FROM (SELECT {x} AS x FROM {table})")
+
+
+DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    [_describe_sql("districts", c) for c in _DISTRICT_NUMBERS] + [_describe_sql("listings", c) for c in _LISTING_NUMBERS])

@@ -43,6 +43,8 @@ def _bag_value(v):
 
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_bag_value(x) for x in v)
     if isinstance(v, float):
         if v != v:
             return "nan"

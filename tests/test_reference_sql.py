@@ -16,6 +16,10 @@ CASES = [
     (districts.district_ratio_features, districts.DISTRICT_RATIO_FEATURES_SQL, ["districts"], 1),
     (districts.income_fixed_bins, districts.INCOME_FIXED_BINS_SQL, ["districts"], 1),
     (profiles.currency_value_counts, profiles.CURRENCY_VALUE_COUNTS_SQL, ["listings"], 2),
+    (profiles.category_shares_by_label, profiles.CATEGORY_SHARES_BY_LABEL_SQL, ["listings"], 3),
+    (profiles.histograms_by_label, profiles.HISTOGRAMS_BY_LABEL_SQL, ["listings"], 2),
+    (profiles.describe_columns, profiles.DESCRIBE_COLUMNS_SQL, ["districts", "listings"], 2),
+    (districts.impute_district_median, districts.IMPUTE_DISTRICT_MEDIAN_SQL, ["districts"], 1),
 ]
 
 
@@ -69,6 +73,8 @@ BAGS = [
     (districts.income_percentile_bins, districts.INCOME_PERCENTILE_BINS_SQL, ["districts"]),
     (districts.split_sha256, districts.SPLIT_SHA256_SQL, ["districts"]),
     (profiles.venue_density_grid, profiles.VENUE_DENSITY_GRID_SQL, ["listings"]),
+    (districts.impute_district_mode, districts.IMPUTE_DISTRICT_MODE_SQL, ["districts", "listings"]),
+    (districts.incomplete_district_rows, districts.INCOMPLETE_DISTRICT_ROWS_SQL, ["districts"]),
 ]
 
 
