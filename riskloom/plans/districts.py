@@ -338,3 +338,13 @@ INCOMPLETE_DISTRICT_ROWS_SQL = (
         for c in ["district_id", *_DISTRICT_FEATURES, "ocean_proximity", "median_house_value"])
     + "], lambda x: x IS NOT NULL) AS missing FROM districts)\n"
     "SELECT district_id, len(missing) = 0 AS complete, missing AS missing_columns FROM m\n")
+
+ENCODE_DUMMIES_SQL = """
+SELECT district_id,
+       COALESCE(ocean_proximity = '<1H OCEAN', false) AS op_1H_OCEAN,
+       COALESCE(ocean_proximity = 'INLAND', false) AS op_INLAND,
+       COALESCE(ocean_proximity = 'NEAR OCEAN', false) AS op_NEAR_OCEAN,
+       COALESCE(ocean_proximity = 'NEAR BAY', false) AS op_NEAR_BAY,
+       COALESCE(ocean_proximity = 'ISLAND', false) AS op_ISLAND
+FROM districts
+"""

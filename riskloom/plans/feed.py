@@ -41,12 +41,37 @@ def feed_status(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return stream.latest_status(spark, layout)
 
 
+def nth_distinct_seq(feed: DataFrame, n: int) -> int | None:
+    """The ``n``-th smallest distinct ``seq`` (or the largest, if there are fewer).
+
+    The ``k`` smallest rows by ``seq`` come from a per-partition top-k merged in
+    one small task (no shuffle of the table). They hold every distinct value below
+    the ``n``-th distinct one, so the answer is exact once they show ``n`` distinct
+    values; replays only make ``k`` double, and ``k`` never exceeds the table.
+    """
+    k = 2 * n
+    while True:
+        seqs = [r[0] for r in feed.select("seq").where(F.col("seq").isNotNull()).orderBy("seq").limit(k).collect()]
+        distinct = sorted(set(seqs))
+        if len(distinct) >= n or len(seqs) < k:
+            return distinct[min(n, len(distinct)) - 1] if distinct else None
+        k *= 2
+
+
 def head_records(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The first ``n`` distinct sequence numbers with their earliest arrival."""
+    """The first ``n`` distinct sequence numbers, each with its earliest arrival.
+
+    Only rows up to the ``n``-th distinct ``seq`` are read (a filter pushed into
+    the scan), so the grouping sees about ``n`` rows whatever the feed's size.
+    """
     feed = read_table(spark, data_dir, FEED_TABLE)
-    first = feed.groupBy("seq").agg(F.min_by(F.struct("received_at", "payload"),
-                                             F.struct("received_at", "payload")).alias("r"))
-    return first.orderBy("seq").limit(n).select("seq", "r.received_at", "r.payload")
+    bound = nth_distinct_seq(feed, n)
+    if bound is None:
+        return feed.select("seq", "received_at", "payload").limit(0)
+    first = (feed.where(F.col("seq") <= F.lit(bound))
+             .groupBy("seq").agg(F.min_by(F.struct("received_at", "payload"),
+                                          F.struct("received_at", "payload")).alias("r")))
+    return first.orderBy("seq").select("seq", "r.received_at", "r.payload")
 
 
 def feed_cursor_reader(spark: SparkSession, data_dir: str, root: str | None = None, span: int = 1000) -> DataFrame:
@@ -125,3 +150,9 @@ def feed_verdict_log(spark: SparkSession, data_dir: str, root: str | None = None
     score_live_feed(spark, data_dir, root)
     return stream.run_verdict_log(spark, _store_dir(root), f"{root}/verdicts", threshold)
 
+
+
+HEAD_RECORDS_SQL = """
+SELECT seq, arg_min(received_at, (received_at, payload)) AS received_at, arg_min(payload, (received_at, payload)) AS payload
+FROM feed_records GROUP BY seq ORDER BY seq LIMIT 100
+"""

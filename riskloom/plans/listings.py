@@ -125,7 +125,8 @@ def user_payout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_listing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids per normalised e-mail domain, ascending, repeats kept."""
-    df = read_listings(spark, data_dir).select(F.lower(F.trim(F.col("email_domain"))).alias("domain_key"), "object_id")
+    key = F.lower(F.regexp_replace(F.col("email_domain"), r"^\s+|\s+$", ""))
+    df = read_listings(spark, data_dir).select(key.alias("domain_key"), "object_id")
     return (df.groupBy("domain_key")
             .agg(F.array_sort(F.collect_list("object_id")).alias("object_ids"))
             .select("domain_key", F.size("object_ids").cast("bigint").alias("n"), "object_ids"))
@@ -719,3 +720,44 @@ LISTING_TIMESTAMPS_SQL = "WITH t AS (SELECT object_id, " + ", ".join(
     f"{f}_ts, CAST({f}_ts AS DATE) AS {s}_date, strftime({f}_ts, '%H:%M:%S') AS {s}_time" for f, s in _EPOCH_STEMS
 ) + "\nFROM t\n"
 
+
+# Scalar listing columns in table order with their fill kind (integer, floating, text).
+_SCALAR_LISTING_COLUMNS = [
+    ("object_id", "i"), ("acct_type", "t"), ("approx_payout_date", "f"), ("body_length", "i"), ("channels", "i"),
+    ("country", "t"), ("currency", "t"), ("delivery_method", "f"), ("description", "t"), ("email_domain", "t"),
+    ("event_created", "f"), ("event_end", "f"), ("event_published", "f"), ("event_start", "f"),
+    ("fb_published", "i"), ("gts", "f"), ("has_analytics", "i"), ("has_header", "f"), ("has_logo", "i"),
+    ("listed", "t"), ("name", "t"), ("name_length", "i"), ("num_order", "i"), ("num_payouts", "i"),
+    ("org_desc", "t"), ("org_facebook", "f"), ("org_name", "t"), ("org_twitter", "f"), ("payee_name", "t"),
+    ("payout_type", "t"), ("sale_duration", "f"), ("sale_duration2", "i"), ("show_map", "i"), ("user_age", "i"),
+    ("user_created", "f"), ("user_type", "i"), ("venue_address", "t"), ("venue_country", "t"),
+    ("venue_latitude", "f"), ("venue_longitude", "f"), ("venue_name", "t"), ("venue_state", "t"),
+]
+_FILLS = {"i": "COALESCE({c}, -999)", "t": "COALESCE({c}, 'None')",
+          "f": "CASE WHEN {c} IS NULL OR isnan({c}) THEN -999.0 ELSE {c} END"}
+
+FILL_BY_TYPE_SQL = "SELECT " + ",\n       ".join(
+    _FILLS[k].format(c=c) + f" AS {c}" for c, k in _SCALAR_LISTING_COLUMNS) + "\nFROM listings\n"
+
+ENCODE_ORDINAL_SQL = """
+WITH p AS (SELECT v, (row_number() OVER (ORDER BY v) - 1)::INTEGER AS code
+           FROM (SELECT DISTINCT payout_type AS v FROM listings WHERE payout_type IS NOT NULL)),
+c AS (SELECT v, (row_number() OVER (ORDER BY v) - 1)::INTEGER AS code
+      FROM (SELECT DISTINCT currency AS v FROM listings WHERE currency IS NOT NULL))
+SELECT l.object_id, p.code AS payout_type_n, c.code AS currency_n
+FROM listings l LEFT JOIN p ON l.payout_type = p.v LEFT JOIN c ON l.currency = c.v
+"""
+
+FLAG_PRESENT_CODES_SQL = """
+SELECT object_id,
+       CASE WHEN org_facebook IS NULL OR org_facebook = 0 THEN 0 ELSE 1 END AS org_facebook,
+       CASE WHEN org_twitter IS NULL OR org_twitter = 0 THEN 0 ELSE 1 END AS org_twitter,
+       CASE WHEN payee_name = '' THEN 0 ELSE 1 END AS payee_name,
+       CASE WHEN venue_state = '' THEN 0 ELSE 1 END AS venue_state
+FROM listings
+"""
+
+DOMAIN_LISTING_LISTS_SQL = """
+SELECT lower(regexp_replace(email_domain, '^\\s+|\\s+$', '', 'g')) AS domain_key, count(*) AS n, list_sort(list(object_id)) AS object_ids
+FROM listings GROUP BY 1
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck, same_rows
-from riskloom.plans import districts, listings, profiles
+from riskloom.plans import districts, feed, listings, profiles
 
 CASES = [
     (listings.split_fraud_summary, listings.SPLIT_FRAUD_SUMMARY_SQL, ["listings"], 2),
@@ -20,6 +20,7 @@ CASES = [
     (profiles.histograms_by_label, profiles.HISTOGRAMS_BY_LABEL_SQL, ["listings"], 2),
     (profiles.describe_columns, profiles.DESCRIBE_COLUMNS_SQL, ["districts", "listings"], 2),
     (districts.impute_district_median, districts.IMPUTE_DISTRICT_MEDIAN_SQL, ["districts"], 1),
+    (districts.encode_dummies, districts.ENCODE_DUMMIES_SQL, ["districts"], 1),
 ]
 
 
@@ -75,6 +76,11 @@ BAGS = [
     (profiles.venue_density_grid, profiles.VENUE_DENSITY_GRID_SQL, ["listings"]),
     (districts.impute_district_mode, districts.IMPUTE_DISTRICT_MODE_SQL, ["districts", "listings"]),
     (districts.incomplete_district_rows, districts.INCOMPLETE_DISTRICT_ROWS_SQL, ["districts"]),
+    (listings.fill_by_type, listings.FILL_BY_TYPE_SQL, ["listings"]),
+    (listings.encode_ordinal, listings.ENCODE_ORDINAL_SQL, ["listings"]),
+    (listings.flag_present_codes, listings.FLAG_PRESENT_CODES_SQL, ["listings"]),
+    (listings.domain_listing_lists, listings.DOMAIN_LISTING_LISTS_SQL, ["listings"]),
+    (feed.head_records, feed.HEAD_RECORDS_SQL, ["feed_records"]),
 ]
 
 
