@@ -183,3 +183,43 @@ def test_global_rank_is_gap_free(spark):
     by_rank = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in by_rank] == list(range(1, 501))
     assert all((a["p"], -a["id"]) >= (b["p"], -b["id"]) for a, b in zip(by_rank, by_rank[1:]))
+
+
+def test_exact_knn_crowded_cell_and_chunks(spark):
+    """Many identical vectors crowd one cell; small blocks force cell parts and query chunks."""
+    rng = np.random.default_rng(5)
+    pts = rng.normal(size=(240, 6))
+    pts[:80] = pts[0]  # a third of the rows share one vector
+    rows = [(i, [float(v) for v in p]) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "rid bigint, vec array<double>")
+    q = df.withColumnRenamed("rid", "qid")
+    for metric in ("euclidean", "manhattan"):
+        got = neighbors.knn_join(q, df, 4, exclude_self=True, cell_size=16, metric=metric,
+                                 block_rows=10, query_rows=50).collect()
+        diff = pts[:, None] - pts[None]
+        d = np.abs(diff).sum(-1) if metric == "manhattan" else np.sqrt((diff ** 2).sum(-1))
+        np.fill_diagonal(d, np.inf)
+        ids = np.arange(len(pts))
+        want = {i: [int(j) for j in np.lexsort((ids, d[i]))[:4]] for i in ids}
+        have = {}
+        for r in sorted(got, key=lambda r: (r["qid"], r["rank"])):
+            have.setdefault(r["qid"], []).append(r["rid"])
+            assert abs(r["distance"] - d[r["qid"], r["rid"]]) < 1e-9
+        assert have == want
+
+
+def test_embedding_neighbors_match_brute_force(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    from riskloom.plans import embeddings
+
+    t = pq.read_table(f"{small_dir}/embeddings.parquet").to_pydict()
+    ids = np.array(t["vec_id"])
+    vecs = np.array(t["embedding"], dtype=float)
+    d = np.sqrt(((vecs[:, None] - vecs[None]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    want = {int(ids[i]): [int(ids[j]) for j in np.lexsort((ids, d[i]))[:10]] for i in range(len(ids))}
+    have = {}
+    for r in sorted(embeddings.embedding_neighbors(spark, small_dir).collect(), key=lambda r: (r["vec_id"], r["rank"])):
+        have.setdefault(r["vec_id"], []).append(r["neighbor_id"])
+    assert have == want
