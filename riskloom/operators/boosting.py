@@ -23,7 +23,8 @@ class AdaBoostModel:
         total = sum(self.alphas) or 1.0
         out = df.withColumn("_score", F.lit(0.0))
         for i, (stump, alpha) in enumerate(zip(self.stumps, self.alphas)):
-            vote = stump.setPredictionCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setProbabilityCol(f"_q{i}")
+            vote = stump.copy({stump.predictionCol: f"_p{i}", stump.rawPredictionCol: f"_r{i}",
+                               stump.probabilityCol: f"_q{i}"})
             out = vote.transform(out)
             out = out.withColumn("_score", F.col("_score") + F.lit(alpha) * (F.col(f"_p{i}") * 2 - 1)) \
                 .drop(f"_p{i}", f"_r{i}", f"_q{i}")
@@ -43,16 +44,18 @@ def fit_adaboost(df: DataFrame, features: str, label: str, rounds: int = 50, che
         model = tree.fit(data)
         pred = model.transform(data).select(features, "_y", "_w", F.col("prediction").alias("_p"))
         miss: Column = (F.col("_p") != F.col("_y"))
-        err = pred.agg(F.sum(F.when(miss, F.col("_w")).otherwise(0.0)) / F.sum("_w")).collect()[0][0] or 0.0
-        err = min(max(err, 1e-10), 1 - 1e-10)
+        raw = pred.agg(F.sum(F.when(miss, F.col("_w")).otherwise(0.0)) / F.sum("_w")).collect()[0][0] or 0.0
+        err = min(max(raw, 1e-10), 1 - 1e-10)
         if err >= 0.5:
             break
         alpha = 0.5 * math.log((1 - err) / err)
         stumps.append(model)
         alphas.append(alpha)
-        updated = pred.withColumn("_w", F.col("_w") * F.exp(F.when(miss, F.lit(alpha)).otherwise(F.lit(-alpha))))
-        total = updated.agg(F.sum("_w")).collect()[0][0]
-        new = updated.select(features, "_y", (F.col("_w") / F.lit(total)).alias("_w"))
+        # Weights sum to 1, so after the update they sum to raw * e^alpha + (1 - raw) * e^-alpha
+        # (raw = the unclamped weighted error); dividing by it renormalises without another pass.
+        total = raw * math.exp(alpha) + (1.0 - raw) * math.exp(-alpha)
+        factor = F.when(miss, F.lit(math.exp(alpha) / total)).otherwise(F.lit(math.exp(-alpha) / total))
+        new = pred.select(features, "_y", (F.col("_w") * factor).alias("_w"))
         new = new.checkpoint() if (r + 1) % checkpoint_every == 0 else new.persist()
         data.unpersist()
         data = new

@@ -223,3 +223,33 @@ def test_embedding_neighbors_match_brute_force(spark, small_dir):
     for r in sorted(embeddings.embedding_neighbors(spark, small_dir).collect(), key=lambda r: (r["vec_id"], r["rank"])):
         have.setdefault(r["vec_id"], []).append(r["neighbor_id"])
     assert have == want
+
+
+def test_adaboost_weights_follow_the_update_rule(spark):
+    """Alphas match a NumPy replay of the reweighting on the fitted stumps' own votes."""
+    from pyspark.ml.functions import array_to_vector
+
+    from riskloom.operators.boosting import fit_adaboost
+
+    rng = np.random.default_rng(11)
+    x = rng.uniform(size=(400, 3))
+    y = ((x[:, 0] > 0.55) | (x[:, 1] > 0.8)).astype(float)
+    flip = rng.uniform(size=400) < 0.05
+    y[flip] = 1 - y[flip]
+    rows = [(i, [float(v) for v in x[i]], float(y[i])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id bigint, x array<double>, y double").select(
+        "id", array_to_vector("x").alias("features"), "y")
+    model = fit_adaboost(df, "features", "y", rounds=8)
+    assert len(model.stumps) >= 2
+    w = np.full(400, 1 / 400)
+    for stump, alpha in zip(model.stumps, model.alphas):
+        pred = {r["id"]: r["prediction"] for r in stump.transform(df).select("id", "prediction").collect()}
+        miss = np.array([pred[i] != y[i] for i in range(400)])
+        err = w[miss].sum() / w.sum()
+        assert abs(alpha - 0.5 * np.log((1 - err) / err)) < 1e-9
+        w = w * np.exp(np.where(miss, alpha, -alpha))
+        w = w / w.sum()
+    errors = [e for e in model.train_errors if e == e]
+    assert all(b <= a + 1e-12 for a, b in zip(errors, errors[1:]))
+    scored = model.score(df).select("y", "score").collect()
+    assert np.mean([(r["score"] > 0) == (r["y"] == 1) for r in scored]) > 0.85
