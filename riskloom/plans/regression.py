@@ -280,7 +280,7 @@ def regression_error_interval(spark: SparkSession, data_dir: str, root: str | No
     root = root or new_run_dir(spark, "regression_errors")
     data = split_districts(spark, data_dir)
     preds = knn_regression(spark, data_dir).join(data.select(ID, LABEL), ID).cache()
-    rel = preds.select(ID, (F.bround("prediction", -2) / F.col(LABEL) - F.lit(1.0)).alias("relative_error"))
+    rel = preds.select(ID, (F.try_divide(F.bround("prediction", -2), F.col(LABEL)) - F.lit(1.0)).alias("relative_error"))
     rel.write.mode("overwrite").parquet(f"{root}/relative_errors")
     s = rmse_interval(preds, "prediction", LABEL)
     return spark.createDataFrame([("test", s["n"], s["rmse"], s["t_lower"], s["t_upper"], s["z_lower"], s["z_upper"])],

@@ -253,3 +253,14 @@ def test_adaboost_weights_follow_the_update_rule(spark):
     assert all(b <= a + 1e-12 for a, b in zip(errors, errors[1:]))
     scored = model.score(df).select("y", "score").collect()
     assert np.mean([(r["score"] > 0) == (r["y"] == 1) for r in scored]) > 0.85
+
+
+def test_weighted_mean_with_zero_distances(spark):
+    """A query with a zero-distance neighbour takes the mean of those labels only; others
+    get the inverse-distance mean; no division error either way."""
+    nb = spark.createDataFrame([(1, 10, 0.0), (1, 11, 2.0), (1, 12, 0.0), (2, 10, 1.0), (2, 11, 3.0)],
+                               "q bigint, r bigint, distance double")
+    labels = spark.createDataFrame([(10, 4.0), (11, 8.0), (12, 6.0)], "r bigint, y double")
+    got = {r["q"]: r["prediction"] for r in neighbors.weighted_mean(nb, labels, "q", "r", "y").collect()}
+    assert got[1] == 5.0
+    assert abs(got[2] - (4.0 / 1 + 8.0 / 3) / (1 + 1 / 3)) < 1e-12
