@@ -70,13 +70,39 @@ def write_records(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV or JSON records with a declared schema (format from ``path``)."""
+def read_records(spark: SparkSession, path: str, schema: T.StructType, array_document: bool = False) -> DataFrame:
+    """Read CSV or JSON records with a declared schema (format from ``path``).
+
+    JSON is read as JSON Lines, which splits across tasks. ``array_document=True``
+    reads files that each hold one JSON array of records (a whole file is then one
+    task's work, so large exports should be converted to JSON Lines once). A path
+    that does not exist is an error.
+    """
     fmt = detect_format(path)
     if fmt == "csv":
         flat = spark.read.schema(flat_schema(schema)).options(**CSV_READ_OPTIONS).csv(path)
         return from_flat(flat, schema)
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("multiLine", str(array_document).lower()).json(path)
+
+
+def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Nested struct fields become top-level columns named ``parent.child`` (any
+    depth); lists and maps stay as they are. One projection, no shuffle."""
+    def leaves(prefix: list[str], dtype: T.DataType):
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                yield from leaves(prefix + [f.name], f.dataType)
+        else:
+            yield prefix
+
+    cols = []
+    for f in df.schema.fields:
+        for path in leaves([f.name], f.dataType):
+            c = F.col(f"`{path[0]}`")
+            for part in path[1:]:
+                c = c.getField(part)
+            cols.append(c.alias(sep.join(path)))
+    return df.select(*cols)
 
 
 def rows_equal(a: DataFrame, b: DataFrame, key: str, columns: list[str]) -> DataFrame:
