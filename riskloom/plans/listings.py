@@ -126,10 +126,9 @@ def user_payout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_listing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids per normalised e-mail domain, ascending, repeats kept."""
     key = F.lower(F.regexp_replace(F.col("email_domain"), r"^\s+|\s+$", ""))
-    df = read_listings(spark, data_dir).select(key.alias("domain_key"), "object_id")
-    return (df.groupBy("domain_key")
-            .agg(F.array_sort(F.collect_list("object_id")).alias("object_ids"))
-            .select("domain_key", F.size("object_ids").cast("bigint").alias("n"), "object_ids"))
+    df = read_listings(spark, data_dir).select("email_domain", "object_id")
+    grouped = rollups.group_elements(df, key, "object_id", "object_id", key_name="domain_key")
+    return grouped.select("domain_key", F.size("object_ids").cast("bigint").alias("n"), "object_ids")
 
 
 #: The example spec: column -> aggregate names (one column is deliberately absent).
