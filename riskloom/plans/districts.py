@@ -348,3 +348,64 @@ SELECT district_id,
        COALESCE(ocean_proximity = 'ISLAND', false) AS op_ISLAND
 FROM districts
 """
+
+INTERPOLATE_SERIES_SQL = """
+WITH k AS (SELECT series_id, knot_ts, min(value) AS value FROM series_knots
+           WHERE value IS NOT NULL AND knot_ts IS NOT NULL GROUP BY series_id, knot_ts),
+seg AS (SELECT series_id, knot_ts AS t0, value AS v0, lead(knot_ts) OVER w AS t1, lead(value) OVER w AS v1
+        FROM k WINDOW w AS (PARTITION BY series_id ORDER BY knot_ts)),
+b AS (SELECT series_id, min(knot_ts) AS first_ts, arg_min(value, knot_ts) AS first_v,
+             max(knot_ts) AS last_ts, arg_max(value, knot_ts) AS last_v FROM k GROUP BY series_id),
+j AS (SELECT p.probe_id, p.series_id, p.probe_ts, b.first_ts, b.first_v, b.last_ts, b.last_v,
+             s.t0, s.v0, s.t1, s.v1
+      FROM series_probes p LEFT JOIN b ON p.series_id = b.series_id
+      LEFT JOIN seg s ON s.series_id = p.series_id AND s.t0 <= p.probe_ts AND p.probe_ts < s.t1)
+SELECT probe_id, series_id, probe_ts,
+       CASE WHEN probe_ts IS NULL OR first_ts IS NULL THEN NULL
+            WHEN probe_ts < first_ts THEN first_v
+            WHEN probe_ts >= last_ts THEN last_v
+            WHEN floor((epoch_ms(t1) - epoch_ms(t0)) / 86400000.0) = 0 THEN NULL
+            ELSE v0 + (v1 - v0) * floor((epoch_ms(probe_ts) - epoch_ms(t0)) / 86400000.0)
+                 / floor((epoch_ms(t1) - epoch_ms(t0)) / 86400000.0) END AS value
+FROM j
+"""
+
+# Income strata: right-closed cuts at 0, 1.5, 3, 4.5 and 6; other values (and null) have no stratum.
+_INCOME_STRATUM_SQL = """CASE WHEN median_income > 0 AND median_income <= 1.5 THEN 1
+            WHEN median_income > 1.5 AND median_income <= 3 THEN 2
+            WHEN median_income > 3 AND median_income <= 4.5 THEN 3
+            WHEN median_income > 4.5 AND median_income <= 6 THEN 4
+            WHEN median_income > 6 THEN 5 END"""
+
+SPLIT_REPRESENTATIVENESS_SQL = (
+    "WITH d AS (SELECT " + _INCOME_STRATUM_SQL + " AS stratum, " + split_by_crc32_sql("district_id", 0.2)
+    + """ AS split FROM districts),
+t AS (SELECT count(*) AS n_all, count(*) FILTER (WHERE split = 'train') AS n_train,
+             count(*) FILTER (WHERE split = 'test') AS n_test FROM d),
+s AS (SELECT stratum, count(*) AS a, count(*) FILTER (WHERE split = 'train') AS tr,
+             count(*) FILTER (WHERE split = 'test') AS te FROM d GROUP BY stratum),
+r AS (SELECT stratum, a / n_all AS overall, COALESCE(tr / NULLIF(n_train, 0), 0) AS train,
+             COALESCE(te / NULLIF(n_test, 0), 0) AS test FROM s, t)
+SELECT stratum, overall, train, test, round_even(100 * (train / overall - 1), 2) AS train_error,
+       round_even(100 * (test / overall - 1), 2) AS test_error
+FROM r
+""")
+
+_SCALED = ["total_rooms", "population", "median_income"]
+
+
+def _no_nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+SCALE_DISTRICT_FEATURES_SQL = (
+    "WITH d AS (SELECT district_id, " + ", ".join(f"{_no_nan(c)} AS {c}" for c in _SCALED) + ", "
+    + split_by_crc32_sql("district_id", 0.2) + " AS split FROM districts),\n"
+    "s AS (SELECT " + ", ".join(
+        f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}, min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in _SCALED)
+    + " FROM d WHERE split = 'train')\nSELECT district_id, "
+    + ", ".join(f"({c} - m_{c}) / CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 1 ELSE s_{c} END AS {c}_z"
+                for c in _SCALED) + ", "
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN NULL WHEN hi_{c} = lo_{c} THEN 0.0 "
+                f"ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}_mm" for c in _SCALED)
+    + "\nFROM d, s\n")

@@ -178,3 +178,42 @@ def _describe_sql(table: str, column: str) -> str:
 
 DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
     [_describe_sql("districts", c) for c in _DISTRICT_NUMBERS] + [_describe_sql("listings", c) for c in _LISTING_NUMBERS])
+
+_TARGET_COLUMNS = ["body_length", "user_age", "num_payouts", "channels", "delivery_method", "fb_published"]
+
+VALUE_HISTOGRAMS_BY_TARGET_SQL = (
+    "WITH l AS (SELECT contains(acct_type, 'fraud') AS fraud, * FROM listings WHERE acct_type IS NOT NULL),\n"
+    "u AS (" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, fraud, CAST({c} AS DOUBLE) AS x, CAST({c} AS VARCHAR) AS txt FROM l"
+        for c in _TARGET_COLUMNS) + "),\n"
+    "st AS (SELECT column_name, count(DISTINCT x) AS nd, min(x) AS lo, max(x) AS hi FROM u GROUP BY column_name)\n"
+    "SELECT u.column_name, u.fraud,\n"
+    "       CASE WHEN u.x IS NULL THEN NULL\n"
+    "            WHEN st.nd > 20 THEN CAST(1 + len(list_filter([st.lo + k * (st.hi - st.lo) / 19 FOR k IN range(1, 19)],\n"
+    "                                                         lambda e: e <= u.x)) AS VARCHAR)\n"
+    "            ELSE u.txt END AS bucket,\n"
+    "       count(*) AS n\n"
+    "FROM u JOIN st ON u.column_name = st.column_name GROUP BY 1, 2, 3\n")
+
+
+def _no_nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+_CORRELATED = ["longitude", "latitude", "dataset_median_age", "total_rooms", "total_bedrooms", "population",
+               "households", "median_income", "median_house_value"]
+
+
+def _corr_sql(a: str, b: str) -> str:
+    x, y = _no_nan(a), _no_nan(b)
+    return (f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN count(*) < 2 OR var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL "
+            f"ELSE corr(x, y) END AS corr FROM (SELECT {x} AS x, {y} AS y FROM districts) "
+            f"WHERE x IS NOT NULL AND y IS NOT NULL")
+
+
+FEATURE_CORRELATIONS_SQL = (
+    "WITH c AS (" + "\nUNION ALL\n".join(_corr_sql(a, b) for a in _CORRELATED for b in _CORRELATED) + "),\n"
+    "r AS (SELECT a, row_number() OVER (ORDER BY corr DESC NULLS LAST, a) AS rank_to_target FROM c "
+    "WHERE b = 'median_house_value')\n"
+    "SELECT c.a, c.b, c.corr, CASE WHEN c.b = 'median_house_value' THEN r.rank_to_target END AS rank_to_target\n"
+    "FROM c LEFT JOIN r ON c.a = r.a\n")

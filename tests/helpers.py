@@ -5,6 +5,7 @@ import duckdb
 
 def duck(data_dir: str, tables: list[str]):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con

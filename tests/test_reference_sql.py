@@ -21,6 +21,9 @@ CASES = [
     (profiles.describe_columns, profiles.DESCRIBE_COLUMNS_SQL, ["districts", "listings"], 2),
     (districts.impute_district_median, districts.IMPUTE_DISTRICT_MEDIAN_SQL, ["districts"], 1),
     (districts.encode_dummies, districts.ENCODE_DUMMIES_SQL, ["districts"], 1),
+    (districts.split_representativeness, districts.SPLIT_REPRESENTATIVENESS_SQL, ["districts"], 1),
+    (districts.scale_district_features, districts.SCALE_DISTRICT_FEATURES_SQL, ["districts"], 1),
+    (profiles.feature_correlations, profiles.FEATURE_CORRELATIONS_SQL, ["districts"], 2),
 ]
 
 
@@ -81,6 +84,8 @@ BAGS = [
     (listings.flag_present_codes, listings.FLAG_PRESENT_CODES_SQL, ["listings"]),
     (listings.domain_listing_lists, listings.DOMAIN_LISTING_LISTS_SQL, ["listings"]),
     (feed.head_records, feed.HEAD_RECORDS_SQL, ["feed_records"]),
+    (districts.interpolate_series, districts.INTERPOLATE_SERIES_SQL, ["series_knots", "series_probes"]),
+    (profiles.value_histograms_by_target, profiles.VALUE_HISTOGRAMS_BY_TARGET_SQL, ["listings"]),
 ]
 
 
