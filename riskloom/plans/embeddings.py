@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.hashing import split_by_crc32
+from riskloom.functions.hashing import split_by_crc32, split_by_crc32_sql
 from riskloom.operators import neighbors
 from riskloom.sources.tables import read_table
 
@@ -68,3 +68,50 @@ def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
                                 .alias("d"), F.lit(int(r["label"])).alias("l")) for r in cents])
     best = F.array_min(scored)
     return test.select("vec_id", F.col("label").cast("int"), best["l"].alias("predicted"), best["d"].alias("distance"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# Brute force over all pairs: fine for checking small tables, not how the jobs run.
+
+VALID_VECTORS_SQL = """
+e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v, label FROM embeddings),
+ok AS (SELECT * FROM e WHERE v IS NOT NULL AND len(list_filter(v, lambda x: x IS NULL OR isnan(x))) = 0),
+common AS (SELECT len(v) AS n FROM ok GROUP BY 1 ORDER BY count(*) DESC, n LIMIT 1),
+vecs AS (SELECT ok.*, """ + split_by_crc32_sql("ok.vec_id", 0.2) + """ AS split
+         FROM ok, common WHERE len(ok.v) = common.n)"""
+
+EMBEDDING_NEIGHBORS_SQL = "WITH" + VALID_VECTORS_SQL + """,
+pairs AS (SELECT a.vec_id, b.vec_id AS neighbor_id, list_distance(a.v, b.v) AS distance
+          FROM vecs a JOIN vecs b ON a.vec_id <> b.vec_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbor_id)::INTEGER AS rank
+           FROM pairs)
+SELECT vec_id, rank, neighbor_id, distance FROM ranked WHERE rank <= 10
+"""
+
+NEAREST_CENTROID_SQL = "WITH" + VALID_VECTORS_SQL + """,
+labelled AS (SELECT * FROM vecs WHERE label IS NOT NULL),
+parts AS (SELECT label, unnest(v) AS x, unnest(range(1, len(v) + 1)) AS i FROM labelled WHERE split = 'train'),
+cent AS (SELECT label, list(m ORDER BY i) AS c FROM (SELECT label, i, avg(x) AS m FROM parts GROUP BY label, i)
+         GROUP BY label),
+d AS (SELECT t.vec_id, t.label, cent.label AS cl, list_distance(t.v, cent.c) AS dist
+      FROM labelled t, cent WHERE t.split = 'test')
+SELECT vec_id, CAST(label AS INTEGER) AS label, CAST(arg_min(cl, (dist, cl)) AS INTEGER) AS predicted,
+       min(dist) AS distance
+FROM d GROUP BY vec_id, label
+"""
+
+KNN_CLASSIFIER_SQL = "WITH" + VALID_VECTORS_SQL + """,
+labelled AS (SELECT * FROM vecs WHERE label IS NOT NULL),
+pairs AS (SELECT q.vec_id, r.vec_id AS rid, r.label, list_distance(q.v, r.v) AS de,
+                 list_sum([abs(p[1] - p[2]) FOR p IN list_zip(q.v, r.v)]) AS dm
+          FROM labelled q JOIN labelled r ON q.split = 'test' AND r.split = 'train'),
+ue AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY de, rid) AS k FROM pairs) WHERE k <= 5),
+dm AS (SELECT *, max(CASE WHEN dm = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY vec_id) AS z
+       FROM (SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY dm, rid) AS k FROM pairs) WHERE k <= 5),
+votes AS (SELECT 'uniform_euclidean' AS setting, vec_id, label, count(*)::DOUBLE AS w FROM ue GROUP BY ALL
+          UNION ALL
+          SELECT 'distance_manhattan', vec_id, label,
+                 sum(CASE WHEN z = 1 THEN CASE WHEN dm = 0 THEN 1.0 ELSE 0.0 END ELSE 1.0 / dm END)
+          FROM dm GROUP BY ALL)
+SELECT setting, vec_id, CAST(arg_max(label, (w, -label)) AS INTEGER) AS predicted FROM votes GROUP BY setting, vec_id
+"""

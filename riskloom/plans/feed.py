@@ -156,3 +156,11 @@ HEAD_RECORDS_SQL = """
 SELECT seq, arg_min(received_at, (received_at, payload)) AS received_at, arg_min(payload, (received_at, payload)) AS payload
 FROM feed_records GROUP BY seq ORDER BY seq LIMIT 100
 """
+
+FEED_STATUS_SQL = """
+WITH f AS (SELECT seq, min(received_at) AS first_at, arg_min(payload, received_at) AS payload
+           FROM feed_records GROUP BY seq)
+SELECT count(*) AS received, max(first_at) AS latest_received_at, arg_max(seq, (first_at, seq)) AS latest_seq,
+       arg_max(payload, (first_at, seq)) AS latest_payload
+FROM f
+"""

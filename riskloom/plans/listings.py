@@ -760,3 +760,28 @@ DOMAIN_LISTING_LISTS_SQL = """
 SELECT lower(regexp_replace(email_domain, '^\\s+|\\s+$', '', 'g')) AS domain_key, count(*) AS n, list_sort(list(object_id)) AS object_ids
 FROM listings GROUP BY 1
 """
+
+FEATURES_LIFECYCLE_SQL = """
+WITH c AS (SELECT *, list_filter([t.cost FOR t IN ticket_types], lambda x: x IS NOT NULL) AS costs FROM listings)
+SELECT object_id, event_created - user_created AS create_lag, event_start - event_created AS start_lag,
+       approx_payout_date - event_created AS payout_lag, event_start - approx_payout_date AS start_payout_lag,
+       (event_end - event_start) / 3600.0 AS event_duration_h,
+       COALESCE(length(venue_name), 0)::INTEGER AS venue_name_length,
+       COALESCE(length(org_name), 0)::INTEGER AS org_name_length,
+       COALESCE(length(description), 0)::INTEGER AS description_length,
+       CASE WHEN COALESCE(len(previous_payouts), 0) = 0 THEN 0.0
+            ELSE list_sum([COALESCE(x.amount, 0.0) FOR x IN previous_payouts]) / len(previous_payouts)
+       END AS mean_payout_amount,
+       COALESCE(list_max(costs), 0) AS max_cost, COALESCE(list_min(costs), 0) AS min_cost,
+       COALESCE(list_avg(costs), 0) AS mean_cost, COALESCE(list_aggregate(costs, 'var_pop') ^ 0.5, 0) AS std_cost,
+       COALESCE(list_sum([x.quantity_sold FOR x IN ticket_types]), 0) AS tickets_sold,
+       COALESCE(list_sum([x.quantity_total FOR x IN ticket_types]), 0) AS total_tickets,
+       CASE WHEN length(org_name) > 0 THEN '1' ELSE '0' END AS has_org_name,
+       CASE WHEN length(org_desc) > 0 THEN '1' ELSE '0' END AS has_org_desc,
+       CASE WHEN length(payee_name) > 0 THEN '1' ELSE '0' END AS has_payee,
+       CAST(channels AS VARCHAR) AS channels, CAST(delivery_method AS VARCHAR) AS delivery_method,
+       CAST(user_type AS VARCHAR) AS user_type,
+       body_length, fb_published, gts, has_analytics, has_header, has_logo, name_length, num_order, num_payouts,
+       org_facebook, org_twitter, sale_duration, sale_duration2, show_map, user_age
+FROM c
+"""

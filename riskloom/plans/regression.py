@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.hashing import hash_fold, split_by_crc32
+from riskloom.functions.hashing import hash_fold, split_by_crc32, split_by_crc32_sql
 from riskloom.operators import linear, neighbors
 from riskloom.operators.evaluation import rmse, rmse_interval
 from riskloom.plans.districts import ID, LABEL, OCEAN_LEVELS, fit_medians, read_districts
@@ -342,3 +342,21 @@ def support_vector_regression(spark: SparkSession, data_dir: str, n_components:
         F.lit("rbf").alias("setting"), ID, linear.linear_score(F.col("features"), list(w2), b2).alias("prediction"))
     return out.unionByName(rbf)
 
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# Brute force over all test-train pairs: fine for checking small tables, not how the job runs.
+
+KNN_REGRESSION_SQL = """
+WITH d AS (SELECT district_id, latitude, longitude, median_house_value, """ + split_by_crc32_sql("district_id", 0.2) + """ AS split
+           FROM districts WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (SELECT q.district_id, r.district_id AS rid, r.median_house_value AS y,
+                 sqrt((q.latitude - r.latitude) ^ 2 + (q.longitude - r.longitude) ^ 2) AS dist
+          FROM d q JOIN d r ON q.split = 'test' AND r.split = 'train'),
+nb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY district_id ORDER BY dist, rid) AS k FROM pairs)
+       WHERE k <= 5)
+SELECT district_id,
+       CASE WHEN count(*) FILTER (WHERE dist = 0) > 0 THEN avg(y) FILTER (WHERE dist = 0)
+            ELSE sum(y / dist) / sum(1.0 / dist) END AS prediction
+FROM nb GROUP BY district_id
+"""

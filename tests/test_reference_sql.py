@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck, same_rows
-from riskloom.plans import districts, feed, listings, profiles
+from riskloom.plans import districts, embeddings, feed, listings, profiles, regression
 
 CASES = [
     (listings.split_fraud_summary, listings.SPLIT_FRAUD_SUMMARY_SQL, ["listings"], 2),
@@ -86,6 +86,12 @@ BAGS = [
     (feed.head_records, feed.HEAD_RECORDS_SQL, ["feed_records"]),
     (districts.interpolate_series, districts.INTERPOLATE_SERIES_SQL, ["series_knots", "series_probes"]),
     (profiles.value_histograms_by_target, profiles.VALUE_HISTOGRAMS_BY_TARGET_SQL, ["listings"]),
+    (embeddings.embedding_neighbors, embeddings.EMBEDDING_NEIGHBORS_SQL, ["embeddings"]),
+    (embeddings.nearest_centroid, embeddings.NEAREST_CENTROID_SQL, ["embeddings"]),
+    (embeddings.knn_classifier, embeddings.KNN_CLASSIFIER_SQL, ["embeddings"]),
+    (regression.knn_regression, regression.KNN_REGRESSION_SQL, ["districts"]),
+    (feed.feed_status, feed.FEED_STATUS_SQL, ["feed_records"]),
+    (listings.features_lifecycle, listings.FEATURES_LIFECYCLE_SQL, ["listings"]),
 ]
 
 
