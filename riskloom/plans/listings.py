@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,9 +123,37 @@ def user_payout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.user_payout_rollup(payout_rows(spark, data_dir))
 
 
+def domain_key(col: str = "email_domain") -> Column:
+    """E-mail domain lower-cased with surrounding white space removed (null stays null)."""
+    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+
+
+def listing_risk_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate, listing count, payout and gross-sales totals per e-mail domain.
+
+    Repeated listing rows are dropped first (a shuffle by listing id, which spreads
+    evenly); every figure per domain is then a sum or count, so each map task sends
+    one partial row per domain and a domain holding a tenth of all listings costs
+    no more than any other.
+    """
+    df = distinct_listings(read_listings(spark, data_dir)).select(
+        domain_key().alias("domain_key"),
+        F.col("acct_type").isNotNull().alias("_labelled"),
+        labels.contains_value("acct_type").alias("_fraud"),
+        F.coalesce(arrays.array_sum(arrays.field_values("previous_payouts", "amount")), F.lit(0.0)).alias("_paid"),
+        F.col("gts"))
+    return df.groupBy("domain_key").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if("_labelled").alias("labelled"),
+        F.count_if("_fraud").alias("fraud_listings"),
+        F.try_divide(F.count_if("_fraud"), F.count_if("_labelled")).alias("fraud_rate"),
+        F.sum("_paid").alias("payout_total"),
+        F.coalesce(F.sum("gts"), F.lit(0.0)).alias("gts_total"))
+
+
 def domain_listing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids per normalised e-mail domain, ascending, repeats kept."""
-    key = F.lower(F.regexp_replace(F.col("email_domain"), r"^\s+|\s+$", ""))
+    key = domain_key()
     df = read_listings(spark, data_dir).select("email_domain", "object_id")
     grouped = rollups.group_elements(df, key, "object_id", "object_id", key_name="domain_key")
     return grouped.select("domain_key", F.size("object_ids").cast("bigint").alias("n"), "object_ids")
@@ -785,3 +813,15 @@ SELECT object_id, event_created - user_created AS create_lag, event_start - even
        org_facebook, org_twitter, sale_duration, sale_duration2, show_map, user_age
 FROM c
 """
+
+LISTING_RISK_BY_DOMAIN_SQL = f"""
+WITH l AS ({DISTINCT_LISTINGS_SQL}),
+d AS (SELECT lower(regexp_replace(email_domain, '^\\s+|\\s+$', '', 'g')) AS domain_key, acct_type, gts,
+             COALESCE((SELECT sum(p.amount) FROM (SELECT unnest(previous_payouts) AS p)), 0.0) AS paid
+      FROM l)
+SELECT domain_key, count(*) AS listings, count(acct_type) AS labelled,
+       count(*) FILTER (WHERE contains(acct_type, 'fraud')) AS fraud_listings,
+       count(*) FILTER (WHERE contains(acct_type, 'fraud'))::DOUBLE / NULLIF(count(acct_type), 0) AS fraud_rate,
+       sum(paid) AS payout_total, COALESCE(sum(gts), 0.0) AS gts_total
+FROM d GROUP BY domain_key
+"""

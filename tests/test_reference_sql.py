@@ -92,6 +92,7 @@ BAGS = [
     (regression.knn_regression, regression.KNN_REGRESSION_SQL, ["districts"]),
     (feed.feed_status, feed.FEED_STATUS_SQL, ["feed_records"]),
     (listings.features_lifecycle, listings.FEATURES_LIFECYCLE_SQL, ["listings"]),
+    (listings.listing_risk_by_domain, listings.LISTING_RISK_BY_DOMAIN_SQL, ["listings"]),
 ]
 
 
