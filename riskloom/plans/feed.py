@@ -106,7 +106,7 @@ def record_feature_names() -> list[str]:
 
 def train_record_model(listings: DataFrame, path: str, num_trees: int = 60, seed: int = 42) -> PipelineModel:
     """Fit and save a forest on per-record features of labelled listings."""
-    data = distinct_listings(listings).where(F.col("acct_type").isNotNull())
+    data = distinct_listings(listings.where(F.col("acct_type").isNotNull()))
     data = record_features(data).join(
         data.select("object_id", labels.in_family("acct_type").cast("double").alias("label")), "object_id")
     pipeline = Pipeline(stages=[

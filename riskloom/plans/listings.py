@@ -81,8 +81,12 @@ def split_fraud_summary(spark: SparkSession, data_dir: str, test_ratio: float =
 # --------------------------------------------------------------------------- rollups
 
 def enriched_table(listings: DataFrame) -> DataFrame:
-    """One row per listing id with payout and ticket rollups (no explode, no join)."""
-    return rollups.with_rollups(distinct_listings(listings)).select("object_id", *rollups.ROLLUP_COLUMNS)
+    """One row per listing id with payout and ticket rollups (no explode, no join).
+
+    Rollups are computed in each row before repeated listings are dropped, so the
+    de-duplicating shuffle moves the rollup numbers, not the payout and tier lists.
+    """
+    return distinct_listings(rollups.with_rollups(listings).select("object_id", *rollups.ROLLUP_COLUMNS))
 
 
 def enriched_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,17 +135,18 @@ def domain_key(col: str = "email_domain") -> Column:
 def listing_risk_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate, listing count, payout and gross-sales totals per e-mail domain.
 
-    Repeated listing rows are dropped first (a shuffle by listing id, which spreads
-    evenly); every figure per domain is then a sum or count, so each map task sends
+    Each row is reduced to a few numbers first, so dropping repeated listings
+    shuffles only those (by listing id, which spreads evenly); every figure per domain is then a sum or count, so each map task sends
     one partial row per domain and a domain holding a tenth of all listings costs
     no more than any other.
     """
-    df = distinct_listings(read_listings(spark, data_dir)).select(
+    df = distinct_listings(read_listings(spark, data_dir).select(
+        "object_id",
         domain_key().alias("domain_key"),
         F.col("acct_type").isNotNull().alias("_labelled"),
         labels.contains_value("acct_type").alias("_fraud"),
         F.coalesce(arrays.array_sum(arrays.field_values("previous_payouts", "amount")), F.lit(0.0)).alias("_paid"),
-        F.col("gts"))
+        F.col("gts")))
     return df.groupBy("domain_key").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count_if("_labelled").alias("labelled"),
@@ -390,7 +395,7 @@ def select_with_card(spark: SparkSession, data_dir: str, card_name: str = "listi
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of the rule "payout type blank or no payouts" per split."""
-    df = distinct_listings(read_listings(spark, data_dir)).where(F.col("acct_type").isNotNull())
+    df = distinct_listings(read_listings(spark, data_dir).where(F.col("acct_type").isNotNull()))
     scored = df.select(
         split_by_crc32("object_id", TEST_RATIO, 0.0).alias("split"),
         labels.contains_value("acct_type").alias("actual"),

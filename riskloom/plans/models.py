@@ -46,7 +46,7 @@ def _prob(df: DataFrame) -> DataFrame:
 
 def labelled(listings: DataFrame, label) -> DataFrame:
     """Distinct listings with a label, split by id hash (test 0.2, no holdout)."""
-    df = distinct_listings(listings).where(F.col("acct_type").isNotNull())
+    df = distinct_listings(listings.where(F.col("acct_type").isNotNull()))
     return df.withColumn("label", label).withColumn("split", split_by_crc32("object_id", TEST_RATIO, 0.0))
 
 
@@ -107,7 +107,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_rows(listings: DataFrame) -> DataFrame:
     """Premium and fraud* listings with the fraud-prefix label and visible text."""
-    df = distinct_listings(listings).where(F.col("acct_type").startswith("fraud") | (F.col("acct_type") == "premium"))
+    df = distinct_listings(listings.where(F.col("acct_type").startswith("fraud") | (F.col("acct_type") == "premium")))
     return df.select("object_id", labels.fraud_prefix("acct_type").alias("label"),
                      html.html_to_text("description").alias("text"),
                      split_by_crc32("object_id", TEST_RATIO, 0.0).alias("split"))
@@ -161,8 +161,8 @@ def train_or_load_model(spark: SparkSession, data_dir: str, model_path: str | No
         train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
         text_pipeline().fit(train).write().overwrite().save(model_path)
         model = PipelineModel.load(model_path)
-    every = distinct_listings(listings).select("object_id", html.html_to_text("description").alias("text"),
-                                               F.lit(0.0).alias("label"))
+    every = distinct_listings(listings.select("object_id", html.html_to_text("description").alias("text"),
+                                               F.lit(0.0).alias("label")))
     return score_text(model, every, keep=("object_id",))
 
 
@@ -260,7 +260,7 @@ def bayes_scores(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFr
     """``bayes_mod`` for every distinct listing: Bernoulli naive Bayes on fraud-vocabulary
     presence, fitted on train; train rows scored out of fold."""
     listings = read_listings(spark, data_dir)
-    all_docs = description_docs(distinct_listings(listings))
+    all_docs = distinct_listings(description_docs(listings))
     vocab = vocabulary_terms(spark, data_dir)
     terms = fixed_vocabulary_weights(all_docs, vocab).withColumnRenamed("weight", "value").cache()
     docs = distinct_listings(listings).select(
@@ -345,7 +345,7 @@ def hinge_elastic_net_classifier(spark: SparkSession, data_dir: str, alpha: floa
 
 def stacked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_listings(spark, data_dir)
-    df = with_rollups(distinct_listings(listings))
+    df = distinct_listings(with_rollups(listings))
     nums = numeric_listing_columns(listings)
     cats = {c: encoders.fit_categories(listings, c) for c in ("payout_type", "currency")}
     bayes = bayes_scores(spark, data_dir)
