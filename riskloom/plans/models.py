@@ -14,7 +14,8 @@ import time
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, IDF, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import (CountVectorizer, IDF, RegexTokenizer, StopWordsRemover, UnivariateFeatureSelector,
+                                VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -113,13 +114,25 @@ def description_rows(listings: DataFrame) -> DataFrame:
                      split_by_crc32("object_id", TEST_RATIO, 0.0).alias("split"))
 
 
-def text_pipeline(vocab_size: int = 1000, trees: int = 100, seed: int = 42) -> Pipeline:
-    """Tokens, stop words, a vocabulary of at most ``vocab_size`` terms, idf weights, forest."""
+def text_pipeline(vocab_size: int = 1000, candidates: int = 1 << 18, min_df: int = 2, trees: int = 100,
+                  seed: int = 42) -> Pipeline:
+    """Tokens, stop words, tf-idf weights, the ``vocab_size`` terms that best separate
+    the classes on the training rows, then a forest.
+
+    The kept terms are chosen by an ANOVA F-test of their weights against the label
+    (fitted on train only) rather than by frequency: the most frequent terms are
+    shared by both classes, while the telling ones are rarer. Candidates are the
+    terms in at least ``min_df`` training documents, at most ``candidates`` of them,
+    so the vocabulary held by the driver is bounded.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN, gaps=False, toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=english_stop_words()),
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size),
-        IDF(inputCol="tf", outputCol="features"),
+        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=candidates, minDF=float(min_df)),
+        IDF(inputCol="tf", outputCol="tfidf"),
+        UnivariateFeatureSelector(featuresCol="tfidf", outputCol="features", labelCol="label",
+                                  selectionMode="numTopFeatures")
+        .setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(vocab_size),
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=12, seed=seed),
     ])
 
