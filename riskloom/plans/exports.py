@@ -73,3 +73,9 @@ def export_feature_table(spark: SparkSession, data_dir: str, root: str | None =
         eq = records.rows_equal(table, back, "object_id", columns).select(F.lit(fmt).alias("format"), "*")
         out = eq if out is None else out.unionByName(eq)
     return out
+
+
+VOCABULARY_ROUNDTRIP_SQL = """
+SELECT list_name, CAST(i - 1 AS INTEGER) AS rank, terms[i] AS term
+FROM vocab_lists, range(1, len(terms) + 1) AS r(i)
+"""

@@ -164,3 +164,7 @@ SELECT count(*) AS received, max(first_at) AS latest_received_at, arg_max(seq, (
        arg_max(payload, (first_at, seq)) AS latest_payload
 FROM f
 """
+
+FEED_CURSOR_READER_SQL = """
+SELECT seq, min(received_at) AS received_at, arg_min(payload, received_at) AS payload FROM feed_records GROUP BY seq
+"""

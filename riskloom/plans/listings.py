@@ -830,3 +830,29 @@ SELECT domain_key, count(*) AS listings, count(acct_type) AS labelled,
        sum(paid) AS payout_total, COALESCE(sum(gts), 0.0) AS gts_total
 FROM d GROUP BY domain_key
 """
+
+LOAD_SPLIT_LISTINGS_SQL = f"""
+SELECT * EXCLUDE (acct_type), {split_by_crc32_sql('object_id', 0.2, 0.1)} AS split
+FROM ({DISTINCT_LISTINGS_SQL})
+"""
+
+
+def _filled(c: str, value: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN {value} ELSE {c} END AS {c}"
+
+
+FEATURES_EXPLORATION_SQL = f"""
+WITH l AS ({DISTINCT_LISTINGS_SQL})
+SELECT object_id, COALESCE(sale_duration < 0, false) AS sale_duration_neg, COALESCE(country, '') AS country,
+       {_filled('delivery_method', '4.0')}, {_filled('has_header', '2.0')}, {_filled('org_facebook', '0.0')},
+       {_filled('org_twitter', '0.0')}, {_filled('sale_duration', '0.0')},
+       COALESCE(contains(acct_type, 'fraud'), false) AS fraud,
+       CASE WHEN acct_type IS NOT DISTINCT FROM 'premium' THEN 0 ELSE 1 END AS label_not_premium,
+       CAST(make_timestamp(CAST(trunc(event_created) AS BIGINT) * 1000000) AS DATE) AS event_created_date,
+       CAST(make_timestamp(CAST(trunc(user_created) AS BIGINT) * 1000000) AS DATE) AS user_create_date,
+       CASE WHEN COALESCE(len(ticket_types), 0) = 0 THEN 1 ELSE 0 END AS ticket_types_empty,
+       CASE WHEN COALESCE(len(previous_payouts), 0) = 0 THEN 1 ELSE 0 END AS previous_payouts_empty,
+       COALESCE(len(list_filter(previous_payouts, lambda p: p.amount IS NOT NULL)), 0) AS payout_amt_count,
+       COALESCE(list_sum([t.quantity_sold FOR t IN ticket_types]), 0) AS ticket_total_sold
+FROM l
+"""

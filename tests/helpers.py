@@ -46,6 +46,8 @@ def _bag_value(v):
         v = v.item()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_bag_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_bag_value(x) for x in v.values())
     if isinstance(v, float):
         if v != v:
             return "nan"

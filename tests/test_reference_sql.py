@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck, same_rows
-from riskloom.plans import districts, embeddings, feed, listings, profiles, regression
+from riskloom.plans import districts, embeddings, exports, feed, listings, profiles, regression
 
 CASES = [
     (listings.split_fraud_summary, listings.SPLIT_FRAUD_SUMMARY_SQL, ["listings"], 2),
@@ -93,6 +93,10 @@ BAGS = [
     (feed.feed_status, feed.FEED_STATUS_SQL, ["feed_records"]),
     (listings.features_lifecycle, listings.FEATURES_LIFECYCLE_SQL, ["listings"]),
     (listings.listing_risk_by_domain, listings.LISTING_RISK_BY_DOMAIN_SQL, ["listings"]),
+    (listings.load_split_listings, listings.LOAD_SPLIT_LISTINGS_SQL, ["listings"]),
+    (listings.features_exploration, listings.FEATURES_EXPLORATION_SQL, ["listings"]),
+    (exports.vocabulary_roundtrip, exports.VOCABULARY_ROUNDTRIP_SQL, ["vocab_lists"]),
+    (feed.feed_cursor_reader, feed.FEED_CURSOR_READER_SQL, ["feed_records"]),
 ]
 
 
