@@ -94,10 +94,15 @@ def stream_lifecycle_features(spark: SparkSession, data_dir: str, root: str | No
 # --------------------------------------------------------------------------- record model
 
 def record_features(df: DataFrame) -> DataFrame:
-    """Features computable from one record: the fixed indicators as doubles."""
+    """Features computable from one record: the fixed indicators as doubles, a missing
+    or NaN value counting as 0 (forests reject NaN)."""
     cols = fixed_indicator_columns()
     keep = [c for c in ("seq", "received_at") if c in df.columns]
-    return df.select(*keep, *[v.cast("double").alias(k) if k != "object_id" else v.alias(k) for k, v in cols.items()])
+
+    def number(v):
+        return F.coalesce(F.nanvl(v.cast("double"), F.lit(None).cast("double")), F.lit(0.0))
+
+    return df.select(*keep, *[number(v).alias(k) if k != "object_id" else v.alias(k) for k, v in cols.items()])
 
 
 def record_feature_names() -> list[str]:

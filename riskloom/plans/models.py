@@ -61,7 +61,10 @@ def tabular_data(spark: SparkSession, data_dir: str) -> DataFrame:
     df = labelled(read_listings(spark, data_dir), labels.in_family("acct_type").cast("double"))
     cols = fixed_indicator_columns()
     names = [k for k in cols if k != "object_id"]
-    return df.select("object_id", "split", "label", *[cols[k].cast("double").alias(k) for k in names])
+    # Model input: a missing or NaN indicator counts as 0 (forests reject NaN).
+    return df.select("object_id", "split", "label",
+                     *[F.coalesce(F.nanvl(cols[k].cast("double"), F.lit(None).cast("double")), F.lit(0.0)).alias(k)
+                       for k in names])
 
 
 def tabular_feature_names() -> list[str]:

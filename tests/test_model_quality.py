@@ -93,3 +93,12 @@ def test_tree_regression_leaves(spark, data_dir):
     assert stats["leaves"] <= 2 ** 10
     assert train[0] <= stats["lo"] and stats["hi"] <= train[1]
     assert stats["rmse"] < stats["sd"]
+
+
+def test_forests_accept_missing_indicators(spark):
+    """The odd tables leave indicator columns null; the forests still train and score."""
+    odd = os.path.join(DATA_ROOT, "odd")
+    got = {r["split"]: r for r in models.train_tabular_forest(spark, odd).collect()}
+    assert set(got) == {"train", "test"} and got["train"]["rows"] > 0
+    assert math.isclose(sum(r["importance"] for r in models.feature_importances(spark, odd).collect()), 1.0,
+                        abs_tol=1e-9)
