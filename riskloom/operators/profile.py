@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.schema import FRACTIONAL_TYPES, NUMERIC_TYPES
 
 
@@ -24,17 +25,19 @@ def _clean(df: DataFrame, col: str) -> Column:
 
 def describe(df: DataFrame, table_name: str, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact linear-interpolated quartiles and max per
-    numeric column, as one row per column (one aggregation over the table)."""
+    numeric column, as one row per column. Moments are one aggregation; the
+    quartiles come from :func:`exact_quantiles` (bounded memory per column)."""
     columns = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     clean = df.select(*[_clean(df, c).alias(c) for c in columns])
+    quartiles = exact_quantiles(clean, columns, [0.25, 0.5, 0.75])
     exprs = []
     for c in columns:
         x = F.col(c)
+        q = F.array(*[F.lit(v).cast("double") for v in quartiles[c]])
         exprs.append(F.struct(
             F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
             F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-            F.max(x).alias("max")).alias(c))
+            F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max")).alias(c))
     row = clean.agg(*exprs)
     stacked = row.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s")).select("s.*")
     return stacked.select("table_name", "column_name", "count", "mean",

@@ -17,6 +17,7 @@ from riskloom.functions.hashing import split_by_crc32, split_by_crc32_sql, split
 from riskloom.operators import encoders, splits
 from riskloom.operators.interpolate import interpolate_at
 from riskloom.operators.profile import _clean
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.schema import NUMERIC_TYPES
 from riskloom.sources.tables import read_table
 
@@ -41,9 +42,8 @@ def feature_columns(df: DataFrame, exclude=(ID, LABEL)) -> list[str]:
 
 def fit_medians(train: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values) of non-null, non-NaN values."""
-    row = train.select(*[_clean(train, c).alias(c) for c in columns]).agg(
-        *[F.median(c).alias(c) for c in columns]).collect()[0]
-    return {c: row[c] for c in columns}
+    found = exact_quantiles(train, columns, [0.5])
+    return {c: found[c][0] for c in columns}
 
 
 def fill_with(df: DataFrame, values: dict) -> DataFrame:
@@ -153,9 +153,8 @@ def income_fixed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_percentiles(df: DataFrame, col: str, n: int = 100) -> list[float]:
     """The n-1 exact percentiles (linear interpolation) of non-null values."""
-    probs = F.array(*[F.lit(k / n) for k in range(1, n)])
-    row = df.select(_clean(df, col).alias("_x")).agg(F.percentile("_x", probs)).collect()[0][0]
-    return [float(v) for v in row] if row else []
+    found = exact_quantiles(df, [col], [k / n for k in range(1, n)])[col]
+    return [float(v) for v in found] if found and found[0] is not None else []
 
 
 def percentile_label(col: Column, cuts: list[float]) -> Column:
