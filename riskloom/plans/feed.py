@@ -34,6 +34,30 @@ def ingest_live_feed(spark: SparkSession, data_dir: str, root: str | None = None
     return stream.accepted(spark, layout)
 
 
+def lateness_by_week(records: DataFrame) -> DataFrame:
+    """Per arrival week (Monday 00:00 UTC): records, records with a creation time, and
+    the mean, largest and over-7/over-30-day shares of the delay in days between a
+    listing's creation (``event_created``) and its arrival in the feed.
+
+    Weeks are few, so every map task sends one partial row per week."""
+    delay = (F.unix_micros("received_at") / F.lit(1e6) - F.col("event_created")) / F.lit(86400.0)
+    rows = records.select(F.date_trunc("week", "received_at").alias("week_start"), delay.alias("_d"))
+    return (rows.groupBy("week_start")
+            .agg(F.count(F.lit(1)).alias("records"), F.count("_d").alias("timed"),
+                 F.avg("_d").alias("mean_delay_days"), F.max("_d").alias("max_delay_days"),
+                 F.try_divide(F.count_if(F.col("_d") > 7), F.count("_d")).alias("share_over_7_days"),
+                 F.try_divide(F.count_if(F.col("_d") > 30), F.count("_d")).alias("share_over_30_days"))
+            .orderBy("week_start"))
+
+
+def feed_lateness_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How late valid live records arrive, per arrival week: the feed is ingested as a
+    stream (parsed, replays dropped, bad records quarantined) and the accepted records
+    are profiled."""
+    layout = stream.run_feed(spark, feed_source(spark, data_dir), root or new_run_dir(spark, "feed_lateness"))
+    return lateness_by_week(stream.accepted(spark, layout))
+
+
 def feed_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running status: distinct records received, latest first arrival and that record."""
     layout = stream.run_feed(spark, feed_source(spark, data_dir), root or new_run_dir(spark, "feed_status"),

@@ -68,3 +68,23 @@ def test_review_queue_ranks(spark, small_dir):
     ordered = sorted(q, key=lambda r: r["rank"])
     assert all((a["probability"], -a["seq"]) >= (b["probability"], -b["seq"]) for a, b in zip(ordered, ordered[1:]))
     assert all(r["org_label"] for r in q)
+
+
+def test_lateness_profile_matches_plain_grouping(spark, small_dir):
+    """Per-week delays from the ingested records equal a pandas grouping of the same records."""
+    import pandas as pd
+
+    from riskloom.plans import feed as feed_jobs
+
+    records = feed_jobs.ingest_live_feed(spark, small_dir).select("received_at", "event_created").toPandas()
+    got = feed_jobs.lateness_by_week(spark.createDataFrame(records)).toPandas()
+    arrival = records["received_at"].astype("datetime64[ns]").astype("int64") / 1e9
+    records["delay"] = (arrival - records["event_created"]) / 86400.0
+    records["week"] = records["received_at"].dt.to_period("W-SUN").dt.start_time
+    want = records.groupby("week").agg(records_n=("delay", "size"), timed=("delay", "count"),
+                                       mean=("delay", "mean"), top=("delay", "max"))
+    assert len(got) == len(want)
+    for r, (week, w) in zip(got.itertuples(), want.iterrows()):
+        assert pd.Timestamp(r.week_start) == week
+        assert (r.records, r.timed) == (w.records_n, w.timed)
+        assert abs(r.mean_delay_days - w["mean"]) < 1e-9 and abs(r.max_delay_days - w.top) < 1e-9
