@@ -25,24 +25,23 @@ def _clean(df: DataFrame, col: str) -> Column:
 
 def describe(df: DataFrame, table_name: str, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact linear-interpolated quartiles and max per
-    numeric column, as one row per column. Moments are one aggregation; the
-    quartiles come from :func:`exact_quantiles` (bounded memory per column)."""
+    numeric column, as one row per column: one aggregation for the moments, then
+    :func:`exact_quantiles` (bounded memory per column) for the quartiles."""
     columns = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     clean = df.select(*[_clean(df, c).alias(c) for c in columns])
-    quartiles = exact_quantiles(clean, columns, [0.25, 0.5, 0.75])
     exprs = []
-    for c in columns:
+    for i, c in enumerate(columns):
         x = F.col(c)
-        q = F.array(*[F.lit(v).cast("double") for v in quartiles[c]])
-        exprs.append(F.struct(
-            F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-            F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max")).alias(c))
-    row = clean.agg(*exprs)
-    stacked = row.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("s")).select("s.*")
-    return stacked.select("table_name", "column_name", "count", "mean",
-                          F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                          F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+        exprs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+                  F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    row = clean.agg(*exprs).collect()[0]
+    stats = {c: (row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
+    quartiles = exact_quantiles(clean, columns, [0.25, 0.5, 0.75], stats=stats)
+    rows = [(table_name, c, row[f"n{i}"], row[f"m{i}"], row[f"s{i}"] if row[f"n{i}"] >= 2 else None, row[f"lo{i}"],
+             *quartiles[c], row[f"hi{i}"]) for i, c in enumerate(columns)]
+    return df.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, count bigint, mean double, std double, min double, "
+              "q25 double, q50 double, q75 double, max double")
 
 
 def null_profile(df: DataFrame, category_limit: int = 20) -> DataFrame:

@@ -23,20 +23,28 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10_000,
-                    max_collect: int = 20_000) -> dict[str, list[float | None]]:
+                    max_collect: int = 20_000,
+                    stats: dict[str, tuple] | None = None) -> dict[str, list[float | None]]:
     """``{column: [quantile for each p]}`` over the non-null, non-NaN values; ``None``
-    for a column without values."""
+    for a column without values. ``stats`` (``{column: (count, min, max)}`` of those
+    values), when the caller has them already, saves the first pass."""
     names = [f"_q{i}" for i in range(len(columns))]
     vals = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(n)
                        for c, n in zip(columns, names)])
-    first = vals.agg(*[F.count(n).alias(f"n{i}") for i, n in enumerate(names)],
-                     *[F.min(n).alias(f"lo{i}") for i, n in enumerate(names)],
-                     *[F.max(n).alias(f"hi{i}") for i, n in enumerate(names)]).collect()[0]
+    if stats is None:
+        first = vals.agg(*[F.count(n).alias(f"n{i}") for i, n in enumerate(names)],
+                         *[F.min(n).alias(f"lo{i}") for i, n in enumerate(names)],
+                         *[F.max(n).alias(f"hi{i}") for i, n in enumerate(names)]).collect()[0].asDict()
+    else:
+        first = {}
+        for i, c in enumerate(columns):
+            first[f"n{i}"], first[f"lo{i}"], first[f"hi{i}"] = stats[c]
     targets: dict[tuple[str, int], dict] = {}
     for i, n in enumerate(names):
         count = first[f"n{i}"]
@@ -112,17 +120,21 @@ def _narrow(vals: DataFrame, wide: list[dict], accuracy: int) -> None:
 
 def _order_statistics(vals: DataFrame, targets: list[dict]) -> dict[tuple[str, int], float]:
     """The value at each target's rank: a bracket whose ends meet holds it; the
-    others are read from their collected, sorted values."""
+    others are read from their bracket's values, collected once per distinct bracket
+    (through Arrow) and sorted."""
     out = {(t["col"], t["k"]): t["lo"] for t in targets if t["lo"] == t["hi"]}
-    rest = [t for t in targets if t["lo"] != t["hi"]]
-    if rest:
-        tagged = F.array(*[F.when(_in(t), F.struct(F.lit(j).alias("j"), F.col(t["col"]).alias("v")))
-                           for j, t in enumerate(rest)])
-        rows = vals.select(F.explode(F.filter(tagged, lambda s: s.isNotNull())).alias("s")).select("s.j", "s.v")
-        inside: dict[int, list[float]] = {j: [] for j in range(len(rest))}
-        for r in rows.collect():
-            inside[r["j"]].append(r["v"])
-        for j, t in enumerate(rest):
-            ordered = sorted(inside[j])
-            out[(t["col"], t["k"])] = ordered[t["k"] - t["below"]]
+    brackets: dict[tuple, list[dict]] = {}
+    for t in targets:
+        if t["lo"] != t["hi"]:
+            brackets.setdefault((t["col"], t["lo"], t["hi"]), []).append(t)
+    if brackets:
+        keys = list(brackets)
+        tagged = F.array(*[F.when(_in(brackets[key][0]), F.struct(F.lit(j).alias("j"), F.col(key[0]).alias("v")))
+                           for j, key in enumerate(keys)])
+        rows = (vals.select(F.explode(F.filter(tagged, lambda s: s.isNotNull())).alias("s"))
+                .select("s.j", "s.v").toPandas())
+        for j, key in enumerate(keys):
+            ordered = np.sort(rows["v"].to_numpy()[rows["j"].to_numpy() == j])
+            for t in brackets[key]:
+                out[(t["col"], t["k"])] = float(ordered[t["k"] - t["below"]])
     return out
