@@ -12,8 +12,8 @@ bracket ``[lo, hi]`` known to hold it:
    counting pass verifies it (the sketch's rank error is bounded; should it fail
    to narrow, for example on a value repeated a third of the time, the bracket is
    halved by value instead);
-3. a bracket whose ends meet holds its answer; the values of the other brackets
-   (at most ``max_collect`` each) are collected and the order statistics read off.
+3. a bracket whose ends meet holds its answer; the values of each other bracket
+   (at most ``max_collect``) are sorted in one task and the wanted element taken.
 
 Every pass is one job over the table; with ``accuracy`` 10,000 a bracket shrinks
 about 2,500-fold per pass, so even 10^12 values need three or four passes.
@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,9 +118,9 @@ def _narrow(vals: DataFrame, wide: list[dict], accuracy: int) -> None:
 
 
 def _order_statistics(vals: DataFrame, targets: list[dict]) -> dict[tuple[str, int], float]:
-    """The value at each target's rank: a bracket whose ends meet holds it; the
-    others are read from their bracket's values, collected once per distinct bracket
-    (through Arrow) and sorted."""
+    """The value at each target's rank: a bracket whose ends meet holds it; for the
+    others, one aggregation sorts each distinct bracket's values (at most the collect
+    bound, in one task) and only the wanted elements reach the driver."""
     out = {(t["col"], t["k"]): t["lo"] for t in targets if t["lo"] == t["hi"]}
     brackets: dict[tuple, list[dict]] = {}
     for t in targets:
@@ -129,12 +128,13 @@ def _order_statistics(vals: DataFrame, targets: list[dict]) -> dict[tuple[str, i
             brackets.setdefault((t["col"], t["lo"], t["hi"]), []).append(t)
     if brackets:
         keys = list(brackets)
-        tagged = F.array(*[F.when(_in(brackets[key][0]), F.struct(F.lit(j).alias("j"), F.col(key[0]).alias("v")))
-                           for j, key in enumerate(keys)])
-        rows = (vals.select(F.explode(F.filter(tagged, lambda s: s.isNotNull())).alias("s"))
-                .select("s.j", "s.v").toPandas())
+        arrays = vals.agg(*[F.sort_array(F.collect_list(F.when(_in(brackets[key][0]), F.col(key[0])))).alias(f"a{j}")
+                            for j, key in enumerate(keys)])
+        picks, names = [], []
         for j, key in enumerate(keys):
-            ordered = np.sort(rows["v"].to_numpy()[rows["j"].to_numpy() == j])
             for t in brackets[key]:
-                out[(t["col"], t["k"])] = float(ordered[t["k"] - t["below"]])
+                names.append((t["col"], t["k"]))
+                picks.append(F.element_at(f"a{j}", F.lit(t["k"] - t["below"] + 1)).alias(f"v{len(picks)}"))
+        row = arrays.select(*picks).collect()[0]
+        out.update({name: float(row[f"v{i}"]) for i, name in enumerate(names)})
     return out
