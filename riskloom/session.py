@@ -68,7 +68,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (date and time parts are UTC by contract)."""
+    """Pin the session time zone to UTC (date and time parts are defined in UTC)."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
