@@ -208,6 +208,36 @@ def test_exact_knn_crowded_cell_and_chunks(spark):
         assert have == want
 
 
+def test_sparse_knn_matches_brute_force(spark):
+    """Term-weight maps, including empty maps and repeated vectors; small blocks force
+    cell parts and query chunks, whose group keys must meet across both sides."""
+    rng = np.random.default_rng(7)
+    vocab = [f"t{j}" for j in range(40)]
+    maps = []
+    for i in range(260):
+        terms = rng.choice(len(vocab), size=int(rng.integers(0, 6)), replace=False)
+        maps.append({vocab[j]: float(rng.random()) for j in terms})
+    maps[5] = dict(maps[4])  # a repeated vector under another id
+    maps[6] = {}  # a document with no kept terms
+    df = spark.createDataFrame([(i, m) for i, m in enumerate(maps)], "rid bigint, vec map<string,double>")
+    q = df.withColumnRenamed("rid", "qid")
+    got = neighbors.knn_join(q, df, 4, exclude_self=True, cell_size=16, metric="sparse",
+                             block_rows=12, query_rows=40).collect()
+    x = np.array([[m.get(t, 0.0) for t in vocab] for m in maps])
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    ids = np.arange(len(maps))
+    want = {i: [int(j) for j in np.lexsort((ids, np.round(d[i], 9)))[:4]] for i in ids}
+    have = {}
+    for r in sorted(got, key=lambda r: (r["qid"], r["rank"])):
+        have.setdefault(r["qid"], []).append(r["rid"])
+        assert abs(r["distance"] - d[r["qid"], r["rid"]]) < 1e-9
+    assert set(have) == set(want)
+    for i in want:
+        # ties at float precision may order either way; the distances must agree
+        assert np.allclose(sorted(d[i, have[i]]), sorted(d[i, want[i]]), atol=1e-9)
+
+
 def test_embedding_neighbors_match_brute_force(spark, small_dir):
     import pyarrow.parquet as pq
 
