@@ -221,8 +221,15 @@ def test_sparse_knn_matches_brute_force(spark):
     maps[6] = {}  # a document with no kept terms
     df = spark.createDataFrame([(i, m) for i, m in enumerate(maps)], "rid bigint, vec map<string,double>")
     q = df.withColumnRenamed("rid", "qid")
-    got = neighbors.knn_join(q, df, 4, exclude_self=True, cell_size=16, metric="sparse",
-                             block_rows=12, query_rows=40).collect()
+    # Keep every shuffle partition, so groups spread over tasks as on a large table.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = neighbors.knn_join(q, df, 4, exclude_self=True, cell_size=16, metric="sparse",
+                                 block_rows=12, query_rows=40).collect()
+    finally:
+        spark.conf.set(key, before)
     x = np.array([[m.get(t, 0.0) for t in vocab] for m in maps])
     d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
     np.fill_diagonal(d, np.inf)
