@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.tokens import default_tokenizer, encode_slices, load_tokenizer, read_definition
+from riskloom.llm.tokens import default_tokenizer, read_definition, token_encoder
 from riskloom.session import new_run_dir, ship_package
 from riskloom.sources.tables import read_table
 
@@ -88,11 +88,11 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> SlotPlan:
 def _cut(definition: str, capacity: int, end_id: int):
     """Token ids of each document and ``end_id``, cut into pieces of at most ``capacity``."""
     def run(batches):
-        tokenizer = load_tokenizer(definition)
+        encode = token_encoder(definition)
         for batch in batches:
             source, piece, start, length, ids = [], [], [], [], []
-            for row, encoding in enumerate(encode_slices(tokenizer, batch.column("text").to_pylist())):
-                tokens = np.array([*encoding.ids, end_id], "<u4")
+            for row, text in enumerate(batch.column("text")):
+                tokens = np.append(encode(text.as_py()), np.uint32(end_id)).astype("<u4")
                 first = len(tokens) % capacity or capacity  # a shorter piece comes first
                 cuts = [0, *range(first, len(tokens) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):

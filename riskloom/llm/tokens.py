@@ -10,8 +10,12 @@ long word, say), the document is encoded again with a wider overlap, in the end
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Callable
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +26,16 @@ from riskloom.sources.tables import read_table
 #: Words this close to the end of a chunk may continue beyond it, or belong to a cut
 #: special token, and so are no places to splice.
 EDGE_CHARS = 32
-#: Texts encoded at a time; bounds the memory for encodings.
-ENCODE_ROWS = 64
+LONG_CHARS = 65_536
+#: How byte-level BPE splits a text into words; possessive loops keep it from backtracking.
+BYTE_LEVEL_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache(maxsize=2)
 def load_tokenizer(definition: str):
     """A tokenizer from its JSON text, which travels with the task: workers need no file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -38,22 +44,46 @@ def load_tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=2)
+def token_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """Whole text to token ids, as ``tokenizers`` gives them.
+
+    Plain byte-level BPE vocabularies run in ``tiktoken``, which is about three times as fast
+    and gives the same ids; its pattern engine has limits on long runs, so texts over
+    ``LONG_CHARS`` characters and other kinds of tokenizers use ``tokenizers`` itself.
+    """
+    def exact(text: str) -> np.ndarray:
+        return np.array(load_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    spec = json.loads(definition)
+    split = spec.get("pre_tokenizer") or {}
+    byte_level = (spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                  and not split.get("add_prefix_space") and not spec.get("normalizer") and not spec.get("post_processor")
+                  and not spec.get("truncation") and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]))
+    if not byte_level:
+        return exact
+    import tiktoken
+
+    # The vocabulary shows bytes as characters: printable ones as they are, others from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
+    fast = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: exact(text) if len(text) > LONG_CHARS else fast.encode_to_numpy(text, allowed_special="all")
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
 
 
-def encode_slices(tokenizer, texts: list[str]):
-    """Encodings of ``texts`` in order, a bounded number at a time."""
-    for at in range(0, len(texts), ENCODE_ROWS):
-        yield from tokenizer.encode_batch_fast(texts[at:at + ENCODE_ROWS], add_special_tokens=False)
-
-
 def _append_counts(definition: str):
     def run(batches):
-        tokenizer = load_tokenizer(definition)
+        encode = token_encoder(definition)
         for batch in batches:
-            counts = [len(e) for e in encode_slices(tokenizer, batch.column("text").to_pylist())]
+            counts = [len(encode(text.as_py())) for text in batch.column("text")]
             kept = batch.select(["doc_id", "n_bytes"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(counts, pa.int64())],
                                              names=["doc_id", "n_bytes", "n_tokens"])
@@ -129,7 +159,7 @@ def _count_long(long_docs: DataFrame, definition: str, chunk_chars: int, overlap
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                 chunk_chars: int = 65_536, overlap: int = 2_048) -> DataFrame:
+                 chunk_chars: int = LONG_CHARS, overlap: int = 2_048) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row of ``docs``, as encoding the whole text gives.
 
     No begin, end or other token is added; special tokens written in a text count as the
