@@ -142,16 +142,16 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     # A length can hold a third of all pieces: rank it in parts, then add the parts before.
+    # Each piece travels as one struct, so its columns may have any names.
     sizes = spark.createDataFrame(list(histogram.items()), "length bigint, of_length bigint")
-    parts = (stored.join(F.broadcast(sizes), "length")
-             .withColumn("_part", F.pmod(F.xxhash64(*stored.columns), F.lit(1) + F.floor(F.col("of_length") / RANK_ROWS))))
-    before = (parts.groupBy("length", "_part").agg(F.count("*").alias("n"))
-              .withColumn("_before", F.sum("n").over(Window.partitionBy("length").orderBy("_part")) - F.col("n"))
+    parts = (stored.select(F.struct("*").alias("row"), F.col("length").cast("bigint").alias("length")).join(F.broadcast(sizes), "length")
+             .withColumn("part", F.pmod(F.xxhash64("row"), F.lit(1) + F.floor(F.col("of_length") / RANK_ROWS))))
+    before = (parts.groupBy("length", "part").agg(F.count("*").alias("n"))
+              .withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n"))
               .drop("n"))
-    order = Window.partitionBy("length", "_part").orderBy(*[c for c in stored.columns if c != "length"])
-    return (parts.withColumn("_rank", F.row_number().over(order)).join(before, ["length", "_part"])
-            .withColumn("_slot", slot("length", F.col("_before") + F.col("_rank") - 1))
-            .select(*stored.columns, "_slot.sequence_id", "_slot.offset"))
+    ranked = parts.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("row")))
+    return (ranked.join(before, ["length", "part"])
+            .withColumn("slot", slot("length", F.col("before") + F.col("rank") - 1)).select("row.*", "slot.*"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, capacity: int = 2048) -> DataFrame:

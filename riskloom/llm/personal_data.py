@@ -42,14 +42,14 @@ def find_all(text: Column, pattern: str) -> Column:
     Positions count code points, ``end`` is exclusive, ``before`` is the text since the
     match before. Splitting at the matches gives what lies between, and so the positions.
     """
-    def located(gaps: Column, found: Column) -> Column:
-        ends = running_totals(F.zip_with(F.slice(gaps, 1, F.size(found)), found,
-                                         lambda g, v: (F.length(g) + F.length(v)).cast("bigint")))
-        return F.transform(F.arrays_zip(ends, found, F.slice(gaps, 1, F.size(found))), lambda x: F.struct(
-            (x["0"] - F.length(x["1"])).alias("start"), x["0"].alias("end"), x["1"].alias("value"), x["2"].alias("before")))
+    def located(pieces: Column) -> Column:
+        ends = running_totals(F.transform(pieces, lambda p: (F.length(p["before"]) + F.length(p["value"])).cast("bigint")))
+        return F.zip_with(ends, pieces, lambda end, p: F.struct(
+            (end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value"), p["before"].alias("before")))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-               lambda found: let(F.split(text, pattern, -1), lambda gaps: located(gaps, found)))
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: let(
+        F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)),
+                   lambda value, before: F.struct(value.alias("value"), before.alias("before"))), located))
 
 
 def _luhn(value: Column) -> Column:
@@ -151,9 +151,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def span_list(kinds: list[str]) -> Column:
     """``kind:start:end`` of all spans by start, then by the order of ``kinds``, joined by commas."""
-    spans = F.flatten(F.array(*[F.transform(kind, lambda x, k=k, kind=kind: F.struct(
-        x["start"].alias("start"), F.lit(k).alias("k"), F.concat_ws(":", F.lit(kind), x["start"].cast("string"), x["end"].cast("string")).alias("span")))
-        for k, kind in enumerate(kinds)]))
+    def named(place: int, kind: str) -> Column:
+        return F.transform(kind, lambda x: F.struct(x["start"].alias("start"), F.lit(place).alias("place"), F.concat_ws(
+            ":", F.lit(kind), x["start"].cast("string"), x["end"].cast("string")).alias("span")))
+
+    spans = F.flatten(F.array(*[named(place, kind) for place, kind in enumerate(kinds)]))
     return F.array_join(F.transform(F.sort_array(spans), lambda x: x["span"]), ",")
 
 
@@ -172,15 +174,16 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             lambda gap, v: F.concat(gap, F.when(chosen(v), F.lit(f"[{label}]")).otherwise(v))), ""),
             F.element_at(F.split(text, pattern, -1), -1)))
 
+    # The row travels as one struct, so its columns may have any names.
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumn("_key", F.concat_ws("/", F.md5(text), F.col(id_col).cast("string"))).join(found, "_key", "left")
-    masked = F.when(F.col("_other").isNull(), F.col(text_col)).otherwise(
-        replace(F.col(text_col), IDENTIFIER, lambda v: F.array_contains("_other", v), "ID"))
-    keyed = keyed.withColumn("_text", masked)
+    rows = (docs.select(F.struct("*").alias("row"), F.col(text_col).alias("masked"),
+                        F.concat_ws("/", F.md5(text), F.col(id_col).cast("string")).alias("_key")).join(found, "_key", "left"))
+    rows = rows.withColumn("masked", F.when(F.col("_other").isNull(), F.col("masked")).otherwise(
+        replace(F.col("masked"), IDENTIFIER, lambda v: F.array_contains("_other", v), "ID")))
     for kind, shape in SHAPES.items():
-        keyed = keyed.withColumn("_text", F.when(F.col("_text").rlike(shape.pattern), replace(
-            F.col("_text"), shape.pattern, shape.valid, kind.upper())).otherwise(F.col("_text")))
-    return keyed.withColumn(text_col, F.col("_text")).select(*docs.columns)
+        rows = rows.withColumn("masked", F.when(F.col("masked").rlike(shape.pattern), replace(
+            F.col("masked"), shape.pattern, shape.valid, kind.upper())).otherwise(F.col("masked")))
+    return rows.select(F.col("row").withField(text_col, F.col("masked")).alias("row")).select("row.*")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

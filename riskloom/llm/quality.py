@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 #: Words of a window whose repetition counts.
 WINDOW = 8
+#: The rules that make up the base failure.
+BASE_RULES = {"short", "repetitive"}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -56,23 +58,26 @@ def repeated_words(words: Column) -> Column:
     distinct count; otherwise windows are sorted by hash, and the places of equal
     neighbours give the covered words.
     """
+    nothing = F.lit(0).cast("bigint")
+
     def covered(starts: Column) -> Column:
-        pairs = F.arrays_zip(starts.alias("at"), F.slice(starts, 2, F.size(starts)).alias("next"))
-        return F.aggregate(pairs, F.lit(0).cast("bigint"), lambda total, p: total + F.least(
-            F.lit(WINDOW), F.coalesce(p["1"] - p["0"], F.lit(WINDOW))))
+        reach = F.zip_with(starts, F.slice(starts, 2, F.size(starts)),
+                           lambda at, following: F.least(F.lit(WINDOW), F.coalesce(following - at, F.lit(WINDOW))))
+        return F.aggregate(reach, nothing, lambda total, n: total + n)
 
     def places(hashes: Column) -> Column:
         ranked = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        equal = let(ranked, lambda r: F.filter(
-            F.arrays_zip(r, F.slice(r, 2, F.size(r)), F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), r)),
-            lambda p: p["0"].isNotNull() & (F.coalesce(p["0"]["h"] == p["1"]["h"], F.lit(False))
-                                            | F.coalesce(p["0"]["h"] == p["2"]["h"], F.lit(False)))))
-        return F.sort_array(F.transform(equal, lambda p: p["0"]["i"]))
+        compared = let(ranked, lambda r: F.zip_with(r, F.slice(r, 2, F.size(r)), lambda x, y: F.struct(
+            x["i"].alias("i"), F.coalesce(x["h"] == y["h"], F.lit(False)).alias("same"))))
+        repeated = let(compared, lambda c: F.zip_with(
+            c, F.concat(F.array(F.lit(False)), F.transform(c, lambda x: x["same"])),
+            lambda x, before: F.when(x["same"] | before, x["i"])))
+        return F.sort_array(F.filter(repeated, lambda i: i.isNotNull()))
 
     def of(w: Column) -> Column:
         windows = F.transform(F.sequence(F.lit(1), F.size(w) - WINDOW + 1), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
-        return F.when(F.size(w) <= WINDOW, F.lit(0).cast("bigint")).otherwise(let(windows, lambda h: F.when(
-            F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("bigint")).otherwise(let(places(h), covered))))
+        return F.when(F.size(w) <= WINDOW, nothing).otherwise(let(windows, lambda h: F.when(
+            F.size(F.array_distinct(h)) == F.size(h), nothing).otherwise(let(places(h), covered))))
 
     return let(words, of)
 
@@ -140,7 +145,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A null text has no words and fails. Repeated rows each return a row, an empty table none.
     """
-    order = order_rules(docs, text_col)
+    # The base failure covers two of the rules, so the verdict on the rest needs only the others.
+    order = [name for name in order_rules(docs, text_col) if name not in BASE_RULES]
     text = F.col("text")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     measured = rows.select(
