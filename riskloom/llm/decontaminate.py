@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from riskloom.session import new_run_dir, ship_package
 from riskloom.sources.tables import read_table
@@ -167,43 +168,56 @@ def _scan(shared, more: bool):
                 at = to
             n_words, n_hit, bits, names = zip(*out) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text") if more else pa.nulls(len(out), pa.string()),
+                [batch.column("row"), batch.column("text") if more else pa.nulls(len(out), pa.string()),
                  pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(bits, pa.binary()),
                  pa.array(names, pa.list_(pa.string()))],
-                names=["doc_id", "text", "n_words", "n_hit", "hits", "items"])
+                names=["row", "text", "n_words", "n_hit", "hits", "items"])
     return run
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
-                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                       block_bytes: int = 16 << 20) -> DataFrame:
-    """``doc_id, n_words, n_hit, items`` for every row of ``docs``.
-
-    ``n_hit`` counts the words inside any occurrence of a benchmark window, ``items`` names
-    the items found, each once. Benchmark text is sent to the tasks in blocks of about
-    ``block_bytes``; with more than one block the state so far is written between them.
-    Null and empty texts have no words; items without an id or words match nothing.
-    Repeated documents each return a row; an empty table returns none.
-    """
-    spark = docs.sparkSession
+def _search(rows: DataFrame, benchmark: DataFrame, window: int, item_col: str, item_text_col: str, block_bytes: int) -> DataFrame:
+    """``row, n_words, n_hit, items`` from rows of ``row, text``; ``row`` may be any column."""
+    spark = rows.sparkSession
     ship_package(spark)
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words")).dropna()
     total = items.agg(F.coalesce(F.sum(F.octet_length("words")), F.lit(0))).first()[0]
     blocks = 1 + total // block_bytes
-    state = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                        F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
-    id_type = state.schema["doc_id"].dataType.simpleString()
+    state = rows.withColumns({"hits": F.lit(None).cast("binary"), "items": F.lit(None).cast("array<string>")})
+    schema = (StructType([rows.schema["row"]]).add("text", "string").add("n_words", "long").add("n_hit", "long")
+              .add("hits", "binary").add("items", ArrayType(StringType())))
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block)
         patterns = compile_patterns([tuple(r) for r in own.collect()], window)
         more = block + 1 < blocks
-        state = state.mapInArrow(_scan(spark.sparkContext.broadcast(patterns), more),
-                                 f"doc_id {id_type}, text string, n_words bigint, n_hit bigint, hits binary, items array<string>")
+        state = state.mapInArrow(_scan(spark.sparkContext.broadcast(patterns), more), schema)
         if more:
             path = new_run_dir(spark, "contamination")
             state.write.parquet(path)
             state = spark.read.parquet(path)
-    return state.select("doc_id", "n_words", "n_hit", "items")
+    return state.select("row", "n_words", "n_hit", "items")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
+                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+                       block_bytes: int = 16 << 20) -> DataFrame:
+    """``doc_id, n_words, n_hit, items`` for every row of ``docs``.
+
+    ``n_hit`` counts the words inside any occurrence of a benchmark window, ``items`` names
+    the items found, each once. Benchmark text is sent to the tasks in blocks of about
+    ``block_bytes``; with more than one block the state so far is written between them.
+    Null and empty texts have no words; items without an id or words match nothing.
+    Repeated documents each return a row; an empty table returns none.
+    """
+    rows = docs.select(F.col(id_col).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return _search(rows, benchmark, window, item_col, item_text_col, block_bytes).withColumnRenamed("row", "doc_id")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text", block_bytes: int = 16 << 20) -> DataFrame:
+    """Rows of ``docs``, with all their columns, that hold no window of a benchmark item."""
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    found = _search(rows, benchmark, window, item_col, item_text_col, block_bytes)
+    return found.filter("n_hit = 0").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:

@@ -222,16 +222,8 @@ def _link_texts(size: int, similarity: float):
     return run
 
 
-def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
-
-    Texts are lower-cased (A-Z) and cut into shingles of ``words`` words; shorter texts are one
-    shingle. Documents are linked from the Jaccard ``similarity`` (whole percent) on;
-    ``component_id`` is the smallest id reached over links. Null, empty and blank texts have no
-    shingles and stay alone. Rows without an id take part, and have no ``component_id`` unless
-    linked with rows that have one. Repeated rows are linked with each other.
-    """
+def _families(docs: DataFrame, words: int, similarity: float, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id, family`` of every row; no family without shingles."""
     spark = docs.sparkSession
     ship_package(spark)
     errors = allowed_errors(similarity)
@@ -266,9 +258,37 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     labelled = distinct.select("node", "first_id").join(links.withColumnRenamed("a", "node"), "node", "left")
     labelled = labelled.withColumn("root", F.coalesce("b", "node"))
     lowest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = stored(labelled.join(lowest, "root").select("node", "component_id"), "components")
+    components = stored(labelled.join(lowest, "root").select("node", "component_id", F.col("root").alias("family")), "components")
     return (sketched.join(components, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", "family", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+
+
+def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    Texts are lower-cased (A-Z) and cut into shingles of ``words`` words; shorter texts are one
+    shingle. Documents are linked from the Jaccard ``similarity`` (whole percent) on;
+    ``component_id`` is the smallest id reached over links. Null, empty and blank texts have no
+    shingles and stay alone. Rows without an id take part, and have no ``component_id`` unless
+    linked with rows that have one. Repeated rows are linked with each other.
+    """
+    return _families(docs, words, similarity, id_col, text_col).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """One row of each family of near-copies, the one with the smallest id, with all its columns.
+
+    Texts without words have no copies, so only repeats of the same id are dropped there.
+    """
+    found = _families(docs, words, similarity, id_col, text_col)
+    alone = F.concat_ws("/", "doc_id", "text_hash").cast("binary")
+    chosen = found.groupBy(F.coalesce("family", alone)).agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("hash"))
+    kept = rows.join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left_semi")
+    repeat = F.row_number().over(Window.partitionBy("id", "hash").orderBy("hash"))
+    return kept.withColumn("repeat", repeat).filter("repeat = 1").select("row.*")
 
 
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
