@@ -92,7 +92,7 @@ def rules(text: Column) -> dict[str, Column]:
     return {
         "short": word_count(text) < 20,
         "repetitive": let(word_list(text), lambda w: 100 * repeated_words(w) > 30 * F.size(w)),
-        "symbols": 10 * symbol_count(text) > 5 * word_count(text),
+        "symbols": 10 * symbol_count(text) > 2 * word_count(text),
         "repeated lines": let(F.split(text, "\n", -1), lambda x: F.size(x) > 4) & (
             10 * duplicate_lines(text) > 5 * F.regexp_count(text, F.lit(r"(?m)^.*[^\x20\x09-\x0D]"))),
         "exclamations": 10 * F.regexp_count(text, F.lit("!")) > 5 * word_count(text),
