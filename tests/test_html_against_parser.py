@@ -60,6 +60,12 @@ SAMPLES = [
     '<span style="color:red">a</span><span style="font-size:12px">b</span><span style="color:red">c</span>',
     '<span style="a">1</span><span style="b">2</span><span>3</span>',
     "<a title='x > y' href='/go'>arrow in a quoted value</a>",
+    "caf&eacute; &#8217;quoted&#x2019; &mdash; &amp;lt; &hellip;&nbsp;&unknown; &#150; AT&T a & b &#0; &copy 2012",
+    "<script>if (a <!-- b) { x() }</script>kept <b>after</b> the script<!-- </script> --> and the comment",
+    "<style>a:before{content:'<!--'}</style><a href=x>one</a><!-- <a href=y>two</a> -->",
+    '<span style="color:red;\nfont-size:12px">a</span><span title="style=no" STYLE=\'b\'>b</span>',
+    '<a title="href=x">none</a><a data-href="y">none</a><a\nhref=\'z\'\n>one</a><a href>two</a>',
+    "<p " + "a='b' " * 20_000 + ">" + "long tag",
     "line one\n  <br/>line two\t<a href=/x>link</a>",
 ]
 
@@ -81,6 +87,13 @@ def test_samples_match_parser(sample_frame):
         assert (r.text, r.links, r.font) == parse(SAMPLES[r.object_id]), SAMPLES[r.object_id]
 
 
+def test_very_long_unclosed_tag_ends_quickly(spark):
+    start = "shown <a href='x'>link</a> "
+    rows = spark.createDataFrame([(start + "<p " + filler * 100_000,) for filler in ("x", "x ", "'", "<b ")], "html string")
+    got = rows.select(html.html_to_text("html").alias("text"), html.link_count("html").alias("links")).collect()
+    assert all(r.text.startswith("shown link") and r.links == 1 for r in got)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_listing_descriptions_match_parser(spark, folder):
     data_dir = os.path.join(DATA_ROOT, folder)
