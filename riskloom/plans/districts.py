@@ -186,6 +186,15 @@ def split_stratified(spark: SparkSession, data_dir: str, test_ratio: float = 0.2
     return out.select(ID, "stratum", "split")
 
 
+def repeated_stratified_splits(spark: SparkSession, data_dir: str, repeats: int = 10, test_ratio: float = 0.2,
+                               seed: int = 42) -> DataFrame:
+    """Independent stratified splits of all districts, so that errors can be averaged over them."""
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat")
+    df = read_districts(spark, data_dir).select(ID, income_category().alias("stratum"), numbers)
+    out = splits.exact_random_split(df, ID, test_ratio, seed, strata="stratum", rounding="half_even", draw="repeat")
+    return out.select("repeat", ID, "stratum", "split")
+
+
 def split_representativeness(spark: SparkSession, data_dir: str) -> DataFrame:
     df = with_split(read_districts(spark, data_dir)).select(income_category().alias("stratum"), "split")
     counts = df.groupBy("stratum").agg(F.count(F.lit(1)).alias("n_all"),

@@ -24,7 +24,8 @@ FEED_TABLE = "feed_records"
 
 
 def feed_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream.feed_stream(spark, data_dir, pattern=f"{FEED_TABLE}.parquet",
+    """The feed as a stream, stored as one file or as a folder of part files."""
+    return stream.feed_stream(spark, f"{data_dir.rstrip('/')}/{FEED_TABLE}.parquet*",
                               max_files_per_trigger=max_files_per_trigger)
 
 

@@ -5,10 +5,10 @@ Every job reads the feed with ``readStream`` and processes micro-batches in
 with overwrite, so a batch re-run after a failure replaces its earlier attempt
 instead of duplicating it; the checkpoint records which batches are done.
 
-Replays (the same ``seq`` again, arriving later) are removed in two steps: inside
-a batch the earliest arrival per ``seq`` wins, and across batches a left-anti join
-against the ``seq`` column of everything already accepted or quarantined drops
-sequence numbers seen before (a column-pruned scan of the store).
+Replays (the same ``seq`` again) are removed in two steps: inside a batch the earliest
+arrival per ``seq`` wins, and across batches a join with the ``seq`` and arrival columns of
+everything stored drops what arrived later. A file can bring an earlier arrival of a stored
+record; it is stored too, and readers of the store take the earliest.
 """
 
 from __future__ import annotations
@@ -48,21 +48,40 @@ def feed_stream(spark: SparkSession, source_dir: str, pattern: str | None = None
     return reader.parquet(source_dir)
 
 
+def _text_fields(schema: T.StructType) -> set[str]:
+    """Names of the text fields of a record and of the records in its lists."""
+    names = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    for f in schema.fields:
+        if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
+            names |= _text_fields(f.dataType.elementType)
+    return names
+
+
 def parse_records(df: DataFrame) -> DataFrame:
     """Parse ``payload`` by the listing schema and attach a rejection ``reason``
-    (null for a valid record). Epoch fields are doubles, so ``123.0`` parses."""
+    (null for a valid record). Epoch fields are doubles, so ``123.0`` parses.
+
+    The typed parser turns a number or object in a text field into text and ignores what
+    follows the first object, so the payload's own structure is checked as well."""
     parsed = df.withColumn("_r", F.from_json("payload", _PARSE_SCHEMA, _PARSE_OPTIONS))
     starts_obj = F.ltrim(F.col("payload")).startswith("{")
+    # Parsers stop after the first value. In a list and as a field, at most one value parses both ways.
+    in_list = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"r":'), "payload", F.lit("}")))
+    shape = F.when(in_list.isNotNull(), F.schema_of_variant(as_field))
+    mistyped = shape.rlike(rf"[<, ]`?(?:{'|'.join(sorted(_text_fields(FEED_RECORD_SCHEMA)))})`?: (?!STRING|VOID)")
     reason = (F.when(~F.coalesce(starts_obj, F.lit(False)), F.lit(REASON_NOT_OBJECT))
-              .when(F.col("_r").isNull() | F.col("_r._corrupt").isNotNull(), F.lit(REASON_MALFORMED))
+              .when(F.col("_r").isNull() | F.col("_r._corrupt").isNotNull() | shape.isNull() | mistyped,
+                    F.lit(REASON_MALFORMED))
               .when(F.col("_r.object_id").isNull(), F.lit(REASON_NO_ID)))
     fields = [F.col(f"_r.{f.name}").alias(f.name) for f in FEED_RECORD_SCHEMA.fields]
     return parsed.select("seq", "received_at", "payload", reason.alias("reason"), *fields)
 
 
 def first_arrivals(df: DataFrame) -> DataFrame:
-    """Earliest arrival per ``seq`` within a batch (ties by payload)."""
-    w = Window.partitionBy("seq").orderBy(F.col("received_at").asc(), F.col("payload").asc())
+    """Earliest arrival per ``seq`` (ties by payload, where there is one)."""
+    ties = [F.col("payload").asc()] if "payload" in df.columns else []
+    w = Window.partitionBy("seq").orderBy(F.col("received_at").asc(), *ties)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -97,10 +116,10 @@ def _seen_seqs(spark: SparkSession, layout: FeedLayout, batch_id: int) -> DataFr
                          _read_or_none(spark, layout.quarantine, batch_id)) if p is not None]
     if not parts:
         return None
-    seen = parts[0].select("seq")
+    seen = parts[0].select("seq", "received_at")
     for p in parts[1:]:
-        seen = seen.unionByName(p.select("seq"))
-    return seen
+        seen = seen.unionByName(p.select("seq", "received_at"))
+    return seen.groupBy("seq").agg(F.min("received_at").alias("_first"))
 
 
 def _status_update(spark: SparkSession, layout: FeedLayout, batch: DataFrame, batch_id: int) -> None:
@@ -127,8 +146,9 @@ def make_batch_handler(layout: FeedLayout, on_valid: Callable[[DataFrame], DataF
         spark = batch.sparkSession
         fresh = first_arrivals(batch.select("seq", "received_at", "payload"))
         seen = _seen_seqs(spark, layout, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen, "seq", "left_anti")
+        fresh = fresh.withColumn("_first", F.lit(None).cast("timestamp")) if seen is None else fresh.join(seen, "seq", "left")
+        fresh = fresh.where(F.col("_first").isNull() | (F.col("received_at") < F.col("_first")))
+        known = fresh.where(F.col("_first").isNotNull()).select("seq")
         parsed = parse_records(fresh).persist()
         try:
             valid = parsed.where(F.col("reason").isNull()).drop("reason", "payload")
@@ -139,7 +159,8 @@ def make_batch_handler(layout: FeedLayout, on_valid: Callable[[DataFrame], DataF
                 _write_batch(on_valid(spark.read.parquet(f"{layout.accepted}/batch_id={batch_id}")), layout.output,
                              batch_id)
             if keep_status:
-                _status_update(spark, layout, parsed.select("seq", "received_at", "payload"), batch_id)
+                _status_update(spark, layout, parsed.select("seq", "received_at", "payload").join(known, "seq", "left_anti"),
+                               batch_id)
         finally:
             parsed.unpersist()
 
@@ -174,13 +195,13 @@ def _batches_done(q) -> int:
 
 def accepted(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     df = _read_or_none(spark, layout.accepted)
-    return df.drop("batch_id") if df is not None else spark.createDataFrame(
+    return first_arrivals(df).drop("batch_id") if df is not None else spark.createDataFrame(
         [], T.StructType(FEED_SCHEMA.fields[:2] + FEED_RECORD_SCHEMA.fields))
 
 
 def quarantined(spark: SparkSession, layout: FeedLayout) -> DataFrame | None:
     df = _read_or_none(spark, layout.quarantine)
-    return df.drop("batch_id") if df is not None else None
+    return first_arrivals(df).drop("batch_id") if df is not None else None
 
 
 def output(spark: SparkSession, layout: FeedLayout) -> DataFrame | None:
