@@ -22,7 +22,7 @@ def field_values(arr, field: str) -> Column:
 
 def list_size(arr) -> Column:
     """Element count, 0 for a null list."""
-    return F.coalesce(F.size(_c(arr)), F.lit(0))
+    return F.coalesce(F.array_size(_c(arr)), F.lit(0))
 
 
 def is_empty_list(arr) -> Column:
@@ -37,7 +37,7 @@ def array_sum(values: Column, zero=0.0) -> Column:
 
 
 def array_count(values: Column) -> Column:
-    return F.coalesce(F.size(values), F.lit(0))
+    return F.coalesce(F.array_size(values), F.lit(0))
 
 
 def array_mean(values: Column) -> Column:

@@ -139,7 +139,7 @@ def _epoch(features: str, label: str, coef0: np.ndarray, mode: str, c: float, se
 
 
 def fit_mixed_linear(df: DataFrame, id_col: str, features: str, label: str, mode: str = "perceptron",
-                     passes: int = 20, shards: int = 8, c: float = 1.0, seed: int = 42):
+                     passes: int = 20, shard_rows: int = 20_000, c: float = 1.0, seed: int = 42):
     """Perceptron (``mode="perceptron"``) or PA-I (``mode="pa"``) with labels in {-1, +1}.
 
     Each pass visits every shard's rows in a seeded order, starting from the
@@ -147,6 +147,7 @@ def fit_mixed_linear(df: DataFrame, id_col: str, features: str, label: str, mode
     Stops after ``passes`` or a pass without updates. Returns ``(w, b, history)``
     where ``history`` lists updates per pass."""
     ship_package(df.sparkSession)
+    shards = max(8, -(-df.count() // shard_rows))  # a shard has at most about shard_rows rows
     base = df.select(F.col(id_col).alias("_id"), features, label, hash_fold(id_col, shards, seed).alias("_shard"))
     base = base.repartition(shards, "_shard").cache()
     p = len(base.select(features).first()[0])

@@ -36,15 +36,15 @@ def _scalar_columns(df: DataFrame) -> list[str]:
 
 
 def splits_column_json_roundtrip(spark: SparkSession, data_dir: str, root: str | None = None,
-                                 chunks: int = 16) -> DataFrame:
+                                 chunk_rows: int = 1000) -> DataFrame:
     """Save each split in the ``{column: {row_label: value}}`` layout and read it back.
 
-    A split is a folder of such documents, one per id-hash chunk, so each document
-    and each task holds a bounded share of the rows."""
+    A split is a folder of such documents, one per id-hash chunk of up to about
+    ``chunk_rows`` rows, so documents do not grow with the table."""
     root = root or new_run_dir(spark, "splits_columns")
     split = split_listings(read_listings(spark, data_dir))
     columns = _scalar_columns(split.drop("split"))
-    chunked = split.withColumn("chunk", hash_fold("object_id", chunks))
+    chunked = split.withColumn("chunk", hash_fold("object_id", 1 + split.count() // chunk_rows))
     docs = records.column_layout(chunked, F.col("object_id"), columns, ["split", "chunk"])
     path = f"{root}/splits.json"
     records.write_column_layout(docs, path, columns, ["split", "chunk"])

@@ -238,16 +238,18 @@ def frequent_value_flags(spark: SparkSession, data_dir: str,
                          thresholds: dict[str, int] | None = None) -> DataFrame:
     """0 when a value occurs at most ``threshold`` times in the whole table, else 1; null gives 1.
 
-    Value counts are a partial-aggregated group-by; joining them back is left to
-    adaptive execution, which broadcasts the count table only when its measured
-    size is under the broadcast threshold and splits skewed partitions otherwise.
+    Value counts are a partial-aggregated group-by. They are written, so that joining them
+    back is a join of two plain tables: adaptive execution broadcasts the counts if they are
+    small, and else splits the rows of a hot value over several tasks.
     """
     thresholds = thresholds or {"email_domain": 50, "venue_state": 20}
     df = read_listings(spark, data_dir).select("object_id", *thresholds)
     out = df
     for col, limit in thresholds.items():
         counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(f"_{col}_n"))
-        out = out.join(counts, col, "left")
+        path = new_run_dir(spark, f"counts-{col}")
+        counts.write.parquet(path)
+        out = out.join(spark.read.parquet(path), col, "left")
     return out.select("object_id", *[
         F.when(F.col(c).isNull() | (F.col(f"_{c}_n") > F.lit(t)), F.lit(1)).otherwise(F.lit(0)).alias(f"{c}_frequent")
         for c, t in thresholds.items()])

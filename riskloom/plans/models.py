@@ -157,9 +157,9 @@ def train_description_model(spark: SparkSession, data_dir: str, root: str | None
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether any file lies at ``path``; what is there but cannot be loaded is an error, not a missing model."""
     try:
-        spark.read.text(f"{path.rstrip('/')}/metadata").take(1)
-        return True
+        return not spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").isEmpty()
     except AnalysisException:
         return False
 
@@ -217,7 +217,9 @@ def partial_dependence(spark: SparkSession, data_dir: str, features=("user_age",
     """Mean predicted probability of the boosted model with one column forced to each
     grid value on every test row."""
     data, names = boosting_data(spark, data_dir)
-    data = data.cache()
+    code = encoders.ordinal_code("payout_type", encoders.fit_categories(data, "payout_type"))
+    data = data.withColumn("f_payout_type", F.coalesce(code.cast("double"), F.lit(-999.0))).cache()
+    names = [*names, "f_payout_type"]
     model = fit_gbt(data.where(F.col("split") == "train"), names)
     test = data.where(F.col("split") == "test").cache()
     out = None
@@ -230,12 +232,11 @@ def partial_dependence(spark: SparkSession, data_dir: str, features=("user_age",
             if not numeric:
                 continue
             lo, hi = test.agg(F.min(col), F.max(col)).collect()[0]
-            values = [float(v) for v in np.linspace(float(lo), float(hi), max_levels)]
+            values, typ = [float(v) for v in np.linspace(float(lo), float(hi), max_levels)], "double"
         grid = F.array(*[F.lit(v).cast(typ) for v in values])
         forced = test.drop(col).withColumn(col, F.explode(grid))
-        feat = f"f_{col}"
-        if feat in names:
-            forced = forced.withColumn(feat, F.coalesce(F.col(col).cast("double"), F.lit(-999.0)))
+        value = F.col(col) if numeric else code
+        forced = forced.withColumn(f"f_{col}", F.coalesce(value.cast("double"), F.lit(-999.0)))
         mean = (_prob(model.transform(forced)).groupBy(col).agg(F.avg("probability").alias("mean_prediction"))
                 .select(F.lit(col).alias("feature"), F.col(col).cast("string").alias("value"), "mean_prediction"))
         out = mean if out is None else out.unionByName(mean)
@@ -381,9 +382,11 @@ def features_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_features(spark, data_dir).drop("_known")
 
 
-def compare_stacked_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_stacked_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forest, boosted trees, logistic regression and naive Bayes on the stacked features:
-    test quality at 0.5 and fit and predict seconds."""
+    test quality at 0.5 and fit and predict seconds.
+
+    Each model's test predictions are written to a folder of its name below ``out_dir``."""
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import MinMaxScaler
 
@@ -409,12 +412,15 @@ def compare_stacked_classifiers(spark: SparkSession, data_dir: str) -> DataFrame
         ("logistic_regression", LogisticRegression(labelCol="y", maxIter=100), "coef"),
         ("naive_bayes", NaiveBayes(labelCol="y", modelType="multinomial", smoothing=0.01), "theta"),
     ]
+    out_dir = out_dir or new_run_dir(spark, "classifier_predictions")
     rows = []
     for name, est, kind in models:
         t0 = time.perf_counter()
         model = est.fit(train)
         t1 = time.perf_counter()
-        pred = model.transform(test).select("y", "prediction").cache()
+        path = f"{out_dir}/{name}"
+        model.transform(test).select("object_id", "y", "prediction").write.mode("overwrite").parquet(path)
+        pred = spark.read.parquet(path)
         m = pred.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("y")).alias("ok"),
                      F.count_if((F.col("prediction") == 1) & (F.col("y") == 1)).alias("tp"),
                      F.count_if(F.col("prediction") == 1).alias("pp"),

@@ -171,6 +171,11 @@ def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 10, trees:
     return spark.createDataFrame(results, "fold int, rows bigint, rmse double").orderBy("fold")
 
 
+def summarise_folds(folds: DataFrame) -> DataFrame:
+    """Number of folds, and mean and population standard deviation of their errors."""
+    return folds.agg(F.count("rmse").alias("folds"), F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("std_rmse"))
+
+
 def _one_fold(train: DataFrame, f: int, trees: int, n_clusters: int = 0, max_features="onethird"):
     fm, model = fit_forest_pipeline(train.where(F.col("fold") != f), n_clusters, max_features, trees)
     held = train.where(F.col("fold") == f)

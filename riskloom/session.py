@@ -57,6 +57,8 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         # getCheckpointDir returns a per-application subfolder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="riskloom-")
     sc.setCheckpointDir(os.path.join(local, "checkpoints"))
     return local
