@@ -138,9 +138,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
              .filter(F.col("at") < F.col("record.to")).select("file", "block", "nth", "at", "record"))
     fields = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     whole = owned.filter("record.regular").join(pieces.select("file", "block", "nth", *fields), ["file", "block", "nth"])
-    # Records with the magic line inside are put together again from their pieces.
-    parts = (owned.filter("not record.regular").select("file", "block", "nth", "at", F.col("record.at").alias("start"))
-             .join(pieces.select("file", "block", "nth", "value"), ["file", "block", "nth"]))
+    # Records with the magic line inside are put together again from their pieces. Their places
+    # are written first: a known small table is broadcast, and the texts stay where they are.
+    torn = new_run_dir(spark, "torn-records")
+    owned.filter("not record.regular").select("file", "block", "nth", "at", F.col("record.at").alias("start")).write.parquet(torn)
+    parts = spark.read.parquet(torn).join(pieces.select("file", "block", "nth", "value"), ["file", "block", "nth"])
     mended = (parts.groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
               .select(F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value")))
     return whole.select(*fields).unionByName(mended.select(*[c.alias(n) for n, c in _fields(F.col("value")).items() if n in fields]))
