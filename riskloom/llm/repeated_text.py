@@ -8,7 +8,8 @@ hundred are enough to find every repeat.
 
 Buckets with one member, by far most, are done. The others are refined by the names of the
 text around their members: where the whole surroundings occurred before, all strings there are
-repeats; where surroundings differ, the names of the single strings decide.
+repeats; where surroundings differ, the names of the single strings decide. A bucket is compared
+in one task up to ``CROWD`` members; beyond, its strings are spread over the cluster by name.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from riskloom.sources.tables import read_table
 #: Bytes of a string that counts as repeated, and of the part by which it is looked up.
 LENGTH, PART = 100, 32
 PARTS = LENGTH - PART + 1
+#: Members of a bucket that one task compares.
+CROWD = 100_000
 #: String starts handled at a time; a place must fit 16 bits together with a string's length.
 SLICE = 60_000
 
@@ -95,22 +98,33 @@ def _cut_surroundings(batches):
     """The text around each undecided part: all bytes of the strings that look it up."""
     for pdf in batches:
         for doc, data, open_places in zip(pdf["doc"], pdf["data"], pdf["open"]):
-            rows = [(p["bucket"], doc, p["place"], data[p["place"] // 128:p["place"] // 128 + p["place"] % 128 + LENGTH])
+            rows = [(p["bucket"], doc, p["place"], p["crowded"], data[p["place"] // 128:p["place"] // 128 + p["place"] % 128 + LENGTH])
                     for p in open_places]
-            yield pd.DataFrame(rows, columns=["bucket", "doc", "place", "data"])
+            yield pd.DataFrame(rows, columns=["bucket", "doc", "place", "crowded", "data"])
+
+
+def _strings(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, name, document and start of every string in the surroundings."""
+    place = pdf["place"].to_numpy()
+    count = place % 128 + 1
+    sizes = count + LENGTH - 1
+    names = string_names(part_names(np.frombuffer(b"".join(pdf["data"]), np.uint8)))
+    row = np.repeat(np.arange(len(pdf)), count)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return row, names[np.repeat(np.cumsum(sizes) - sizes, count) + nth], pdf["doc"].to_numpy()[row], place[row] // 128 + nth
+
+
+def _name_strings(batches):
+    for pdf in batches:
+        if len(pdf):
+            _, name, doc, start = _strings(pdf)
+            yield pd.DataFrame({"name": name.astype(np.int64), "doc": doc, "start": start})
 
 
 def _find_repeats(batches):
     """Runs of strings that occurred before, from surroundings that share a bucket."""
     for pdf in whole_groups(batches, "bucket"):
-        place = pdf["place"].to_numpy()
-        count = place % 128 + 1
-        sizes = count + LENGTH - 1
-        names = string_names(part_names(np.frombuffer(b"".join(pdf["data"]), np.uint8)))
-        row = np.repeat(np.arange(len(pdf)), count)
-        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        name = names[np.repeat(np.cumsum(sizes) - sizes, count) + nth]
-        doc, start = pdf["doc"].to_numpy()[row], place[row] // 128 + nth
+        row, name, doc, start = _strings(pdf)
         order = np.lexsort((start, doc, name))
         repeat = np.zeros(len(order), bool)
         repeat[order[1:]] = name[order[1:]] == name[order[:-1]]
@@ -162,13 +176,22 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     (anchors.repartition("bucket")
      .withColumn("nth", F.row_number().over(Window.partitionBy("bucket", "around").orderBy("doc", "place")))
      .withColumn("differ", F.min("around").over(bucket) != F.max("around").over(bucket))
-     .filter("nth > 1 or differ").select("bucket", "doc", "place", (F.col("nth") > 1).alias("repeat")).write.parquet(path))
+     .withColumn("crowded", F.count("*").over(bucket) > CROWD)
+     .filter("nth > 1 or differ").select("bucket", "doc", "place", "crowded", (F.col("nth") > 1).alias("repeat")).write.parquet(path))
     shared = spark.read.parquet(path)
     # Both joins with the texts are in one query and share their shuffle.
     texts = rows.select("doc", "data", "doc_id")
-    undecided = shared.filter("not repeat").groupBy("doc").agg(F.collect_list(F.struct("bucket", "place")).alias("open"))
-    around = texts.join(undecided, "doc").mapInPandas(_cut_surroundings, "bucket bigint, doc bigint, place bigint, data binary")
-    single = around.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_find_repeats, "doc bigint, start bigint, end bigint")
+    undecided = shared.filter("not repeat").groupBy("doc").agg(F.collect_list(F.struct("bucket", "place", "crowded")).alias("open"))
+    around = texts.join(undecided, "doc").mapInPandas(_cut_surroundings, "bucket bigint, doc bigint, place bigint, crowded boolean, data binary")
+    single = around.filter("not crowded").repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_find_repeats, "doc bigint, start bigint, end bigint")
+    if not shared.filter("crowded and not repeat").isEmpty():
+        path = new_run_dir(spark, "crowded-strings")
+        around.filter("crowded").mapInPandas(_name_strings, "name bigint, doc bigint, start bigint").write.parquet(path)
+        strings = spark.read.parquet(path)
+        path = new_run_dir(spark, "first-strings")
+        strings.groupBy("name").agg(F.min(F.struct("doc", "start")).alias("first")).write.parquet(path)
+        later = strings.join(spark.read.parquet(path), "name").filter(F.struct("doc", "start") > F.col("first"))
+        single = single.unionByName(later.select("doc", "start", (F.col("start") + LENGTH).alias("end")))
     start = F.floor(F.col("place") / 128)
     runs = shared.filter("repeat").select("doc", start.alias("start"), (start + F.col("place") % 128 + LENGTH).alias("end"))
     repeats = runs.unionByName(single).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))

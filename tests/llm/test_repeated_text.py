@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from riskloom.llm import repeated_text
 
 
@@ -28,7 +30,9 @@ def varied(rng):
     return texts + texts[-5:]
 
 
-def test_same_bytes_left_as_comparing_every_string(spark):
+@pytest.mark.parametrize("crowd", [100_000, 3])
+def test_same_bytes_left_as_comparing_every_string(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
     texts = varied(random.Random(9))
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id bigint, text string, doc int").repartition(5)
     rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_text.remove_repeated_text(docs).collect()}
