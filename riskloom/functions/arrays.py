@@ -117,7 +117,7 @@ def payout_rollups(payouts="previous_payouts", prefix: str = "payout") -> dict[s
 
 
 def ticket_rollups(tickets="ticket_types", prefix: str = "ticket") -> dict[str, Column]:
-    """Total sold; cost min, exact median, max, mean, sample std; tier count; distinct events;
+    """Total sold; cost min, exact median, max, mean, sample std; tiers with a cost; distinct events;
     weighted cost and fraction sold. Missing values become 0."""
     t = _c(tickets)
     costs = field_values(t, "cost")
@@ -129,7 +129,7 @@ def ticket_rollups(tickets="ticket_types", prefix: str = "ticket") -> dict[str,
         f"{prefix}_cost_max": F.coalesce(F.array_max(costs), zero),
         f"{prefix}_cost_mean": F.coalesce(array_mean(costs), zero),
         f"{prefix}_cost_std": F.coalesce(array_std(costs, 1), zero),
-        f"{prefix}_options": array_count(F.filter(t, lambda e: e.isNotNull())).cast("bigint"),
+        f"{prefix}_options": array_count(costs).cast("bigint"),
         f"{prefix}_unique_events": distinct_count(field_values(t, "event_id")).cast("bigint"),
         "weighted_cost": weighted_cost(t),
         "fraction_sold": fraction_sold(t),

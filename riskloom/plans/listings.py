@@ -582,7 +582,7 @@ pa AS (SELECT object_id, sum(p.amount) AS s, min(p.amount) AS mn, max(p.amount)
        FROM p GROUP BY object_id),
 t AS (SELECT object_id, unnest(ticket_types) AS t FROM l),
 ta AS (SELECT object_id, sum(t.quantity_sold) AS sold, min(t.cost) AS mn, median(t.cost) AS md, max(t.cost) AS mx,
-              avg(t.cost) AS av, stddev_samp(t.cost) AS sd, count(t) AS opts,
+              avg(t.cost) AS av, stddev_samp(t.cost) AS sd, count(t.cost) AS opts,
               count(DISTINCT t.event_id) AS ev, sum(t.cost * t.quantity_sold) AS wnum,
               sum(t.quantity_total) AS total
        FROM t GROUP BY object_id)
