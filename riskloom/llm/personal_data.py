@@ -9,13 +9,15 @@ graph is a table, so every round is a few joins and grouped counts.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.quality import let
-from riskloom.session import new_run_dir
+from riskloom.session import new_run_dir, ship_package
 from riskloom.sources.tables import read_table
 
 
@@ -85,8 +87,9 @@ SHAPES = {
 IDENTIFIER, LEAST_DIGITS = r"(?<![0-9A-Za-z-])[A-Za-z-]*+[0-9][0-9A-Za-z-]*+", 5
 #: Access keys that start the search beside the fixed shapes.
 KEY = r"^[0-9A-Fa-f]{32,}$"
-#: The last words before an identifier.
-CONTEXT = r"(\S{1,24}\s{1,3}\S{1,24}\s{1,3}\S{0,24}\s{0,3})$"
+#: What stands in contexts for the start of the text and for earlier identifiers, and how many
+#: characters of each word count.
+START, EARLIER, WORD = "^", "0", 24
 
 SPAN = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 
@@ -97,6 +100,32 @@ def shaped_entities(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(shape.trigger)), hits).otherwise(F.array().cast(SPAN)) if shape.trigger else hits
 
 
+def _last_words(before: str) -> str:
+    """The last two words and what is joined to the next one, with single spaces."""
+    words = before.rsplit(None, 3)
+    joined = "" if before[-1:].isspace() else words.pop()
+    return " ".join([w[-WORD:] for w in [*words[-2:], joined]])
+
+
+def _contexts(text: str, starts, ends) -> list[str]:
+    """The lower-cased words before each span, with earlier identifiers as ``EARLIER``.
+
+    Every span has a context, also at the start of the text. Spans that overlap share one.
+    """
+    found, before, context, done = [""] * len(starts), f"{START} ", "", 0
+    for start, negative_end, i in sorted(zip(starts, (-e for e in ends), range(len(starts)))):
+        if start >= done:
+            gap = re.sub(IDENTIFIER, EARLIER, text[done:start])
+            context = _last_words(before + gap).lower()
+            before = context + EARLIER
+        found[i], done = context, max(done, -negative_end)
+    return found
+
+
+def _span_contexts(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    return pd.Series([_contexts(*row) if row[0] else [] for row in zip(text, starts, ends)], dtype=object)
+
+
 def learn_contexts(candidates: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
     """Trusted patterns, as rows of ``pattern``, from ``pattern, value, known`` rows.
 
@@ -126,24 +155,29 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     or empty text has empty lists; an empty table returns no rows.
     """
     spark = docs.sparkSession
-    text = F.col("text")
+    ship_package(spark)
+    text, shaped = F.col("text"), F.flatten(F.array(*SHAPES))
+    spans = F.concat(shaped, F.col("words"))
     path = new_run_dir(spark, "entities")
     (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-     .select("doc_id", F.concat_ws("/", F.md5("text"), F.col("doc_id").cast("string")).alias("key"),
+     .select("doc_id", "text", F.concat_ws("/", F.md5("text"), F.col("doc_id").cast("string")).alias("key"),
              *[shaped_entities(text, kind).alias(kind) for kind in SHAPES],
              F.filter(find_all(text, IDENTIFIER), lambda x: F.length(
                  F.regexp_replace(x["value"], "[^0-9]", "")) >= LEAST_DIGITS).alias("words"))
-     .select("doc_id", "key", *[F.transform(k, lambda x: x.withField("before", F.lit(""))).alias(k) for k in SHAPES],
-             F.transform("words", lambda x: x.withField("before", F.regexp_extract(F.right(x["before"], F.lit(80)), CONTEXT, 1))).alias("words"))
+     .select("doc_id", "key", "text", *[F.transform(k, lambda x: x.withField("before", F.lit(""))).alias(k) for k in [*SHAPES, "words"]])
+     .select("doc_id", "key", *SHAPES, "words", F.pandas_udf(_span_contexts, "array<string>")(
+         F.when(F.size(spans) > 0, text), F.transform(spans, lambda x: x["start"]), F.transform(spans, lambda x: x["end"])).alias("contexts"))
      .write.parquet(path))
     found = spark.read.parquet(path)
-    shaped = F.flatten(F.array(*SHAPES))
-    candidates = (found.filter(F.size("words") > 0).select("key", shaped.alias("shaped"), F.explode("words").alias("word"))
-                  .filter(F.col("word.before") != "")
-                  .select("key", "word", F.lower("word.before").alias("pattern"), F.col("word.value").alias("value"),
-                          F.exists("shaped", lambda s: (s["start"] < F.col("word.end")) & (F.col("word.start") < s["end"])).alias("covered")))
-    trusted = learn_contexts(candidates.select("pattern", "value", (F.col("covered") | F.col("value").rlike(KEY)).alias("known")))
-    other = (candidates.filter(~F.col("covered")).join(trusted, "pattern", "left_semi")
+    candidates = (found.filter(F.size("contexts") > 0)
+                  .select("key", shaped.alias("shaped"), F.posexplode(F.zip_with(
+                      spans, "contexts", lambda x, context: x.withField("before", context))).alias("place", "word"))
+                  .select("key", "word", F.col("word.before").alias("pattern"), F.col("word.value").alias("value"),
+                          (F.col("place") < F.size("shaped")).alias("is_shaped"),
+                          F.exists("shaped", lambda s: (s["start"] < F.col("word.end")) & (F.col("word.start") < s["end"])).alias("covered"))
+                  .filter(F.col("is_shaped") | ~F.col("covered")))
+    trusted = learn_contexts(candidates.select("pattern", "value", (F.col("is_shaped") | F.col("value").rlike(KEY)).alias("known")))
+    other = (candidates.filter(~F.col("is_shaped")).join(trusted, "pattern", "left_semi")
              .groupBy("key").agg(F.array_sort(F.collect_set("word")).alias("other")))
     return (found.join(other, "key", "left")
             .select("doc_id", "key", *SHAPES, F.coalesce("other", F.array().cast(SPAN)).alias("other")))

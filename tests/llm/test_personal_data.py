@@ -56,3 +56,12 @@ def test_masking_keeps_rows_and_columns(spark):
     rows = sorted((tuple(r) for r in personal_data.mask_personal_data(docs).collect()), key=str)
     assert rows == [(1, "to [EMAIL] from [IP]!", 4)] * 2 + [(None, None, None)]
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_every_fixed_shape_teaches_contexts(spark):
+    known = {"write me at": [f"user.{c}@mail.example" for c in "abcd"], "my host is": [f"10.0.0.{i}" for i in range(4)],
+             "please call me": [f"+1 (555) 010-999{i}" for i in range(4)], "paid by card": ["4111 1111 1111 1111", "5500 0000 0000 0004", "4012888888881881"]}
+    texts = [f"You can {context} {value} today" for context, values in known.items() for value in [*values, "MEMBER-8891234"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r.doc_id: [x.value for x in r.other] for r in personal_data.find_personal_data(docs).collect()}
+    assert rows == {i: ["MEMBER-8891234"] if "MEMBER" in t else [] for i, t in enumerate(texts)}
