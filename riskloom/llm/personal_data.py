@@ -9,15 +9,13 @@ graph is a table, so every round is a few joins and grouped counts.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.quality import let
-from riskloom.session import new_run_dir, ship_package
+from riskloom.session import new_run_dir
 from riskloom.sources.tables import read_table
 
 
@@ -87,9 +85,15 @@ SHAPES = {
 IDENTIFIER, LEAST_DIGITS = r"(?<![0-9A-Za-z-])[A-Za-z-]*+[0-9][0-9A-Za-z-]*+", 5
 #: Access keys that start the search beside the fixed shapes.
 KEY = r"^[0-9A-Fa-f]{32,}$"
-#: What stands in contexts for the start of the text and for earlier identifiers, and how many
-#: characters of each word count.
-START, EARLIER, WORD = "^", "0", 24
+#: What contexts are cut at: e-mail and IP addresses as a whole, else single words with a digit.
+UNIT = (SHAPES["email"].pattern + r"|(?<![0-9A-Za-z-])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z-])|" + IDENTIFIER)
+#: What stands in contexts for the start of the text and for earlier units.
+START, EARLIER = "^ ", "0"
+#: The last two words and what is joined to the next one. Of long words the end counts, and the
+#: plus sign belongs to the phone number after it.
+CONTEXT, NOT_CONTEXT = r"(?<!\S)((?:\S++ ){0,2}\S*+)$", r"\S+(?=\S{24})|\+$"
+#: The last word with a letter, and what follows it.
+LAST_WORD = r"(\S*\p{L}[^\p{L}]*)$"
 
 SPAN = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 
@@ -100,30 +104,34 @@ def shaped_entities(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(shape.trigger)), hits).otherwise(F.array().cast(SPAN)) if shape.trigger else hits
 
 
-def _last_words(before: str) -> str:
-    """The last two words and what is joined to the next one, with single spaces."""
-    words = before.rsplit(None, 3)
-    joined = "" if before[-1:].isspace() else words.pop()
-    return " ".join([w[-WORD:] for w in [*words[-2:], joined]])
+def with_contexts(units: Column) -> Column:
+    """``units`` of one text, with the lower-cased words before each in ``before``.
 
+    Every unit has a context, also at the start of the text. The members of a list, which have
+    only punctuation with a separator between them, share the one of the first.
+    """
+    def starts_list(u: Column, i: Column) -> Column:
+        return (i == 0) | ~u["before"].rlike(r"[,;|/\n]") | u["before"].rlike(r"[\p{L}\p{N}]")
 
-def _contexts(text: str, starts, ends) -> list[str]:
-    """The lower-cased words before each span, with earlier identifiers as ``EARLIER``.
+    def context(gaps: Column, gap: Column, i: Column) -> Column:
+        before = F.concat(F.when(i >= 2, F.concat(F.get(gaps, i - 2), F.lit(EARLIER))).otherwise(F.lit(START)),
+                          F.when(i >= 1, F.concat(F.get(gaps, i - 1), F.lit(EARLIER))).otherwise(F.lit("")), gap)
+        return F.regexp_extract(F.regexp_replace(F.lower(before), NOT_CONTEXT, ""), CONTEXT, 1)
 
-    Every span has a context, also at the start of the text. Spans that overlap share one.
-    """
-    found, before, context, done = [""] * len(starts), f"{START} ", "", 0
-    for start, negative_end, i in sorted(zip(starts, (-e for e in ends), range(len(starts)))):
-        if start >= done:
-            gap = re.sub(IDENTIFIER, EARLIER, text[done:start])
-            context = _last_words(before + gap).lower()
-            before = context + EARLIER
-        found[i], done = context, max(done, -negative_end)
-    return found
+    def gaps(units: Column) -> Column:
+        return F.transform(F.filter(units, starts_list), lambda u: F.right(F.regexp_replace(u["before"], r"\s+", " "), F.lit(80)))
+
+    return let(units, lambda units: let(let(gaps(units), lambda g: F.transform(g, lambda gap, i: context(g, gap, i))), lambda contexts: F.zip_with(
+        units, running_totals(F.transform(units, lambda u, i: starts_list(u, i).cast("bigint"))),
+        lambda u, list_number: u.withField("before", F.get(contexts, (list_number - 1).cast("int"))))))
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def _span_contexts(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    return pd.Series([_contexts(*row) if row[0] else [] for row in zip(text, starts, ends)], dtype=object)
+def _is_word(unit: Column) -> Column:
+    return ~F.contains(unit["value"], F.lit(".")) & (F.length(F.regexp_replace(unit["value"], "[^0-9]", "")) >= LEAST_DIGITS)
 
 
 def learn_contexts(candidates: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
@@ -155,29 +163,33 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     or empty text has empty lists; an empty table returns no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     text, shaped = F.col("text"), F.flatten(F.array(*SHAPES))
-    spans = F.concat(shaped, F.col("words"))
     path = new_run_dir(spark, "entities")
     (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-     .select("doc_id", "text", F.concat_ws("/", F.md5("text"), F.col("doc_id").cast("string")).alias("key"),
-             *[shaped_entities(text, kind).alias(kind) for kind in SHAPES],
-             F.filter(find_all(text, IDENTIFIER), lambda x: F.length(
-                 F.regexp_replace(x["value"], "[^0-9]", "")) >= LEAST_DIGITS).alias("words"))
-     .select("doc_id", "key", "text", *[F.transform(k, lambda x: x.withField("before", F.lit(""))).alias(k) for k in [*SHAPES, "words"]])
-     .select("doc_id", "key", *SHAPES, "words", F.pandas_udf(_span_contexts, "array<string>")(
-         F.when(F.size(spans) > 0, text), F.transform(spans, lambda x: x["start"]), F.transform(spans, lambda x: x["end"])).alias("contexts"))
+     .select("doc_id", F.concat_ws("/", F.md5("text"), F.col("doc_id").cast("string")).alias("key"),
+             *[shaped_entities(text, kind).alias(kind) for kind in SHAPES], find_all(text, UNIT).alias("units"))
+     .select("doc_id", "key", *[F.transform(k, lambda x: x.withField("before", F.lit(""))).alias(k) for k in SHAPES],
+             F.when((F.size(shaped) > 0) | F.exists("units", _is_word), with_contexts(F.col("units")))
+             .otherwise(F.array().cast(SPAN)).alias("units"))
+     .withColumn("units", let(shaped, lambda known: F.filter("units", lambda u: _is_word(u) | F.exists(known, lambda s: _overlap(s, u)))))
      .write.parquet(path))
     found = spark.read.parquet(path)
-    candidates = (found.filter(F.size("contexts") > 0)
-                  .select("key", shaped.alias("shaped"), F.posexplode(F.zip_with(
-                      spans, "contexts", lambda x, context: x.withField("before", context))).alias("place", "word"))
-                  .select("key", "word", F.col("word.before").alias("pattern"), F.col("word.value").alias("value"),
-                          (F.col("place") < F.size("shaped")).alias("is_shaped"),
-                          F.exists("shaped", lambda s: (s["start"] < F.col("word.end")) & (F.col("word.start") < s["end"])).alias("covered"))
-                  .filter(F.col("is_shaped") | ~F.col("covered")))
+    # An entity of a fixed shape takes the context of the unit it starts with.
+    candidates = (found.filter(F.size("units") > 0).select("key", shaped.alias("shaped"), F.explode("units").alias("word"))
+                  .select("key", "word", F.filter("shaped", lambda s: _overlap(s, F.col("word"))).alias("entities"))
+                  .withColumn("first", F.get(F.filter("entities", lambda s: s["start"] + 1 >= F.col("word.start")), F.lit(0)))
+                  .select("key", "word", F.col("word.before").alias("pattern"), (F.size("entities") > 0).alias("is_shaped"),
+                          F.when(F.size("entities") == 0, F.col("word.value")).otherwise(F.col("first.value")).alias("value"))
+                  .filter(F.col("value").isNotNull()))
     trusted = learn_contexts(candidates.select("pattern", "value", (F.col("is_shaped") | F.col("value").rlike(KEY)).alias("known")))
-    other = (candidates.filter(~F.col("is_shaped")).join(trusted, "pattern", "left_semi")
+    # A last word is trusted alone if most of its values follow trusted patterns. So a short
+    # context, like that of a text's first word, is judged by the longer ones that end like it.
+    last = F.regexp_extract("pattern", LAST_WORD, 1)
+    last_words = learn_contexts(candidates.join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left").filter(last != "")
+                                .select(last.alias("pattern"), "value", F.coalesce("trusted", F.lit(False)).alias("known")), rounds=1)
+    words = candidates.filter(~F.col("is_shaped"))
+    other = (words.join(trusted, "pattern", "left_semi").select("key", "word")
+             .union(words.withColumn("pattern", last).join(last_words, "pattern", "left_semi").select("key", "word"))
              .groupBy("key").agg(F.array_sort(F.collect_set("word")).alias("other")))
     return (found.join(other, "key", "left")
             .select("doc_id", "key", *SHAPES, F.coalesce("other", F.array().cast(SPAN)).alias("other")))

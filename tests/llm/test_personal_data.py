@@ -65,3 +65,15 @@ def test_every_fixed_shape_teaches_contexts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     rows = {r.doc_id: [x.value for x in r.other] for r in personal_data.find_personal_data(docs).collect()}
     assert rows == {i: ["MEMBER-8891234"] if "MEMBER" in t else [] for i, t in enumerate(texts)}
+
+
+def test_identifiers_in_lists_at_the_start_and_after_numbers(spark):
+    texts = [f"Your customer ID: {i:032x} is new" for i in range(30)]
+    more = {"ID: 12345678 is yours": ["12345678"], "user 7 ID: 88812345": ["88812345"], "Population: 12345678": [],
+            "The customer ID: AAAA11111, BBBB22222, CCCC33333; then 55555 people": ["AAAA11111", "BBBB22222", "CCCC33333"],
+            f"{'x' * 90} ID: 77712345": ["77712345"]}
+    docs = spark.createDataFrame(list(enumerate([*texts, *more])), "doc_id bigint, text string")
+    rows = {r.doc_id: [x.value for x in r.other] for r in personal_data.find_personal_data(docs).collect()}
+    assert {t: rows[i] for i, t in enumerate(more, len(texts))} == more
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[30] == "ID: [ID] is yours" and masked[33] == "The customer ID: [ID], [ID], [ID]; then 55555 people"
