@@ -32,13 +32,18 @@ def triples(text: str) -> np.ndarray:
     return (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) * np.uint32(2654435761) >> np.uint32(17)
 
 
-def fit_language_models(docs: DataFrame, rows: int = 2000, seed: int = 3, text_col: str = "text",
+def fit_language_models(docs: DataFrame, per_language: int = 500, seed: int = 3, text_col: str = "text",
                         lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probabilities of triples, from about ``rows`` labelled documents."""
+    """Languages and their log-probabilities of triples, from labelled documents.
+
+    Every language that occurs is known. One with up to ``per_language`` documents is learned
+    from all of them, others from a random sample of about that many.
+    """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    share = min(1.0, rows / max(1, labelled.count()))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(F.rand(seed) * F.col("n") < per_language)
     counts: dict[str, np.ndarray] = {}
-    for r in labelled.sample(share, seed).limit(2 * rows).toLocalIterator():
+    for r in sample.select("lang", "text").toLocalIterator():
         counts.setdefault(r["lang"], np.ones(BUCKETS))
         np.add.at(counts[r["lang"]], triples(r["text"]), 1)
     if not counts:

@@ -26,3 +26,8 @@ def test_held_out_pages_and_pages_without_text(spark):
     assert sum(by_id[i] == lang for lang, i in truth) >= 145
     assert by_id[1000] == "bb" and by_id[1001] in SYLLABLES
     assert language.detect_languages(pages.limit(0), languages, models).count() == 0
+
+
+def test_a_language_with_one_document_among_many_is_known(spark):
+    docs = spark.range(60_000).selectExpr("if(id = 41234, 'bb', 'aa') AS lang", "if(id = 41234, 'schlichung', 'katomi') AS text")
+    assert language.fit_language_models(docs)[0] == ["aa", "bb"]
