@@ -4,9 +4,9 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path[:0] = [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.path.dirname(os.path.abspath(__file__))]
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
+from helpers import DATA_ROOT
 
 
 @pytest.fixture(scope="session")

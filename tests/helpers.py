@@ -1,7 +1,11 @@
 import math
+import os
 
 import duckdb
 
+#: The folder that holds the test tables, one folder per size.
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
+
 
 def duck(data_dir: str, tables: list[str]):
     con = duckdb.connect()

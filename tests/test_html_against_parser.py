@@ -11,7 +11,7 @@ from html.parser import HTMLParser
 
 import pytest
 
-from conftest import DATA_ROOT
+from helpers import DATA_ROOT
 from riskloom.functions import html
 from riskloom.plans import listings
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import DATA_ROOT
+from helpers import DATA_ROOT
 from riskloom.functions.hashing import split_by_crc32
 from riskloom.plans import models, regression
 

@@ -1,8 +1,10 @@
 """Jobs against independent DuckDB statements of their results."""
 
+import os
+
 import pytest
 
-from helpers import duck, same_rows
+from helpers import DATA_ROOT, duck, same_bag, same_rows
 from riskloom.plans import districts, embeddings, exports, feed, listings, profiles, regression
 
 CASES = [
@@ -30,9 +32,6 @@ CASES = [
 @pytest.mark.parametrize("job,sql,tables,keys", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, job, sql, tables, keys, folder):
-    import os
-    from conftest import DATA_ROOT
-
     data_dir = os.path.join(DATA_ROOT, folder)
     df = job(spark, data_dir)
     cols = df.columns
@@ -104,11 +103,6 @@ BAGS = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_rows_match_sql(spark, job, sql, tables, folder):
     """The job's rows, on the columns the SQL states, equal the SQL's rows as a multiset."""
-    import os
-
-    from conftest import DATA_ROOT
-    from helpers import same_bag
-
     data_dir = os.path.join(DATA_ROOT, folder)
     cur = duck(data_dir, tables).execute(sql)
     cols = [d[0] for d in cur.description]

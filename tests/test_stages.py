@@ -6,7 +6,7 @@ import os
 from pyspark.ml.feature import Imputer, MinMaxScaler, StandardScaler
 from pyspark.sql import functions as F
 
-from conftest import DATA_ROOT
+from helpers import DATA_ROOT
 from riskloom.operators.stages import ColumnStage, FunctionStage, column_pipeline, sql_stage
 
 COLS = ["total_rooms", "population", "median_income"]
