@@ -6,8 +6,8 @@ tree only if its own counts predict the words after it better than the shorter s
 occurrence judged without itself. A word is scored from the longest context that stayed.
 
 The tree grows with the corpus and is never held in one place. Texts are coded in blocks of a
-few million words. A block sums up what it knows of each word, pair and triple; one shuffle adds
-these numbers up over all blocks and hands back the sums that other blocks changed.
+few million words. A block sums up what it knows of each word, pair and triple; these numbers meet
+in buckets of keys, are added up over all blocks and handed back.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontaminate import split_words
@@ -27,6 +27,8 @@ from riskloom.sources.tables import read_table
 
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 8 << 20
+#: Tokens per bucket of keys.
+BUCKET_TOKENS = 2_000_000
 #: Stands for the end of a text, and before its first word for the start.
 END = np.uint64(1)
 #: Factors that keep words, pairs, triples and the two kinds of contexts apart.
@@ -38,6 +40,16 @@ NUMBERS = {"lengths": np.int64, "learn": np.bool_, "vocabulary": np.uint64, "cod
 LEAST = 2
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The highest bytes of all values, then the next ones: what repeats lies together and compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T[::-1].tobytes()
+
+
+def _unpack(data: bytes, kind) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
+
+
 def _mix(h: np.ndarray, factor: np.uint64) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * factor
     return h ^ (h >> np.uint64(29))
@@ -48,12 +60,12 @@ class Block:
 
     def __init__(self, row):
         for name, kind in NUMBERS.items():
-            setattr(self, name, np.frombuffer(row[name], kind) if name in row else None)
+            setattr(self, name, _unpack(row[name], kind) if name in row else None)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.inner = np.ones(len(self.codes), bool)  # has a word of the same text before it
         self.inner[self.starts] = False
         self.before = np.roll(self.codes, 1)
-        self.before[self.starts] = np.searchsorted(self.vocabulary, END)
+        self.before[self.starts] = np.flatnonzero(self.vocabulary == END)
         self.learned = np.repeat(self.learn, self.lengths)
         words = self.vocabulary[self.codes]
         pairs = _mix(self.vocabulary[self.before], PAIR) + words
@@ -79,11 +91,31 @@ def _gain(n: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray
     return np.where(n > 0, 1000 * n * np.log(0.5 * (n - 1) / np.maximum(context - 1, 1) / shorter + 0.5), 0.0)
 
 
-def _questions(ask, batches):
+def _questions(ask, bits: int, batches):
+    """Rows of a block's sorted keys and numbers, one for each bucket of keys."""
     for pdf in batches:
         for row in pdf.to_dict("records"):
             keys, n = ask(Block(row))
-            yield pd.DataFrame({"block": row["block"], "key": keys.view(np.int64), "n": np.rint(n).astype(np.int64)})
+            order = np.argsort(keys)
+            keys, n = keys[order], np.rint(n[order]).astype(np.int64)
+            buckets = (keys >> np.uint64(64 - bits)).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
+            yield pd.DataFrame([(row["block"], buckets[a], _pack(keys[a:b]), _pack(n[a:b])) for a, b in zip(cuts, cuts[1:])],
+                               columns=["block", "bucket", "keys", "n"])
+
+
+def _add_up(bucket: pd.DataFrame) -> pd.DataFrame:
+    """The sum for each key in place of each block's number, and which block is the first to have one."""
+    n = np.concatenate([_unpack(x, np.int64) for x in bucket["n"]])
+    keys, key = np.unique(np.concatenate([_unpack(x, np.uint64) for x in bucket["keys"]]), return_inverse=True)
+    total = np.rint(np.bincount(key, n)).astype(np.int64)[key]
+    some = np.flatnonzero(n)[::-1]
+    first = np.full(len(keys), -1)
+    first[key[some]] = some
+    own = first[key] == np.arange(len(key))
+    ends = np.cumsum([len(x) // 8 for x in bucket["n"]])
+    return pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"], "total": [_pack(x) for x in np.split(total, ends[:-1])],
+                         "own": [_pack(x) for x in np.split(own, ends[:-1])]})
 
 
 def count_words_and_pairs(b: Block):
@@ -107,22 +139,23 @@ def judge_pairs(b: Block, total: int, kinds: int):
     return _mix(b.pairs, LONG)[used], np.bincount(context, gains, len(b.pairs))[used]
 
 
-def _settle(keys: np.ndarray, n: np.ndarray, answers: pd.DataFrame):
+def _settle(keys: np.ndarray, answers: pd.DataFrame):
     """Sums over all blocks, and whether this block is the first that has the key."""
-    total, own = np.rint(n).astype(np.int64), np.rint(n) != 0
-    order = np.argsort(keys)
-    at = order[np.searchsorted(keys, answers["key"].to_numpy(np.int64).view(np.uint64), sorter=order)]
-    total[at], own[at] = answers["total"], answers["own"].astype(bool)
+    order, answers = np.argsort(keys), answers.sort_values("bucket")
+    total, own = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
+    if len(keys):
+        total[order] = np.concatenate([_unpack(x, np.int64) for x in answers["total"]])
+        own[order] = np.concatenate([_unpack(x, np.bool_) for x in answers["own"]])
     return total, own
 
 
 def _with(blocks: pd.DataFrame, **more) -> pd.DataFrame:
-    return blocks.assign(**{name: [value.astype(NUMBERS[name]).tobytes()] for name, value in more.items()})
+    return blocks.assign(**{name: [_pack(value.astype(NUMBERS[name]))] for name, value in more.items()})
 
 
 def _take_counts(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     b = Block(blocks.iloc[0])
-    (n, own), words = _settle(*count_words_and_pairs(b), answers), len(b.vocabulary)
+    (n, own), words = _settle(count_words_and_pairs(b)[0], answers), len(b.vocabulary)
     return _with(blocks, word_n=n[:words], pair_n=n[words:], pair_own=own[words:]).assign(
         tokens=b.learned.sum(), kinds=np.count_nonzero(own[:words] & (n[:words] > 0)))
 
@@ -131,7 +164,7 @@ def _take_words(total: int, kinds: int):
     def take(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         b = Block(blocks.iloc[0])
         often = b.word_n >= LEAST
-        n, own = _settle(*judge_words_count_triples(b, total, kinds), answers)
+        n, own = _settle(judge_words_count_triples(b, total, kinds)[0], answers)
         kept = np.zeros(len(often), bool)
         kept[often] = n[:often.sum()] > 0
         return _with(blocks, word_kept=kept, triple_n=n[often.sum():], triple_own=own[often.sum():])
@@ -141,7 +174,7 @@ def _take_words(total: int, kinds: int):
 def _take_scores(total: int, kinds: int):
     def take(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         b = Block(blocks.iloc[0])
-        gains, _ = _settle(*judge_pairs(b, total, kinds), answers)
+        gains, _ = _settle(judge_pairs(b, total, kinds)[0], answers)
         kept = np.zeros(len(b.pairs), bool)
         kept[np.unique(b.pair[b.third - 1])] = gains > 0
         p, context = b.after_one(np.arange(len(b.codes)), total, kinds), b.pair[b.third - 1]
@@ -165,9 +198,10 @@ def _encode(batches):
             texts = raw[part[0]:part[-1] + 1]
             words = split_words(np.frombuffer(b" ".join(texts), np.uint8), SPACES)
             bounds = np.searchsorted(words.first, np.cumsum([len(t) + 1 for t in texts]))
-            vocabulary, codes = np.unique(np.insert(words.hash, bounds, END), return_inverse=True)
+            vocabulary, codes, n = np.unique(np.insert(words.hash, bounds, END), return_inverse=True, return_counts=True)
+            order = np.argsort(-n)  # small codes for frequent words
             yield _with(pd.DataFrame({"block": [(task << 32) + number], "doc_ids": [pdf["doc_id"].iloc[part].tolist()]}),
-                        lengths=np.diff(bounds, prepend=0) + 1, learn=~pdf["held_out"].to_numpy(bool)[part], vocabulary=vocabulary, codes=codes)
+                        lengths=np.diff(bounds, prepend=0) + 1, learn=~pdf["held_out"].to_numpy(bool)[part], vocabulary=vocabulary[order], codes=np.argsort(order)[codes])
             number += 1
 
 
@@ -193,15 +227,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         return spark.read.parquet(path)
 
     def exchange(blocks: DataFrame, ask, take, schema: str) -> DataFrame:
-        """Add up what ``ask`` gives for each key, and let every block ``take`` the sums that differ from its own."""
-        every = Window.partitionBy("key")
-        answers = (blocks.drop("doc_ids").mapInPandas(partial(_questions, ask), "block bigint, key bigint, n bigint")
-                   .withColumn("total", F.sum("n").over(every)).withColumn("first", F.min(F.when(F.col("n") != 0, F.col("block"))).over(every))
-                   .filter("total != n").select("block", "key", "total", F.col("block").eqNullSafe(F.col("first")).alias("own")))
+        """Add up what ``ask`` gives for each key over all blocks, and let every block ``take`` the sums."""
+        asked = blocks.drop("doc_ids").mapInPandas(partial(_questions, ask, bits), "block bigint, bucket bigint, keys binary, n binary")
+        answers = asked.groupBy("bucket").applyInPandas(_add_up, "block bigint, bucket bigint, total binary, own binary")
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(take, schema)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = stored(rows.mapInPandas(_encode, coded))
+    tokens = (blocks.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) // 4
+    bits = 1 + (tokens // BUCKET_TOKENS).bit_length()
     blocks = stored(exchange(blocks, count_words_and_pairs, _take_counts, counted + ", tokens bigint, kinds bigint"))
     size = [n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("kinds")).first()]
     blocks = stored(exchange(blocks.drop("tokens", "kinds"), lambda b: judge_words_count_triples(b, *size), _take_words(*size), judged))
