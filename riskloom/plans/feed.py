@@ -61,8 +61,7 @@ def feed_lateness_profile(spark: SparkSession, data_dir: str, root: str | None =
 
 def feed_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running status: distinct records received, latest first arrival and that record."""
-    layout = stream.run_feed(spark, feed_source(spark, data_dir), root or new_run_dir(spark, "feed_status"),
-                             keep_status=True)
+    layout = stream.run_feed(spark, feed_source(spark, data_dir), root or new_run_dir(spark, "feed_status"))
     return stream.latest_status(spark, layout)
 
 
@@ -159,10 +158,6 @@ def score_live_feed(spark: SparkSession, data_dir: str, root: str | None = None)
     return stream.output(spark, layout).select("seq", "object_id", "received_at", "probability", "prediction")
 
 
-def _store_dir(root: str) -> str:
-    return f"{root}/stream/output"
-
-
 def review_queue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Scored live records ranked for review: most likely fraud first, then by seq."""
     root = root or new_run_dir(spark, "review_queue")
@@ -178,7 +173,7 @@ def feed_verdict_log(spark: SparkSession, data_dir: str, root: str | None = None
     """Each stored prediction logged once with its verdict at the threshold."""
     root = root or new_run_dir(spark, "feed_verdicts")
     score_live_feed(spark, data_dir, root)
-    return stream.run_verdict_log(spark, _store_dir(root), f"{root}/verdicts", threshold)
+    return stream.run_verdict_log(spark, stream.FeedLayout(f"{root}/stream"), f"{root}/verdicts", threshold)
 
 
 

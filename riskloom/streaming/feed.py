@@ -5,10 +5,10 @@ Every job reads the feed with ``readStream`` and processes micro-batches in
 with overwrite, so a batch re-run after a failure replaces its earlier attempt
 instead of duplicating it; the checkpoint records which batches are done.
 
-Replays (the same ``seq`` again) are removed in two steps: inside a batch the earliest
-arrival per ``seq`` wins, and across batches a join with the ``seq`` and arrival columns of
-everything stored drops what arrived later. A file can bring an earlier arrival of a stored
-record; it is stored too, and readers of the store take the earliest.
+A batch never reads what earlier ones stored, so its cost depends on its own size alone.
+Replays (the same ``seq`` again) are dropped inside a batch when it is written, and between
+batches when the store is read: of all arrivals of a ``seq``, valid or not, the earliest
+counts. So the rows do not depend on how the feed was dealt into batches.
 """
 
 from __future__ import annotations
@@ -79,20 +79,16 @@ def parse_records(df: DataFrame) -> DataFrame:
 
 
 def first_arrivals(df: DataFrame) -> DataFrame:
-    """Earliest arrival per ``seq`` (ties by payload, where there is one)."""
-    ties = [F.col("payload").asc()] if "payload" in df.columns else []
-    w = Window.partitionBy("seq").orderBy(F.col("received_at").asc(), *ties)
+    """Earliest arrival per ``seq``; ties go by a digest of the payload."""
+    w = Window.partitionBy("seq").orderBy("received_at", F.md5("payload"))
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _read_or_none(spark: SparkSession, path: str, exclude_batch: int | None = None) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        df = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    if exclude_batch is not None and "batch_id" in df.columns:
-        df = df.where(F.col("batch_id") != F.lit(exclude_batch))
-    return df
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -107,72 +103,34 @@ class FeedLayout:
         self.accepted = f"{self.root}/accepted"
         self.quarantine = f"{self.root}/quarantine"
         self.output = f"{self.root}/output"
-        self.status = f"{self.root}/status"
         self.checkpoint = f"{self.root}/checkpoint"
 
 
-def _seen_seqs(spark: SparkSession, layout: FeedLayout, batch_id: int) -> DataFrame | None:
-    parts = [p for p in (_read_or_none(spark, layout.accepted, batch_id),
-                         _read_or_none(spark, layout.quarantine, batch_id)) if p is not None]
-    if not parts:
-        return None
-    seen = parts[0].select("seq", "received_at")
-    for p in parts[1:]:
-        seen = seen.unionByName(p.select("seq", "received_at"))
-    return seen.groupBy("seq").agg(F.min("received_at").alias("_first"))
-
-
-def _status_update(spark: SparkSession, layout: FeedLayout, batch: DataFrame, batch_id: int) -> None:
-    """Fold this batch's new records into the running status (one row per batch)."""
-    agg = batch.agg(F.count(F.lit(1)).alias("received"),
-                    F.max_by(F.struct("received_at", "seq", "payload"), F.struct("received_at", "seq")).alias("latest"))
-    prev = _read_or_none(spark, layout.status)
-    if prev is not None:
-        prev = prev.where(F.col("batch_id") < F.lit(batch_id))
-        prev = prev.where(F.col("batch_id") == prev.agg(F.max("batch_id")).collect()[0][0]) if prev.take(1) else None
-    if prev is not None:
-        both = agg.select("received", "latest").unionByName(prev.select("received", "latest"))
-        agg = both.agg(F.sum("received").alias("received"),
-                       F.max_by("latest", F.struct(F.col("latest.received_at"), F.col("latest.seq"))).alias("latest"))
-    agg.select("received", "latest").coalesce(1).write.mode("overwrite").parquet(f"{layout.status}/batch_id={batch_id}")
-
-
-def make_batch_handler(layout: FeedLayout, on_valid: Callable[[DataFrame], DataFrame] | None = None,
-                       keep_status: bool = False):
-    """The ``foreachBatch`` function: parse, dedupe within and across batches,
-    quarantine invalid records, write accepted records and the optional derived output."""
+def make_batch_handler(layout: FeedLayout, on_valid: Callable[[DataFrame], DataFrame] | None = None):
+    """The ``foreachBatch`` function: parse the batch's first arrivals, quarantine invalid records,
+    write accepted ones and the optional derived output, one row per record."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = first_arrivals(batch.select("seq", "received_at", "payload"))
-        seen = _seen_seqs(spark, layout, batch_id)
-        fresh = fresh.withColumn("_first", F.lit(None).cast("timestamp")) if seen is None else fresh.join(seen, "seq", "left")
-        fresh = fresh.where(F.col("_first").isNull() | (F.col("received_at") < F.col("_first")))
-        known = fresh.where(F.col("_first").isNotNull()).select("seq")
-        parsed = parse_records(fresh).persist()
+        parsed = parse_records(first_arrivals(batch.select("seq", "received_at", "payload"))).persist()
         try:
-            valid = parsed.where(F.col("reason").isNull()).drop("reason", "payload")
-            _write_batch(valid, layout.accepted, batch_id)
+            _write_batch(parsed.where(F.col("reason").isNull()).drop("reason"), layout.accepted, batch_id)
             _write_batch(parsed.where(F.col("reason").isNotNull()).select("seq", "received_at", "payload", "reason"),
                          layout.quarantine, batch_id)
             if on_valid is not None:
-                _write_batch(on_valid(spark.read.parquet(f"{layout.accepted}/batch_id={batch_id}")), layout.output,
-                             batch_id)
-            if keep_status:
-                _status_update(spark, layout, parsed.select("seq", "received_at", "payload").join(known, "seq", "left_anti"),
-                               batch_id)
+                records = batch.sparkSession.read.parquet(f"{layout.accepted}/batch_id={batch_id}").drop("payload")
+                _write_batch(on_valid(records), layout.output, batch_id)
         finally:
             parsed.unpersist()
 
     return handle
 
 
-def run_feed(spark: SparkSession, stream: DataFrame, root: str, on_valid=None, keep_status: bool = False,
+def run_feed(spark: SparkSession, stream: DataFrame, root: str, on_valid=None,
              available_now: bool = True, max_batches: int | None = None) -> FeedLayout:
     """Run the feed job to the end of the available input (or for ``max_batches``
     micro-batches, to simulate a stop) and return its folders."""
     layout = FeedLayout(root)
-    writer = (stream.writeStream.foreachBatch(make_batch_handler(layout, on_valid, keep_status))
+    writer = (stream.writeStream.foreachBatch(make_batch_handler(layout, on_valid))
               .option("checkpointLocation", layout.checkpoint))
     if max_batches is None:
         q = writer.trigger(availableNow=True if available_now else None).start()
@@ -193,30 +151,50 @@ def _batches_done(q) -> int:
     return len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0])
 
 
+def arrivals(spark: SparkSession, layout: FeedLayout) -> DataFrame | None:
+    """``seq, received_at, batch_id, valid`` of the first arrival of every ``seq``; None before any batch."""
+    stores = [(_read_or_none(spark, path), valid) for path, valid in ((layout.accepted, True), (layout.quarantine, False))]
+    rows = [df.select("seq", F.struct("received_at", F.md5("payload").alias("digest"), "batch_id", F.lit(valid).alias("valid")).alias("first"))
+            for df, valid in stores if df is not None]
+    if not rows:
+        return None
+    every = rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
+    return every.groupBy("seq").agg(F.min("first").alias("first")).select("seq", "first.received_at", "first.batch_id", "first.valid")
+
+
+def _counting(spark: SparkSession, layout: FeedLayout, path: str, valid: bool = True) -> DataFrame | None:
+    """Rows stored at ``path`` whose record is the first arrival of its ``seq``."""
+    df = _read_or_none(spark, path)
+    if df is None:
+        return None
+    first = arrivals(spark, layout).where(F.col("valid") == valid).select(F.col("seq").alias("_seq"), F.col("batch_id").alias("_batch"))
+    return df.join(first, F.col("seq").eqNullSafe(F.col("_seq")) & (F.col("batch_id") == F.col("_batch")), "left_semi").drop("batch_id")
+
+
 def accepted(spark: SparkSession, layout: FeedLayout) -> DataFrame:
-    df = _read_or_none(spark, layout.accepted)
-    return first_arrivals(df).drop("batch_id") if df is not None else spark.createDataFrame(
+    df = _counting(spark, layout, layout.accepted)
+    return df.drop("payload") if df is not None else spark.createDataFrame(
         [], T.StructType(FEED_SCHEMA.fields[:2] + FEED_RECORD_SCHEMA.fields))
 
 
 def quarantined(spark: SparkSession, layout: FeedLayout) -> DataFrame | None:
-    df = _read_or_none(spark, layout.quarantine)
-    return first_arrivals(df).drop("batch_id") if df is not None else None
+    return _counting(spark, layout, layout.quarantine, valid=False)
 
 
 def output(spark: SparkSession, layout: FeedLayout) -> DataFrame | None:
-    df = _read_or_none(spark, layout.output)
-    return df.drop("batch_id") if df is not None else None
+    return _counting(spark, layout, layout.output)
 
 
 def latest_status(spark: SparkSession, layout: FeedLayout) -> DataFrame:
-    df = spark.read.parquet(layout.status)
-    last = df.agg(F.max("batch_id")).collect()[0][0]
-    return df.where(F.col("batch_id") == F.lit(last)).select(
-        F.col("received").cast("bigint").alias("received"),
-        F.col("latest.received_at").alias("latest_received_at"),
-        F.col("latest.seq").alias("latest_seq"),
-        F.col("latest.payload").alias("latest_payload"))
+    """Number of distinct records received so far, and the one whose first arrival is the latest."""
+    status = arrivals(spark, layout).agg(
+        F.count("seq").alias("received"), F.max(F.struct("received_at", "seq", "batch_id", "valid")).alias("latest"))
+    stored = spark.read.parquet(layout.accepted).select("seq", "batch_id", "payload", F.lit(True).alias("valid")).unionByName(
+        spark.read.parquet(layout.quarantine).select("seq", "batch_id", "payload", F.lit(False).alias("valid")))
+    same = [stored[c].eqNullSafe(F.col(f"latest.{c}")) for c in ("seq", "batch_id", "valid")]
+    return status.join(stored, same, "left").select(
+        "received", F.col("latest.received_at").alias("latest_received_at"), F.col("latest.seq").alias("latest_seq"),
+        F.col("payload").alias("latest_payload"))
 
 
 # --------------------------------------------------------------------------- scoring
@@ -244,33 +222,24 @@ def verdict_columns(threshold: float) -> list:
     return [F.lit(float(threshold)).alias("threshold"), p.alias("probability"), verdict.alias("verdict")]
 
 
-def run_verdict_log(spark: SparkSession, store_dir: str, root: str, threshold: float = 0.5) -> DataFrame:
-    """Log each newly stored prediction once with a verdict at ``threshold``.
+def run_verdict_log(spark: SparkSession, scored: FeedLayout, root: str, threshold: float = 0.5) -> DataFrame:
+    """Log each newly stored prediction with a verdict at ``threshold``; returns one row per record.
 
-    The prediction store is read as a file stream, so its checkpoint tracks which
-    stored files were logged; an anti-join on ``seq`` against the log guards
-    against a store file being rewritten."""
+    The prediction store is read as a file stream, so its checkpoint tracks which stored files
+    were logged. Predictions for later arrivals of a record are logged too, and left out on reading."""
     layout = FeedLayout(root)
-    schema = spark.read.parquet(store_dir).schema
+    schema = spark.read.parquet(scored.output).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("seq", "object_id", *verdict_columns(threshold))
-        rows = first_arrivals_by_seq(rows)
-        prev = _read_or_none(spark, layout.output, batch_id)
-        if prev is not None:
-            rows = rows.join(prev.select("seq"), "seq", "left_anti")
-        _write_batch(rows, layout.output, batch_id)
-
-    stream = spark.readStream.schema(schema).parquet(store_dir)
+        _write_batch(batch.select("seq", F.col("batch_id").alias("stored_in"), "object_id", *verdict_columns(threshold)), layout.output, batch_id)
+
+    stream = spark.readStream.schema(schema).parquet(scored.output)
     q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", layout.checkpoint) \
         .trigger(availableNow=True).start()
     q.awaitTermination()
-    return spark.read.parquet(layout.output).drop("batch_id")
-
-
-def first_arrivals_by_seq(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("seq").orderBy(F.col("object_id").asc_nulls_last())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    first = arrivals(spark, scored).where("valid").select(F.col("seq").alias("_seq"), F.col("batch_id").alias("_batch"))
+    log = spark.read.parquet(layout.output).drop("batch_id").dropDuplicates(["seq", "stored_in"])
+    return log.join(first, F.col("seq").eqNullSafe(F.col("_seq")) & (F.col("stored_in") == F.col("_batch")), "left_semi").drop("stored_in")
 
 
 # --------------------------------------------------------------------------- cursor reader

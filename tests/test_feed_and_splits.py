@@ -1,6 +1,8 @@
 import datetime
 import json
 
+from pyspark.sql import functions as F
+
 from riskloom.operators import splits
 from riskloom.plans import feed
 from riskloom.streaming import feed as stream
@@ -30,13 +32,34 @@ def test_only_one_json_object_with_text_in_text_fields_is_valid(spark):
     assert valid == {0, 1}
 
 
-def test_a_later_file_can_bring_an_earlier_arrival(spark, tmp_path):
-    source, root = tmp_path / "source", str(tmp_path / "run")
-    for rows in ([(1, at(30), record()), (2, at(5), record())], [(1, at(10), record()), (2, at(40), record()), (3, at(50), record())]):
-        spark.createDataFrame(rows, stream.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(str(source))
-        layout = stream.run_feed(spark, stream.feed_stream(spark, str(source)), root, keep_status=True)
-    assert {(r.seq, r.received_at) for r in stream.accepted(spark, layout).collect()} == {(1, at(10)), (2, at(5)), (3, at(50))}
-    assert stream.latest_status(spark, layout).first().received == 3
+def feed_results(spark, folder, batches):
+    """All that a feed job stores, after the batches came one after another, with a verdict log kept beside it."""
+    source, root = f"{folder}/source", f"{folder}/run"
+
+    def score(records):
+        return records.select("seq", "object_id", "received_at", (F.col("object_id") % 10 / 10).alias("probability"))
+
+    for rows in batches:
+        spark.createDataFrame(rows, stream.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        layout = stream.run_feed(spark, stream.feed_stream(spark, source), f"{root}/stream", on_valid=score)
+        log = stream.run_verdict_log(spark, layout, f"{root}/verdicts")
+    tables = {"accepted": stream.accepted(spark, layout).select("seq", "received_at", "object_id", "name"),
+              "quarantined": stream.quarantined(spark, layout).select("seq", "received_at", "payload", "reason"),
+              "scores": stream.output(spark, layout), "status": stream.latest_status(spark, layout), "log": log}
+    return {name: sorted(map(tuple, df.collect()), key=str) for name, df in tables.items()}
+
+
+def test_rows_do_not_depend_on_the_batches(spark, tmp_path):
+    # Payloads are made up; "{" and "{}" are damaged on purpose.
+    rows = [(1, at(30), record(object_id=4)), (1, at(10), record(object_id=4)), (2, at(5), record(object_id=17)), (2, at(40), record(object_id=17)),
+            (3, at(20), record(object_id=8)), (3, at(6), "{"), (4, at(7), "{}"), (4, at(50), record(object_id=2)), (5, at(8), record(name="x")),
+            (5, at(8), record(name="y")), (6, at(45), record(object_id=6)), (6, at(45), record(object_id=6))]
+    dealt = [[rows], [rows[:6], rows[6:]], [rows[::2], rows[1::2]], [rows[k::5] for k in (3, 0, 4, 2, 1)]]
+    first, *others = [feed_results(spark, tmp_path / str(i), batches) for i, batches in enumerate(dealt)]
+    assert [(r[0], r[1], r[2]) for r in first["accepted"]] == [(1, at(10), 4), (2, at(5), 17), (5, at(8), 1), (6, at(45), 6)]
+    assert [r[0] for r in first["quarantined"]] == [3, 4] and first["status"] == [(6, at(45), 6, record(object_id=6))]
+    assert [(r[0], r[-1]) for r in first["log"]] == [(1, "not fraud"), (2, "fraud"), (5, "not fraud"), (6, "fraud")]
+    assert all(other == first for other in others)
 
 
 def test_rows_without_a_stratum_stay_and_draws_differ(spark):
