@@ -103,6 +103,98 @@ def fit_epsilon_insensitive(df: DataFrame, features: str, label: str, c: float,
     return coef, b, obj
 
 
+def elastic_net_step(hessian: np.ndarray, target: np.ndarray, l1: float, start: np.ndarray, tol: float = 1e-10,
+                     sweeps: int = 5000) -> np.ndarray:
+    """Minimise ``v'Hv / 2 - v'q + l1 |w|_1`` by coordinate descent, where ``v`` is ``w`` and an
+    unpenalised intercept. Soft-thresholding sets weights to exactly 0."""
+    v = start.copy()
+    limits = np.full(len(v), l1)
+    limits[-1] = 0.0
+    curvature = np.diag(hessian)
+    for _ in range(sweeps):
+        change = 0.0
+        for j in np.flatnonzero(curvature > 0):
+            pull = target[j] - hessian[j] @ v + curvature[j] * v[j]
+            new = np.sign(pull) * max(abs(pull) - limits[j], 0.0) / curvature[j]
+            change = max(change, abs(new - v[j]) * np.sqrt(curvature[j]))
+            v[j] = new
+        if change < tol:
+            break
+    return v
+
+
+def sum_rows(df: DataFrame, terms) -> np.ndarray:
+    """Sum of ``terms(x, y)`` over rows of ``x, y``; ``terms`` maps a block of rows, with a column
+    of ones after the features, to one array. Blocks are summed where they lie."""
+    def partial_sums(batches):
+        total = 0.0
+        for pdf in batches:
+            if len(pdf):
+                x = np.vstack(pdf["x"].to_numpy())
+                total = total + terms(np.hstack([x, np.ones((len(x), 1))]), pdf["y"].to_numpy(float))
+        values = np.atleast_1d(total)
+        yield pd.DataFrame({"cell": np.arange(len(values)), "value": values})
+
+    rows = df.mapInPandas(partial_sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect()
+    return np.array([r["value"] for r in sorted(rows)])
+
+
+def fit_hinge_elastic_net(df: DataFrame, features: str, label: str, l2: float, l1: float, steps: int = 12,
+                          tol: float = 1e-3) -> tuple[np.ndarray, float, float]:
+    """Minimise mean hinge loss plus ``l2 |w|^2 / 2 + l1 |w|_1`` for labels in {-1, +1}.
+
+    The corner of the hinge is rounded over a width that shrinks to about a thousandth. At each
+    width, rows inside the margin give a weighted least-squares problem: its matrix is summed
+    over the cluster, and coordinate descent solves it with the penalty. One more pass over the
+    rows compares sixteen lengths of the step. Widths end once the true objective changes by
+    less than ``tol`` of itself. Returns ``(w, b, objective)``; without rows there are no weights.
+    """
+    ship_package(df.sparkSession)
+    data = df.select(F.col(features).alias("x"), F.col(label).alias("y")).cache()
+    first = data.first()
+    if first is None:
+        return np.zeros(0), 0.0, 0.0
+    p, n = len(first["x"]), data.count()
+    lengths = np.append(2.0 ** np.arange(4, -12, -1), 0.0)
+
+    def least_squares(v: np.ndarray | None, width: float) -> tuple[np.ndarray, np.ndarray]:
+        def terms(z, y):
+            gap = 1 - y * (z @ v) if v is not None else np.ones(len(y))
+            weighed = z * np.where(gap > 0, 1 / np.maximum(gap, width), 0)[:, None]
+            return np.concatenate([(weighed.T @ z).ravel(), weighed.T @ y])
+        sums = sum_rows(data, terms) / n
+        return sums[:-p - 1].reshape(p + 1, p + 1), sums[-p - 1:]
+
+    def objectives(v: np.ndarray, step: np.ndarray, width: float) -> np.ndarray:
+        """Rounded and true objective at each length of the step; the last one is 0."""
+        def terms(z, y):
+            gap = np.maximum(1 - y[:, None] * ((z @ v)[:, None] + np.outer(z @ step, lengths)), 0)
+            rounded = np.where(gap < width, gap * gap / (2 * width), gap - width / 2)
+            return np.concatenate([rounded.sum(axis=0), gap.sum(axis=0)])
+        weights = v[:-1] + np.outer(lengths, step[:-1])
+        return sum_rows(data, terms).reshape(2, -1) / n + l2 * (weights**2).sum(axis=1) / 2 + l1 * np.abs(weights).sum(axis=1)
+
+    xtx, xty = least_squares(None, 1.0)
+    v = np.append(*solve_ridge(xtx, xty, 1 / n))
+    penalty = np.diag(np.append(np.full(p, l2), 0.0)) + 1e-9 * np.diag(np.diag(xtx))
+    width, reached = 1.0, []
+    while True:
+        for _ in range(steps):
+            xtx, xty = least_squares(v, width)
+            step = elastic_net_step(xtx + penalty, xty, l1, v) - v
+            rounded, true = objectives(v, step, width)
+            best = int(np.argmin(rounded))
+            v = v + lengths[best] * step
+            if rounded[best] >= rounded[-1] * (1 - 1e-4):
+                break
+        reached.append(float(true[best]))
+        if width < 1e-3 or len(reached) > 2 and abs(reached[-1] - reached[-2]) < tol * reached[-1]:
+            break
+        width /= 4
+    data.unpersist()
+    return v[:-1], float(v[-1]), reached[-1]
+
+
 # --------------------------------------------------------------------------- mistake-driven learners
 
 _EPOCH_SCHEMA = "shard int, coef array<double>, mistakes long, rows long"

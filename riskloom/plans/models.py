@@ -13,7 +13,7 @@ import time
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (CountVectorizer, IDF, RegexTokenizer, StopWordsRemover, UnivariateFeatureSelector,
                                 VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -307,55 +307,92 @@ LINEAR_FEATURES = ["gts", "num_order", "num_payouts", "user_age", "body_length",
                    "fb_published", "show_map"]
 
 
+def standardised(df: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` and ``x``, the columns ``names`` scaled by their mean and population deviation on
+    the train split. Nulls count as 0; a column that is constant on train becomes 0 there."""
+    df = df.select(*keep, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
+    stats = df.where(F.col("split") == "train").agg(
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)], *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(names)],
+        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(names)], *[F.max(c).alias(f"hi{i}") for i, c in enumerate(names)]).collect()[0]
+    cols = []
+    for i, c in enumerate(names):
+        constant = stats[f"lo{i}"] == stats[f"hi{i}"]
+        centre, scale = (stats[f"lo{i}"], 1.0) if constant else (stats[f"m{i}"], stats[f"s{i}"])
+        cols.append((F.col(c) - F.lit(centre or 0.0)) / F.lit(scale or 1.0))
+    return df.select(*keep, F.array(*cols).alias("x")).cache()
+
+
 def linear_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised listing numbers (train mean and population std) and labels in {-1, +1}."""
     df = labelled(read_listings(spark, data_dir), labels.contains_value("acct_type"))
-    df = df.select("object_id", "split", linear.to_signed(F.col("label")).alias("y"),
-                   *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in LINEAR_FEATURES])
-    stats = df.where(F.col("split") == "train").agg(
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(LINEAR_FEATURES)],
-        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(LINEAR_FEATURES)]).collect()[0]
-    cols = [(F.col(c) - F.lit(stats[f"m{i}"] or 0.0)) / F.lit(stats[f"s{i}"] or 1.0)
-            for i, c in enumerate(LINEAR_FEATURES)]
-    return df.select("object_id", "split", "y", F.array(*cols).alias("x")).cache()
+    return standardised(df.withColumn("y", linear.to_signed(F.col("label"))), LINEAR_FEATURES, ["object_id", "split", "y"])
+
+
+#: Weight of the whole penalty of the elastic-net classifier, and the share of |w|_1 in it.
+ALPHA, L1_RATIO = 1e-4, 0.15
+
+
+def fit_ridge(train: DataFrame):
+    return linear.fit_least_squares(train, "x", "y", 1.0)
+
 
+def fit_perceptron(train: DataFrame):
+    return linear.fit_mixed_linear(train, "object_id", "x", "y", "perceptron", passes=20)[:2]
 
-def _linear_output(data: DataFrame, coef, b) -> DataFrame:
+
+def fit_passive_aggressive(train: DataFrame):
+    return linear.fit_mixed_linear(train, "object_id", "x", "y", "pa", passes=20, c=1.0)[:2]
+
+
+def fit_hinge_elastic_net(train: DataFrame):
+    return linear.fit_hinge_elastic_net(train, "x", "y", ALPHA * (1 - L1_RATIO), ALPHA * L1_RATIO)[:2]
+
+
+def _linear_output(data: DataFrame, fit) -> DataFrame:
+    coef, b = fit(data.where(F.col("split") == "train"))
     score = linear.linear_score(F.col("x"), list(coef), b)
-    return data.where(F.col("split") == "test").select("object_id", score.alias("score"),
-                                                       (score > 0).alias("prediction"))
+    return data.where(F.col("split") == "test").select("object_id", score.alias("score"), (score > 0).alias("prediction"))
+
+
+def ridge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _linear_output(linear_data(spark, data_dir), fit_ridge)
+
 
+def perceptron_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _linear_output(linear_data(spark, data_dir), fit_perceptron)
 
-def ridge_classifier(spark: SparkSession, data_dir: str, lam: float = 1.0) -> DataFrame:
-    data = linear_data(spark, data_dir)
-    coef, b = linear.fit_least_squares(data.where(F.col("split") == "train"), "x", "y", lam)
-    return _linear_output(data, coef, b)
 
+def passive_aggressive_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _linear_output(linear_data(spark, data_dir), fit_passive_aggressive)
 
-def perceptron_classifier(spark: SparkSession, data_dir: str, passes: int = 20, seed: int = 42) -> DataFrame:
-    data = linear_data(spark, data_dir)
-    coef, b, _ = linear.fit_mixed_linear(data.where(F.col("split") == "train"), "object_id", "x", "y",
-                                         "perceptron", passes, seed=seed)
-    return _linear_output(data, coef, b)
 
+def hinge_elastic_net_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A linear classifier with the least mean hinge loss plus ``ALPHA (0.85 |w|^2 / 2 + 0.15 |w|_1)``."""
+    return _linear_output(linear_data(spark, data_dir), fit_hinge_elastic_net)
 
-def passive_aggressive_classifier(spark: SparkSession, data_dir: str, passes: int = 20, seed: int = 42) -> DataFrame:
-    data = linear_data(spark, data_dir)
-    coef, b, _ = linear.fit_mixed_linear(data.where(F.col("split") == "train"), "object_id", "x", "y",
-                                         "pa", passes, c=1.0, seed=seed)
-    return _linear_output(data, coef, b)
 
+def linear_model_density(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How many features each linear classifier was given, and the share with a weight above 1e-9.
 
-def hinge_elastic_net_classifier(spark: SparkSession, data_dir: str, alpha: float = 1e-4,
-                                 l1_ratio: float = 0.15) -> DataFrame:
-    """Mean hinge loss plus ``alpha (0.85 |w|^2 / 2 + 0.15 |w|_1)``: MLlib's linear SVM
-    minimises the hinge and L2 parts by OWL-QN; the L1 part at this alpha moves the
-    objective by far less than the 1e-4 relative tolerance."""
-    data = linear_data(spark, data_dir)
-    train = data.where(F.col("split") == "train").select(
-        array_to_vector("x").alias("features"), ((F.col("y") + 1) / 2).alias("label"))
-    svm = LinearSVC(regParam=alpha * (1 - l1_ratio), standardization=False, maxIter=100, tol=1e-6).fit(train)
-    return _linear_output(data, svm.coefficients.toArray(), float(svm.intercept))
+    All weights go to ``coefficients`` below ``root`` by model and feature name (the intercept's
+    feature is null), the scores of the test listings to ``scores``."""
+    root = root or new_run_dir(spark, "linear_models")
+    stacked_features(spark, data_dir).where(F.col("_known")).drop("_known").write.parquet(f"{root}/features")
+    df = spark.read.parquet(f"{root}/features")
+    names = [c for c in df.columns if c not in ("object_id", "label")]
+    data = standardised(df.withColumn("split", split_by_crc32("object_id", TEST_RATIO, 0.0))
+                        .withColumn("y", linear.to_signed(F.col("label"))), names, ["object_id", "split", "y"])
+    train, test = (data.where(F.col("split") == s) for s in ("train", "test"))
+    for model, fit in {"ridge": fit_ridge, "perceptron": fit_perceptron, "passive_aggressive": fit_passive_aggressive,
+                       "hinge_elastic_net": fit_hinge_elastic_net}.items():
+        coef, b = fit(train)
+        rows = [(model, name, float(w)) for name, w in zip([*names, None], [*coef, b])]
+        spark.createDataFrame(rows, "model string, feature string, weight double").coalesce(1).write.mode("append").parquet(f"{root}/coefficients")
+        test.select(F.lit(model).alias("model"), "object_id", linear.linear_score(F.col("x"), list(coef), b).alias("score")).write.mode(
+            "append").parquet(f"{root}/scores")
+    used = F.count_if(F.abs("weight") > 1e-9)
+    return (spark.read.parquet(f"{root}/coefficients").where(F.col("feature").isNotNull()).groupBy("model")
+            .agg(F.count("*").alias("coefficients"), used.alias("nonzero"), (used / F.count("*")).alias("density")))
 
 
 # --------------------------------------------------------------------------- stacked features and comparison
