@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.hashing import hash_fold, split_by_crc32, split_by_crc32_sql
+from riskloom.functions.hashing import split_by_crc32, split_by_crc32_sql
 from riskloom.operators import linear, neighbors
 from riskloom.operators.evaluation import rmse, rmse_interval
+from riskloom.operators.ranking import global_rank
 from riskloom.plans.districts import ID, LABEL, OCEAN_LEVELS, fit_medians, read_districts
 from riskloom.session import new_run_dir, ship_package
 
@@ -160,7 +161,9 @@ def cluster_similarity(spark: SparkSession, data_dir: str, k: int = 10, gamma: f
 
 
 def folds_of(df: DataFrame, n_folds: int, seed: int = 42) -> DataFrame:
-    return df.withColumn("fold", hash_fold(ID, n_folds, seed))
+    """``fold``, 0 to ``n_folds`` - 1, by the rank of a seeded id hash; sizes differ by at most one row."""
+    ranked = global_rank(df, [F.xxhash64(F.col(ID), F.lit(seed)), F.col(ID)], "_rank")
+    return ranked.withColumn("fold", (F.col("_rank") % n_folds).cast("int")).drop("_rank")
 
 
 def cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 10, trees: int = 30) -> DataFrame:
