@@ -55,6 +55,14 @@ def _mix(h: np.ndarray, factor: np.uint64) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def _distinct(keys: np.ndarray):
+    """Sorted distinct keys, one place of each, and the number of each place's key."""
+    distinct, key = np.unique(keys, return_inverse=True)
+    at = np.empty(len(distinct), np.int64)
+    at[key] = np.arange(len(keys))
+    return distinct, at, key
+
+
 class Block:
     """Some texts as one stream of words, each text with an end."""
 
@@ -69,13 +77,13 @@ class Block:
         self.learned = np.repeat(self.learn, self.lengths)
         words = self.vocabulary[self.codes]
         pairs = _mix(self.vocabulary[self.before], PAIR) + words
-        self.pairs, self.pair_at, self.pair = np.unique(_mix(pairs, PAIR), return_index=True, return_inverse=True)
+        self.pairs, self.pair_at, self.pair = _distinct(_mix(pairs, PAIR))
         if self.pair_n is not None:
             # Triples matter where the two words before are a context that occurs often enough.
             self.third = np.flatnonzero(self.inner)
             self.third = self.third[self.pair_n[self.pair[self.third - 1]] >= LEAST]
             triples = _mix(self.pairs[self.pair[self.third - 1]], TRIPLE) + words[self.third]
-            self.triples, self.triple_at, self.triple = np.unique(_mix(triples, TRIPLE), return_index=True, return_inverse=True)
+            self.triples, self.triple_at, self.triple = _distinct(_mix(triples, TRIPLE))
 
     def root(self, codes: np.ndarray, total: int, kinds: int) -> np.ndarray:
         return (self.word_n[codes] + 0.5) / (total + 0.5 * (kinds + 1))
@@ -88,7 +96,7 @@ class Block:
 
 def _gain(n: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """By how much a context improves the log-probability of ``n`` equal words after it, in thousandths."""
-    return np.where(n > 0, 1000 * n * np.log(0.5 * (n - 1) / np.maximum(context - 1, 1) / shorter + 0.5), 0.0)
+    return np.where(n > 0, 1000 * n * np.log(0.5 * np.maximum(n - 1, 0) / np.maximum(context - 1, 1) / shorter + 0.5), 0.0)
 
 
 def _questions(ask, bits: int, batches):
