@@ -35,16 +35,19 @@ def fit_adaboost(df: DataFrame, features: str, label: str, rounds: int = 50, che
                  seed: int = 42) -> AdaBoostModel:
     """Fit on rows with a 0/1 ``label`` and a vector ``features`` column."""
     n = df.count()
-    data = df.select(features, F.col(label).cast("double").alias("_y")).withColumn("_w", F.lit(1.0 / max(n, 1)))
+    data = df.select(features, F.col(label).cast("double").alias("_y")).withColumns(
+        {"_w": F.lit(1.0 / max(n, 1)), "_votes": F.lit(0.0)})
     data = data.persist()
     stumps, alphas, errors = [], [], []
-    score = F.lit(0.0)
+    wrong = F.avg(((F.col("_votes") > 0).cast("double") != F.col("_y")).cast("double"))  # of all stumps so far
     for r in range(rounds):
         tree = DecisionTreeClassifier(featuresCol=features, labelCol="_y", weightCol="_w", maxDepth=1, seed=seed + r)
         model = tree.fit(data)
-        pred = model.transform(data).select(features, "_y", "_w", F.col("prediction").alias("_p"))
+        pred = model.transform(data).select(features, "_y", "_w", "_votes", F.col("prediction").alias("_p"))
         miss: Column = (F.col("_p") != F.col("_y"))
-        raw = pred.agg(F.sum(F.when(miss, F.col("_w")).otherwise(0.0)) / F.sum("_w")).collect()[0][0] or 0.0
+        raw, so_far = pred.agg(F.sum(F.when(miss, F.col("_w")).otherwise(0.0)) / F.sum("_w"), wrong).first()
+        raw = raw or 0.0
+        errors += [so_far] if stumps else []
         err = min(max(raw, 1e-10), 1 - 1e-10)
         if err >= 0.5:
             break
@@ -55,18 +58,12 @@ def fit_adaboost(df: DataFrame, features: str, label: str, rounds: int = 50, che
         # (raw = the unclamped weighted error); dividing by it renormalises without another pass.
         total = raw * math.exp(alpha) + (1.0 - raw) * math.exp(-alpha)
         factor = F.when(miss, F.lit(math.exp(alpha) / total)).otherwise(F.lit(math.exp(-alpha) / total))
-        new = pred.select(features, "_y", (F.col("_w") * factor).alias("_w"))
+        new = pred.select(features, "_y", (F.col("_w") * factor).alias("_w"),
+                          (F.col("_votes") + F.lit(alpha) * (F.col("_p") * 2 - 1)).alias("_votes"))
         new = new.checkpoint() if (r + 1) % checkpoint_every == 0 else new.persist()
         data.unpersist()
         data = new
-        errors.append(_train_error(stumps, alphas, df, features, label))
+    if len(errors) < len(stumps):
+        errors.append(data.agg(wrong).first()[0])
     data.unpersist()
     return AdaBoostModel(stumps, alphas, errors)
-
-
-def _train_error(stumps, alphas, df, features, label) -> float:
-    if len(stumps) > 3:
-        return float("nan")
-    scored = AdaBoostModel(stumps, alphas, []).score(df.select(features, label), features)
-    pred = (F.col("score") > 0).cast("double")
-    return scored.agg(F.avg((pred != F.col(label).cast("double")).cast("double"))).collect()[0][0]
