@@ -2,7 +2,7 @@
 
 Quality rules drop poor documents, near-copies are reduced to one each, documents that hold
 benchmark text go, personal data is masked, and what is left is tokenised and packed. Each
-stage reads what the one before wrote, so a failed run can go on from the last stage done.
+stage reads what the one before wrote, so a lost executor never costs an earlier stage.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
