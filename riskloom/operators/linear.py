@@ -104,7 +104,7 @@ def fit_epsilon_insensitive(df: DataFrame, features: str, label: str, c: float,
 
 
 def elastic_net_step(hessian: np.ndarray, target: np.ndarray, l1: float, start: np.ndarray, tol: float = 1e-10,
-                     sweeps: int = 5000) -> np.ndarray:
+                     sweeps: int = 500) -> np.ndarray:
     """Minimise ``v'Hv / 2 - v'q + l1 |w|_1`` by coordinate descent, where ``v`` is ``w`` and an
     unpenalised intercept. Soft-thresholding sets weights to exactly 0."""
     v = start.copy()
