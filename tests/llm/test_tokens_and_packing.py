@@ -77,3 +77,15 @@ def test_packing_an_empty_table_and_equal_rows(spark):
     placed = packing.pack(rows, 10).collect()
     assert len({(r.sequence_id, r.offset) for r in placed}) == 9 and len({r.sequence_id for r in placed}) == 5
     assert packing.pack(rows.limit(0), 10).count() == 0
+
+
+def test_texts_beyond_a_whole_chunk(spark):
+    size = tokens.LONG_CHARS
+    texts = ["word and more, 12 34;\n" * (size // 22) + "x" * (size % 22), "naïve 漢字 🙂 and so on. " * (size // 12), "a" * (size + 1), "b " * size]
+    assert len(texts[0]) == size
+    docs = odd_documents(spark, texts)
+    assert {r.doc_id: r.n_tokens for r in tokens.count_tokens(docs, PATH).collect()} == {i: len(whole(t)) for i, t in enumerate(texts)}
+    ids = {}
+    for r in packing.token_pieces(docs, PATH, 1 << 20).collect():
+        ids[r.doc_id] = np.frombuffer(r.ids, "<u4").tolist()
+    assert ids == {i: [*whole(t), 0] for i, t in enumerate(texts)}
