@@ -37,7 +37,8 @@ def fit_language_models(docs: DataFrame, per_language: int = 500, seed: int = 3,
     """Languages and their log-probabilities of triples, from labelled documents.
 
     Every language that occurs is known. One with up to ``per_language`` documents is learned
-    from all of them, others from a random sample of about that many.
+    from all of them, others from a random sample of about that many. Without labelled
+    documents there are no languages.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
@@ -47,7 +48,7 @@ def fit_language_models(docs: DataFrame, per_language: int = 500, seed: int = 3,
         counts.setdefault(r["lang"], np.ones(BUCKETS))
         np.add.at(counts[r["lang"]], triples(r["text"]), 1)
     if not counts:
-        raise ValueError("no labelled documents to learn languages from")
+        return [], np.zeros((0, BUCKETS))
     languages = sorted(counts)
     table = np.stack([counts[x] for x in languages])
     return languages, np.log(table / table.sum(axis=1, keepdims=True))
@@ -71,17 +72,22 @@ def detect_languages(pages: DataFrame, languages: list[str], models: np.ndarray,
     """``page_id, language, probability, declared`` for every row of ``pages``.
 
     Pages without text, markup or address get the most likely language of what is known.
-    Ties go to the first language by name. Repeated rows each return a row.
+    Ties go to the first language by name. Repeated rows each return a row. If no languages are
+    known, language and probability are null.
     """
     spark = pages.sparkSession
     ship_package(spark)
     k = len(languages)
     html = F.coalesce(F.col(html_col), F.lit(""))
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"://([^/?#:]*)", 1))
+    declared = F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\slang=[\"']?([A-Za-z]{2,3})", 1))
+    if not languages:
+        return pages.select(F.col(id_col).alias("page_id"), F.lit(None).cast("string").alias("language"),
+                            F.lit(None).cast("double").alias("probability"), F.nullif(declared, F.lit("")).alias("declared"))
     path = new_run_dir(spark, "page-languages")
     (pages.select(F.col(id_col).alias("page_id"), host.alias("host"),
                   F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"), F.regexp_extract(host, r"([^.]*\.[^.]*)$", 1).alias("site"),
-                  F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\slang=[\"']?([A-Za-z]{2,3})", 1)).alias("declared"),
+                  declared.alias("declared"),
                   F.pandas_udf(_score(models), "array<double>")(html).alias("text")).write.parquet(path))
     scored = spark.read.parquet(path)
 

@@ -31,3 +31,10 @@ def test_held_out_pages_and_pages_without_text(spark):
 def test_a_language_with_one_document_among_many_is_known(spark):
     docs = spark.range(60_000).selectExpr("if(id = 41234, 'bb', 'aa') AS lang", "if(id = 41234, 'schlichung', 'katomi') AS text")
     assert language.fit_language_models(docs)[0] == ["aa", "bb"]
+
+
+def test_without_labelled_documents_languages_are_null(spark):
+    docs = spark.createDataFrame([(None, "some text"), ("aa", None)], "lang string, text string")
+    pages = spark.createDataFrame([(1, "http://a.example/", '<html lang="DE">x</html>'), (2, None, None)], "page_id bigint, url string, html string")
+    found = language.detect_languages(pages, *language.fit_language_models(docs))
+    assert sorted(map(tuple, found.collect())) == [(1, None, None, "de"), (2, None, None, None)]
