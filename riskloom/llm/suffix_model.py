@@ -7,11 +7,13 @@ occurrence judged without itself. A word is scored from the longest context that
 
 The tree grows with the corpus and is never held in one place. Texts are coded in blocks of a
 few million words. A block sums up what it knows of each word, pair and triple; these numbers meet
-in buckets of keys, are added up over all blocks and handed back.
+in buckets of keys, are added up over all blocks and handed back. What contains a word or pair
+that no other block has stays in its block. The blocks lie in a bucketed table and never move.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 import numpy as np
@@ -29,23 +31,29 @@ from riskloom.sources.tables import read_table
 BLOCK_BYTES = 8 << 20
 #: Tokens per bucket of keys.
 BUCKET_TOKENS = 2_000_000
+#: Most buckets of the tables that hold the blocks.
+MOST_BUCKETS = 50_000
 #: Stands for the end of a text, and before its first word for the start.
 END = np.uint64(1)
 #: Factors that keep words, pairs, triples and the two kinds of contexts apart.
 WORD, PAIR, TRIPLE, SHORT, LONG = np.random.default_rng(12).integers(1, 2**63, 5, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: What a block holds: its texts in codes, then what it learned about words, pairs and triples.
 NUMBERS = {"lengths": np.int64, "learn": np.bool_, "vocabulary": np.uint64, "codes": np.uint32, "word_n": np.int64, "pair_n": np.int64,
-           "pair_own": np.bool_, "word_kept": np.bool_, "triple_n": np.int64, "triple_own": np.bool_}
+           "word_alone": np.bool_, "pair_alone": np.bool_, "pair_own": np.bool_, "word_kept": np.bool_, "triple_n": np.int64, "triple_own": np.bool_}
 #: The least number of times that a context must occur.
 LEAST = 2
 
 
 def _pack(values: np.ndarray) -> bytes:
     """The highest bytes of all values, then the next ones: what repeats lies together and compresses well."""
+    if values.dtype == np.bool_:
+        return bytes([-len(values) % 8]) + np.packbits(values).tobytes()
     return values.view(np.uint8).reshape(-1, values.itemsize).T[::-1].tobytes()
 
 
 def _unpack(data: bytes, kind) -> np.ndarray:
+    if kind is np.bool_:
+        return np.unpackbits(np.frombuffer(data, np.uint8, offset=1), count=8 * (len(data) - 1) - data[0]).view(np.bool_)
     planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
 
@@ -99,13 +107,19 @@ def _gain(n: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray
     return np.where(n > 0, 1000 * n * np.log(0.5 * np.maximum(n - 1, 0) / np.maximum(context - 1, 1) / shorter + 0.5), 0.0)
 
 
+def _shared(keys: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+    """Places of the keys that other blocks may have, in the order of the keys."""
+    at = np.flatnonzero(elsewhere)
+    return at[np.argsort(keys[at])]
+
+
 def _questions(ask, bits: int, batches):
     """Rows of a block's sorted keys and numbers, one for each bucket of keys."""
     for pdf in batches:
         for row in pdf.to_dict("records"):
-            keys, n = ask(Block(row))
-            order = np.argsort(keys)
-            keys, n = keys[order], np.rint(n[order]).astype(np.int64)
+            keys, n, elsewhere = ask(Block(row))
+            order = _shared(keys, elsewhere)
+            keys, n = keys[order], n[order]
             buckets = (keys >> np.uint64(64 - bits)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
             yield pd.DataFrame([(row["block"], buckets[a], _pack(keys[a:b]), _pack(n[a:b])) for a, b in zip(cuts, cuts[1:])],
@@ -113,48 +127,51 @@ def _questions(ask, bits: int, batches):
 
 
 def _add_up(bucket: pd.DataFrame) -> pd.DataFrame:
-    """The sum for each key in place of each block's number, and which block is the first to have one."""
+    """For each block's keys the sum over all blocks, whether it is the first to have a number, and whether no other has the key."""
     n = np.concatenate([_unpack(x, np.int64) for x in bucket["n"]])
-    keys, key = np.unique(np.concatenate([_unpack(x, np.uint64) for x in bucket["keys"]]), return_inverse=True)
-    total = np.rint(np.bincount(key, n)).astype(np.int64)[key]
+    keys, key, blocks = np.unique(np.concatenate([_unpack(x, np.uint64) for x in bucket["keys"]]), return_inverse=True, return_counts=True)
     some = np.flatnonzero(n)[::-1]
     first = np.full(len(keys), -1)
     first[key[some]] = some
-    own = first[key] == np.arange(len(key))
-    ends = np.cumsum([len(x) // 8 for x in bucket["n"]])
-    return pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"], "total": [_pack(x) for x in np.split(total, ends[:-1])],
-                         "own": [_pack(x) for x in np.split(own, ends[:-1])]})
+    answers = {"total": np.rint(np.bincount(key, n)).astype(np.int64)[key], "own": first[key] == np.arange(len(key)), "alone": blocks[key] == 1}
+    ends = np.cumsum([len(x) // 8 for x in bucket["n"]])[:-1]
+    return bucket[["block", "bucket"]].assign(**{name: [_pack(x) for x in np.split(values, ends)] for name, values in answers.items()})
+
+
+# Each of these gives keys, a number for each, and whether another block may have the key too.
 
 
 def count_words_and_pairs(b: Block):
-    return (np.concatenate([_mix(b.vocabulary, WORD), b.pairs]),
-            np.concatenate([np.bincount(b.codes, b.learned, len(b.vocabulary)), np.bincount(b.pair, b.learned, len(b.pairs))]))
+    keys = np.concatenate([_mix(b.vocabulary, WORD), b.pairs])
+    n = np.concatenate([np.bincount(b.codes, b.learned, len(b.vocabulary)), np.bincount(b.pair, b.learned, len(b.pairs))])
+    return keys, n.astype(np.int64), np.ones(len(keys), bool)
 
 
 def judge_words_count_triples(b: Block, total: int, kinds: int):
-    n, before = b.pair_n, b.before[b.pair_at]
-    gains = _gain(n, b.word_n[before], b.root(b.codes[b.pair_at], total, kinds)) * b.pair_own
-    often = b.word_n >= LEAST
-    return (np.concatenate([_mix(b.vocabulary, SHORT)[often], b.triples]),
-            np.concatenate([np.bincount(before, gains, len(often))[often], np.bincount(b.triple, b.learned[b.third], len(b.triples))]))
+    before, at = b.before[b.pair_at], b.third[b.triple_at]
+    gains = _gain(b.pair_n, b.word_n[before], b.root(b.codes[b.pair_at], total, kinds)) * b.pair_own
+    n = np.concatenate([np.bincount(before, gains, len(b.vocabulary)), np.bincount(b.triple, b.learned[b.third], len(b.triples))])
+    return (np.concatenate([_mix(b.vocabulary, SHORT), b.triples]), np.rint(n).astype(np.int64),
+            np.concatenate([(b.word_n >= LEAST) & ~b.word_alone, ~(b.pair_alone[b.pair[at - 1]] | b.pair_alone[b.pair[at]])]))
 
 
 def judge_pairs(b: Block, total: int, kinds: int):
     at = b.third[b.triple_at]
     context = b.pair[at - 1]
     gains = _gain(b.triple_n, b.pair_n[context], b.after_one(at, total, kinds)) * b.triple_own
-    used = np.unique(context)
-    return _mix(b.pairs, LONG)[used], np.bincount(context, gains, len(b.pairs))[used]
+    used = np.bincount(context, minlength=len(b.pairs)) > 0
+    return _mix(b.pairs, LONG), np.rint(np.bincount(context, gains, len(b.pairs))).astype(np.int64), used & ~b.pair_alone
 
 
-def _settle(keys: np.ndarray, answers: pd.DataFrame):
-    """Sums over all blocks, and whether this block is the first that has the key."""
-    order, answers = np.argsort(keys), answers.sort_values("bucket")
-    total, own = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
-    if len(keys):
-        total[order] = np.concatenate([_unpack(x, np.int64) for x in answers["total"]])
-        own[order] = np.concatenate([_unpack(x, np.bool_) for x in answers["own"]])
-    return total, own
+def _settle(asked, answers: pd.DataFrame):
+    """For each key the sum over all blocks, whether this block is the first that has it, and whether it is the only one."""
+    keys, total, elsewhere = asked
+    own, alone = np.ones(len(keys), bool), ~elsewhere
+    if elsewhere.any():
+        order, answers = _shared(keys, elsewhere), answers.sort_values("bucket")
+        for values, name, kind in ((total, "total", np.int64), (own, "own", np.bool_), (alone, "alone", np.bool_)):
+            values[order] = np.concatenate([_unpack(x, kind) for x in answers[name]])
+    return total, own, alone
 
 
 def _with(blocks: pd.DataFrame, **more) -> pd.DataFrame:
@@ -163,28 +180,23 @@ def _with(blocks: pd.DataFrame, **more) -> pd.DataFrame:
 
 def _take_counts(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     b = Block(blocks.iloc[0])
-    (n, own), words = _settle(count_words_and_pairs(b)[0], answers), len(b.vocabulary)
-    return _with(blocks, word_n=n[:words], pair_n=n[words:], pair_own=own[words:]).assign(
+    (n, own, alone), words = _settle(count_words_and_pairs(b), answers), len(b.vocabulary)
+    return _with(blocks[["block"]], word_n=n[:words], pair_n=n[words:], word_alone=alone[:words], pair_alone=alone[words:], pair_own=own[words:]).assign(
         tokens=b.learned.sum(), kinds=np.count_nonzero(own[:words] & (n[:words] > 0)))
 
 
 def _take_words(total: int, kinds: int):
     def take(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         b = Block(blocks.iloc[0])
-        often = b.word_n >= LEAST
-        n, own = _settle(judge_words_count_triples(b, total, kinds)[0], answers)
-        kept = np.zeros(len(often), bool)
-        kept[often] = n[:often.sum()] > 0
-        return _with(blocks, word_kept=kept, triple_n=n[often.sum():], triple_own=own[often.sum():])
+        (n, own, _), words = _settle(judge_words_count_triples(b, total, kinds), answers), len(b.vocabulary)
+        return _with(blocks[["block"]], word_kept=(n[:words] > 0) & (b.word_n >= LEAST), triple_n=n[words:], triple_own=own[words:])
     return take
 
 
 def _take_scores(total: int, kinds: int):
     def take(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         b = Block(blocks.iloc[0])
-        gains, _ = _settle(judge_pairs(b, total, kinds)[0], answers)
-        kept = np.zeros(len(b.pairs), bool)
-        kept[np.unique(b.pair[b.third - 1])] = gains > 0
+        kept = _settle(judge_pairs(b, total, kinds), answers)[0] > 0
         p, context = b.after_one(np.arange(len(b.codes)), total, kinds), b.pair[b.third - 1]
         p[b.third] = np.where(kept[context], 0.5 * b.triple_n[b.triple] / b.pair_n[context] + 0.5 * p[b.third], p[b.third])
         return pd.DataFrame({
@@ -225,29 +237,35 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     ship_package(spark)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
-    coded = f"block bigint, doc_ids array<{id_type}>, lengths binary, learn binary, vocabulary binary, codes binary"
-    counted = coded + ", word_n binary, pair_n binary, pair_own binary"
-    judged = counted + ", word_kept binary, triple_n binary, triple_own binary"
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = min(2 * (size // BLOCK_BYTES) + 1, MOST_BUCKETS)
 
     def stored(df: DataFrame) -> DataFrame:
-        path = new_run_dir(spark, "text-blocks")
-        df.write.option("compression", "zstd").parquet(path)
-        return spark.read.parquet(path)
+        """The rows as a table in buckets of blocks. Only reading it takes the catalog, so its name goes at once."""
+        name = f"text_blocks_{uuid.uuid4().hex}"
+        df.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", new_run_dir(spark, "text-blocks")).saveAsTable(name)
+        table = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")  # the files stay
+        return table
 
     def exchange(blocks: DataFrame, ask, take, schema: str) -> DataFrame:
         """Add up what ``ask`` gives for each key over all blocks, and let every block ``take`` the sums."""
         asked = blocks.drop("doc_ids").mapInPandas(partial(_questions, ask, bits), "block bigint, bucket bigint, keys binary, n binary")
-        answers = asked.groupBy("bucket").applyInPandas(_add_up, "block bigint, bucket bigint, total binary, own binary")
+        answers = asked.groupBy("bucket").applyInPandas(_add_up, "block bigint, bucket bigint, total binary, own binary, alone binary")
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(take, schema)
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = stored(rows.mapInPandas(_encode, coded))
+    coded = rows.mapInPandas(_encode, f"block bigint, doc_ids array<{id_type}>, lengths binary, learn binary, vocabulary binary, codes binary")
+    blocks = stored(coded.repartition(buckets, "block"))
     tokens = (blocks.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) // 4
     bits = 1 + (tokens // BUCKET_TOKENS).bit_length()
-    blocks = stored(exchange(blocks, count_words_and_pairs, _take_counts, counted + ", tokens bigint, kinds bigint"))
-    size = [n or 0 for n in blocks.agg(F.sum("tokens"), F.sum("kinds")).first()]
-    blocks = stored(exchange(blocks.drop("tokens", "kinds"), lambda b: judge_words_count_triples(b, *size), _take_words(*size), judged))
-    return exchange(blocks, lambda b: judge_pairs(b, *size), _take_scores(*size),
+    counts = stored(exchange(blocks, count_words_and_pairs, _take_counts, "block bigint, word_n binary, pair_n binary, word_alone binary, "
+                             "pair_alone binary, pair_own binary, tokens bigint, kinds bigint"))
+    sizes = [n or 0 for n in counts.agg(F.sum("tokens"), F.sum("kinds")).first()]
+    blocks = blocks.join(counts.drop("tokens", "kinds"), "block")
+    judged = stored(exchange(blocks, lambda b: judge_words_count_triples(b, *sizes), _take_words(*sizes),
+                             "block bigint, word_kept binary, triple_n binary, triple_own binary"))
+    return exchange(blocks.join(judged, "block"), lambda b: judge_pairs(b, *sizes), _take_scores(*sizes),
                     f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

@@ -53,6 +53,7 @@ def plain_tree(rows):
 def test_same_scores_as_a_tree_in_one_place(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(suffix_model, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(suffix_model, "BUCKET_TOKENS", 50 * block_bytes)
+    monkeypatch.setattr(suffix_model, "MOST_BUCKETS", 3)
     rng = random.Random(5)
     phrases = ["the cat sat on the mat", "The dog sat on the log", "a É b", "one", "x\0y z"]
     rows = [(" ".join(rng.choice([*phrases, *"abcdefgh"]) for _ in range(rng.randrange(12))), rng.random() < 0.3) for _ in range(80)]
