@@ -1,10 +1,11 @@
 """URL filter: site rules first, character language models for the rest.
 
-Pages that a rule allows or blocks are labelled examples. From them we count which character
+Pages that a rule allows or blocks are labelled examples, without the part that the rule names:
+the models learn what such addresses have in common, not the rules. We count which character
 follows which one or two others, separately for accepted and rejected addresses. The counts
 give two Markov models whose context length varies: each longer context is trusted as far as
 it was seen, the rest falls to the shorter one (Witten-Bell smoothing). An address is judged
-by its mean log-likelihood ratio against a threshold calibrated on labelled addresses that
+by its mean log-likelihood ratio against a threshold calibrated on the addresses of hosts that
 were held out. The whole model is one array of ``SYMBOLS`` ** 3 numbers.
 """
 
@@ -44,6 +45,13 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def beyond_rule(url: Column, host: Column, rule: Column) -> Column:
+    """The address without the site and the start of the path that its rule names."""
+    site = F.substring_index(rule, "/", 1)
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1)
+    return F.concat(F.substr(host, F.lit(1), F.length(host) - F.length(site)), F.substr(rest, F.length(rule) - F.length(site) + 1))
+
+
 def gram_codes(url: Column) -> Column:
     """A number below ``SYMBOLS`` ** 3 for each character of the address with the two before it."""
     text = F.regexp_replace(F.lower(F.regexp_replace(url, r"(?s)^.*?://", "")), "[0-9]", "0")
@@ -116,8 +124,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, id_col: str = "p
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     decided = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()])
     rows = rows.withColumn("rule", rule).withColumn("decided", decided).withColumn("codes", gram_codes(F.col("url")))
-    labelled = rows.filter("decided is not null").withColumn("accepted", F.col("decided") == "allow")
-    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    labelled = rows.filter("decided is not null").select(
+        "host", (F.col("decided") == "allow").alias("accepted"), gram_codes(beyond_rule(*map(F.col, ("url", "host", "rule")))).alias("codes"))
+    held_out = F.pmod(F.xxhash64("host"), F.lit(5)) == 0
     ratios = likelihood_ratios(labelled.filter(~held_out))
     threshold = calibrated_threshold(labelled.filter(held_out).select("accepted", score(F.col("codes"), ratios).alias("score")))
     judged = rows.withColumn("score", score(F.col("codes"), ratios))
