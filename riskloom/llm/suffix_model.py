@@ -256,7 +256,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(take, schema)
 
     coded = rows.mapInPandas(_encode, f"block bigint, doc_ids array<{id_type}>, lengths binary, learn binary, vocabulary binary, codes binary")
-    blocks = stored(coded.repartition(buckets, "block"))
+    blocks = stored(coded)
     tokens = (blocks.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) // 4
     bits = 1 + (tokens // BUCKET_TOKENS).bit_length()
     counts = stored(exchange(blocks, count_words_and_pairs, _take_counts, "block bigint, word_n binary, pair_n binary, word_alone binary, "
