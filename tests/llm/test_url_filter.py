@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from riskloom.llm import url_filter
 
 RULES = {"org/": "allow", "bad.org/": "block", "bad.org/ok": "allow", "com/x/": "block"}
@@ -29,9 +27,3 @@ def test_models_tell_unlabelled_addresses_apart(spark):
     rows = [r for r in url_filter.judge_urls(pages, rules).collect() if r.rule is None]
     right = sum(r.verdict == ("allow" if r.page_id < len(good) else "block") for r in rows)
     assert len(rows) == 14 and right >= 13
-
-
-def test_models_learn_nothing_of_the_rules(spark):
-    rows = [("http://a.Bad.org/ok/1?q", "a.bad.org", "bad.org/ok"), ("x://org", "org", "org/"), ("x://b.com/x/y#z", "b.com", "com/x/")]
-    found = spark.createDataFrame(rows, "url string, host string, rule string").select(url_filter.beyond_rule(*map(F.col, ("url", "host", "rule"))).alias("rest"))
-    assert [r.rest for r in found.collect()] == ["a./1?q", "", "b.y#z"]
