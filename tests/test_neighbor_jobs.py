@@ -6,7 +6,7 @@ from math import fsum
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.operators import tfidf
+from riskloom.operators import neighbors, tfidf
 from riskloom.plans import models, regression, text, tuning
 from riskloom.sources.tables import read_listings
 from riskloom.plans.text import description_docs
@@ -84,3 +84,51 @@ def test_folds_are_equally_large(spark, small_dir):
     first, again = ({r[regression.ID]: r.fold for r in regression.folds_of(df, 10).collect()} for df in (train, train.repartition(7)))
     sizes = np.bincount(list(first.values()), minlength=10)
     assert first == again and sizes.sum() == train.count() and sizes.max() - sizes.min() <= 1
+
+
+def nearest_pairs(x, ids, k):
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.fill_diagonal(apart, np.inf)
+    return {int(i): [int(ids[j]) for j in np.lexsort((ids, np.round(apart[a], 9)))[:k]] for a, i in enumerate(ids)}
+
+
+def found_pairs(rows):
+    found = {}
+    for r in sorted(rows, key=lambda r: (r.qid, r["rank"])):
+        found.setdefault(r.qid, []).append(r.rid)
+    return found
+
+
+def test_many_dimensions_are_searched_in_few_cells(spark, monkeypatch):
+    """No cell can be left out here, and each one takes a copy of every query."""
+    choose, cells = neighbors.choose_pivots, []
+    monkeypatch.setattr(neighbors, "choose_pivots", lambda *a: cells.append(choose(*a)) or cells[-1])
+    x, ids = np.random.default_rng(1).normal(size=(2500, 24)), np.arange(2500)
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "rid bigint, vec array<double>")
+    rows = neighbors.knn_join(df.withColumnRenamed("rid", "qid"), df, 3, exclude_self=True).collect()
+    assert found_pairs(rows) == nearest_pairs(x, ids, 3)
+    assert len(cells[0]) <= 8
+
+
+def test_rare_terms_count_beside_frequent_ones(spark):
+    rng = np.random.default_rng(2)
+    x = np.zeros((400, 900))
+    for row in x:
+        row[(900 * rng.random(12) ** 2).astype(int)] = rng.random()
+        row /= np.sqrt((row * row).sum())
+    x[50:90] = x[7]
+    df = spark.createDataFrame([(i, {f"t{j}": float(v[j]) for j in np.flatnonzero(v)}) for i, v in enumerate(x)], "rid bigint, vec map<string,double>")
+    rows = neighbors.knn_join(df.withColumnRenamed("rid", "qid"), df, 5, exclude_self=True, metric="sparse").collect()
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.fill_diagonal(apart, np.inf)
+    near = np.sort(apart, axis=1)[:, :5]
+    assert len(rows) == 2000 and all(abs(r.distance - near[r.qid, r["rank"] - 1]) < 1e-6 for r in rows)
+    assert found_pairs(rows)[7] == [50, 51, 52, 53, 54] and found_pairs(rows)[60] == [7, 50, 51, 52, 53]
+
+
+def test_many_rows_at_few_places(spark):
+    rng = np.random.default_rng(3)
+    x, ids = rng.integers(0, 12, size=(900, 2)) / 64 + [37.0, -122.0], np.arange(900)
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "rid bigint, vec array<double>")
+    rows = neighbors.knn_join(df.withColumnRenamed("rid", "qid"), df, 5, exclude_self=True, cell_size=200, block_rows=70).collect()
+    assert found_pairs(rows) == nearest_pairs(x, ids, 5)
