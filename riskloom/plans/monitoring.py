@@ -14,6 +14,8 @@ from riskloom.session import new_run_dir
 from riskloom.sources.tables import read_listings, read_table
 
 DAY = 86_400
+#: Days before a listing in which others of its domain are counted.
+WINDOWS = (1, 7, 30)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -55,19 +57,26 @@ def domain_listing_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
                       .withColumn("stretch", F.floor(F.col("t") / (30 * DAY))), "created")
     seen = created.withColumn("own", F.lit(True)).unionByName(
         created.withColumn("stretch", F.col("stretch") + 1).withColumn("own", F.lit(False)))
-    order = Window.partitionBy("domain", "stretch").orderBy("t")
+    # Marks are put where the days before a listing begin. A count is then the difference of two running
+    # sums, which takes no longer however many listings fall into those days.
+    is_listing = F.col("days") == 0
+    marks = seen.withColumn("days", F.explode(F.when(F.col("own"), F.array(*[F.lit(d) for d in (0, *WINDOWS)])).otherwise(F.array(F.lit(0)))))
+    earlier = (Window.partitionBy("domain", "stretch").orderBy(F.col("t") - F.col("days") * DAY, F.desc("days"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    sums = marks.select("domain", "stretch", "t", "own", "days", F.coalesce(F.sum(F.when(is_listing, F.col("n"))).over(earlier), F.lit(0)).alias("before"),
+                        F.max(F.when(is_listing, F.col("t"))).over(earlier).alias("previous")).where("own")
 
     def before(days: int) -> Column:
-        return F.sum("n").over(order.rangeBetween(-days * DAY, 0)) - F.col("n")
+        return F.max(F.when(F.col("days") == days, F.col("before")))
 
-    counted = seen.select("domain", "stretch", "t", "own", F.lag("t").over(order).alias("previous"),
-                          *[before(d).alias(f"created_{d}d") for d in (1, 7, 30)]).where("own")
+    counted = sums.groupBy("domain", "stretch", "t").agg(
+        F.max(F.when(is_listing, F.col("previous"))).alias("previous"), *[(before(0) - before(d)).alias(f"created_{d}d") for d in WINDOWS])
     # The listing before can be older than 30 days: the last one of the last stretch that has any.
     last = created.groupBy("domain", "stretch").agg(F.max("t").alias("last"))
     last = last.select("domain", "stretch", F.lag("last").over(Window.partitionBy("domain").orderBy("stretch")).alias("older"))
-    found = _stored(counted.join(last, ["domain", "stretch"]).drop("stretch", "own"), "velocity")
+    found = _stored(counted.join(last, ["domain", "stretch"]).drop("stretch"), "velocity")
     hours = (F.col("t") - F.coalesce("previous", "older")) / 3600
-    counts = [F.when(F.col("t").isNotNull(), F.coalesce(f"created_{d}d", F.lit(0))).alias(f"created_{d}d") for d in (1, 7, 30)]
+    counts = [F.when(F.col("t").isNotNull(), F.coalesce(f"created_{d}d", F.lit(0))).alias(f"created_{d}d") for d in WINDOWS]
     return rows.join(found, ["domain", "t"], "left").select("object_id", *counts, hours.alias("hours_since_previous"))
 
 

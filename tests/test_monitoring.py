@@ -1,9 +1,11 @@
 """The fraud desk's jobs against plain Python over the same tables."""
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.functions import html
 from riskloom.plans import feed, monitoring
@@ -53,6 +55,21 @@ def test_domain_velocity(spark, tiny_dir, listings):
         assert r.hours_since_previous == (pytest.approx((t - max(before)) / 3600) if before else None)
 
 
+def test_domain_velocity_of_crowded_days(spark, tmp_path):
+    """Many listings of one domain within an hour take hardly longer than as many spread over years."""
+    n, seconds = 30_000, {}
+    for gap in (100_000.0, 0.125, 100_000.0):
+        folder = tmp_path / str(len(seconds))
+        spark.range(n).select(F.col("id").alias("object_id"), F.lit("a.test").alias("email_domain"), (F.col("id") * gap).alias("event_created")).write.mode(
+            "overwrite").parquet(f"{folder}/listings.parquet")
+        began = time.perf_counter()
+        rows = monitoring.domain_listing_velocity(spark, str(folder)).collect()
+        seconds[gap] = time.perf_counter() - began
+        for r in rows:
+            assert [r.created_1d, r.created_7d, r.created_30d] == [min(r.object_id, int(d * 86400 // gap)) for d in (1, 7, 30)]
+    assert seconds[0.125] < 4 * seconds[100_000.0] + 3
+
+
 def test_reposted_texts(spark, tiny_dir, listings, live):
     tidy = lambda text: re.sub(r"\s+", " ", (text or "").lower()).strip()
     rows = spark.read.parquet(f"{tiny_dir}/listings.parquet").select("object_id", html.html_to_text("description").alias("t")).distinct().collect()
