@@ -5,8 +5,8 @@ context is mixed half and half with what follows its next shorter state. A conte
 tree only if its own counts predict the words after it better than the shorter state does, each
 occurrence judged without itself. A word is scored from the longest context that stayed.
 
-The tree grows with the corpus and is never held in one place. Texts are coded in blocks of a
-few million words. A block sums up what it knows of each word, pair and triple; these numbers meet
+The tree grows with the corpus and is never held in one place. Texts are coded in blocks of
+some hundred thousand words. A block sums up what it knows of each word, pair and triple; these numbers meet
 in buckets of keys, are added up over all blocks and handed back. What contains a word or pair
 that no other block has stays in its block. The blocks lie in a bucketed table and never move.
 """
@@ -28,7 +28,7 @@ from riskloom.session import new_run_dir, ship_package
 from riskloom.sources.tables import read_table
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Tokens per bucket of keys.
 BUCKET_TOKENS = 2_000_000
 #: Most buckets of the tables that hold the blocks.

@@ -1,10 +1,14 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from math import isclose, log, log10
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from helpers import DATA_ROOT
 from pyspark.sql import functions as F
@@ -77,3 +81,15 @@ def test_held_out_documents_score_better_than_by_single_words(spark, folder):
         assert isclose(r.score, expected[r.doc_id][5], rel_tol=1e-3)
     held_out = [r for r in rows if r.held_out]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_a_full_block_needs_little_memory(monkeypatch):
+    monkeypatch.setattr(suffix_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.3, 5000) % 100_000) for _ in range(1200)]  # made-up words
+    block = next(suffix_model._encode([pd.DataFrame({"doc_id": range(len(texts)), "text": texts, "held_out": False})])).iloc[0]
+    tracemalloc.start()
+    suffix_model.count_words_and_pairs(suffix_model.Block(block))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6
