@@ -65,19 +65,26 @@ class DistrictFeatures:
         return out
 
     def fit(self, train: DataFrame) -> "DistrictFeatureModel":
+        return self.add_clusters(self.fit_numbers(train), train)
+
+    def fit_numbers(self, train: DataFrame) -> "DistrictFeatureModel":
+        """Medians, means and deviations, which do not depend on the number of clusters."""
         medians = fit_medians(train, RAW)
-        derived = train.select(*[v.alias(k) for k, v in self._derived(train, medians).items()], LABEL)
-        scaled = [k for k in self._derived(train, medians) if not k.startswith("_")]
+        derived = train.select(*[v.alias(k) for k, v in self._derived(train, medians).items()])
+        scaled = [k for k in derived.columns if not k.startswith("_")]
         row = derived.agg(*[F.avg(k).alias(f"m_{k}") for k in scaled],
                           *[F.stddev_pop(k).alias(f"s_{k}") for k in scaled]).collect()[0]
         stats = {k: (row[f"m_{k}"] or 0.0, row[f"s_{k}"] or 1.0) for k in scaled}
+        return DistrictFeatureModel(medians, stats, [], self.gamma)
+
+    def add_clusters(self, numbers: "DistrictFeatureModel", train: DataFrame) -> "DistrictFeatureModel":
         centres = []
         if self.n_clusters:
-            pts = derived.select(array_to_vector(F.array("_lat", "_lon")).alias("features"),
-                                 F.col(LABEL).cast("double").alias("w"))
+            d = self._derived(train, numbers.medians)
+            pts = train.select(array_to_vector(F.array(d["_lat"], d["_lon"])).alias("features"), F.col(LABEL).cast("double").alias("w"))
             km = KMeans(k=self.n_clusters, seed=self.seed, weightCol="w" if self.weighted else None)
             centres = [list(map(float, c)) for c in km.fit(pts).clusterCenters()]
-        return DistrictFeatureModel(medians, stats, centres, self.gamma)
+        return DistrictFeatureModel(numbers.medians, numbers.stats, centres, self.gamma)
 
 
 class DistrictFeatureModel:
@@ -113,8 +120,10 @@ def _vec(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", array_to_vector("features"))
 
 
-def fit_forest_pipeline(train: DataFrame, n_clusters: int = 0, max_features="onethird", trees: int = 40):
-    fm = DistrictFeatures(n_clusters=n_clusters).fit(train)
+def fit_forest_pipeline(train: DataFrame, n_clusters: int = 0, max_features="onethird", trees: int = 40,
+                        fm: DistrictFeatureModel | None = None):
+    """Features and forest fitted on ``train``; ``fm`` are features already fitted on the same rows."""
+    fm = fm or DistrictFeatures(n_clusters=n_clusters).fit(train)
     nf = len(fm.names)
     mf = min(int(max_features), nf) if str(max_features).isdigit() else max_features
     model = forest(mf, trees).fit(_vec(fm.transform(train)))
@@ -179,8 +188,8 @@ def summarise_folds(folds: DataFrame) -> DataFrame:
     return folds.agg(F.count("rmse").alias("folds"), F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("std_rmse"))
 
 
-def _one_fold(train: DataFrame, f: int, trees: int, n_clusters: int = 0, max_features="onethird"):
-    fm, model = fit_forest_pipeline(train.where(F.col("fold") != f), n_clusters, max_features, trees)
+def _one_fold(train: DataFrame, f: int, trees: int, n_clusters: int = 0, max_features="onethird", fm: DistrictFeatureModel | None = None):
+    fm, model = fit_forest_pipeline(train.where(F.col("fold") != f), n_clusters, max_features, trees, fm)
     held = train.where(F.col("fold") == f)
     return f + 1, held.count(), rmse(predict(fm, model, held), "prediction", LABEL)
 
@@ -191,12 +200,17 @@ GRID = [(k, m) for k in (5, 8, 10) for m in (4, 6, 8)] + [(k, m) for k in (10, 1
 def search(spark: SparkSession, data_dir: str, candidates: list[tuple[int, int]], n_folds: int = 3,
            trees: int = 20, root: str | None = None) -> DataFrame:
     """Cross-validated RMSE of each (n_clusters, max_features) candidate; the best one is
-    refitted on all train rows and saved."""
+    refitted on all train rows and saved. Each fold fits its feature stages once for all candidates
+    that share them."""
     root = root or new_run_dir(spark, "district_search")
     train = folds_of(split_districts(spark, data_dir).where(F.col("split") == "train"), n_folds).cache()
     jobs = [(i, k, m, f) for i, (k, m) in enumerate(candidates) for f in range(n_folds)]
+    stages = sorted({(k, f) for _, k, _, f in jobs})
     with ThreadPoolExecutor(max_workers=4) as pool:
-        scores = list(pool.map(lambda j: (j[0], _one_fold(train, j[3], trees, j[1], j[2])[2]), jobs))
+        numbers = list(pool.map(lambda f: DistrictFeatures().fit_numbers(train.where(F.col("fold") != f)), range(n_folds)))
+        features = dict(zip(stages, pool.map(
+            lambda s: DistrictFeatures(n_clusters=s[0]).add_clusters(numbers[s[1]], train.where(F.col("fold") != s[1])), stages)))
+        scores = list(pool.map(lambda j: (j[0], _one_fold(train, j[3], trees, j[1], j[2], features[j[1], j[3]])[2]), jobs))
     rows = []
     for i, (k, m) in enumerate(candidates):
         vals = np.array([s for c, s in scores if c == i])

@@ -252,3 +252,14 @@ def test_approximate_neighbours(spark, small_dir):
     assert len(shared) >= 0.9 * len(exact) and {r.vec_id for r in found} == {v for v, _ in exact}
     assert all(math.isclose(r.distance, exact[r.vec_id, r.neighbor_id], abs_tol=1e-6) for r in shared)
     assert all(r.vec_id != r.neighbor_id and r["rank"] <= 10 for r in found)
+
+
+def test_search_fits_shared_stages_once_per_fold(spark, tiny_dir, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(regression, "fit_medians", lambda *a, fit=regression.fit_medians: fitted.append(1) or fit(*a))
+    found = regression.search(spark, tiny_dir, [(2, 3), (2, 5), (3, 3)], n_folds=2, trees=2).collect()
+    assert len(fitted) == 2 + 1  # the folds and the best candidate
+    train = regression.folds_of(regression.split_districts(spark, tiny_dir).where("split = 'train'"), 2).cache()
+    for r in found:
+        alone = [regression._one_fold(train, f, 2, r.n_clusters, r.max_features)[2] for f in range(2)]
+        assert r.mean_rmse == pytest.approx(np.mean(alone)) and r.std_rmse == pytest.approx(np.std(alone))
