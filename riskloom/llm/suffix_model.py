@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.decontaminate import split_words
 from riskloom.llm.near_duplicates import SPACES
-from riskloom.session import new_run_dir, ship_package
+from riskloom.session import new_run_dir, ship_package, shuffles_removed
 from riskloom.sources.tables import read_table
 
 #: Bytes of text in a block; a longer text is a block of its own.
@@ -45,17 +45,23 @@ LEAST = 2
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The highest bytes of all values, then the next ones: what repeats lies together and compresses well."""
+    """How many bytes a value needs, then the highest bytes of all values, then the next ones: what repeats lies together."""
     if values.dtype == np.bool_:
         return bytes([-len(values) % 8]) + np.packbits(values).tobytes()
-    return values.view(np.uint8).reshape(-1, values.itemsize).T[::-1].tobytes()
+    low, high = (int(values.min()), int(values.max())) if len(values) else (0, 0)
+    width = (max(high, -1 - low).bit_length() + (values.dtype.kind == "i") + 7) // 8 or 1
+    return bytes([width]) + b"".join([(values >> shift).astype(np.uint8).tobytes() for shift in range(8 * width - 8, -1, -8)])
 
 
 def _unpack(data: bytes, kind) -> np.ndarray:
     if kind is np.bool_:
         return np.unpackbits(np.frombuffer(data, np.uint8, offset=1), count=8 * (len(data) - 1) - data[0]).view(np.bool_)
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
+    width, size = data[0], np.dtype(kind).itemsize
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1)
+    out = np.zeros((planes.shape[1], size), np.uint8)
+    for i, plane in enumerate(planes):
+        out[:, size - 1 - i] = plane
+    return out.view(kind).ravel() >> 8 * (size - width)  # keeps the sign
 
 
 def _mix(h: np.ndarray, factor: np.uint64) -> np.ndarray:
@@ -63,12 +69,28 @@ def _mix(h: np.ndarray, factor: np.uint64) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _distinct(keys: np.ndarray):
-    """Sorted distinct keys, one place of each, and the number of each place's key."""
-    distinct, key = np.unique(keys, return_inverse=True)
-    at = np.empty(len(distinct), np.int64)
-    at[key] = np.arange(len(keys))
-    return distinct, at, key
+def _sort(numbers: np.ndarray):
+    """The order of whole numbers, and which of them differ from the one before."""
+    bits = len(numbers).bit_length()
+    if len(numbers) and int(numbers.max()) >> 64 - bits:
+        order = np.argsort(numbers, kind="stable")
+        numbers = numbers[order]
+    else:  # with the places in their last bits they are sorted as plain numbers, which is faster
+        numbers = numbers << np.uint64(bits) | np.arange(len(numbers), dtype=np.uint64)
+        numbers.sort()
+        order = (numbers & np.uint64((1 << bits) - 1)).view(np.int64)
+        numbers >>= np.uint64(bits)
+    new = np.ones(len(numbers), bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=new[1:])
+    return order, new
+
+
+def _distinct(numbers: np.ndarray):
+    """One place of each distinct number, and which of them is at each place."""
+    order, new = _sort(numbers)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
 
 
 class Block:
@@ -83,15 +105,16 @@ class Block:
         self.before = np.roll(self.codes, 1)
         self.before[self.starts] = np.flatnonzero(self.vocabulary == END)
         self.learned = np.repeat(self.learn, self.lengths)
-        words = self.vocabulary[self.codes]
-        pairs = _mix(self.vocabulary[self.before], PAIR) + words
-        self.pairs, self.pair_at, self.pair = _distinct(_mix(pairs, PAIR))
+        kinds = np.uint64(len(self.vocabulary))
+        self.pair_at, self.pair = _distinct(self.before * kinds + self.codes)
+        self.pairs = _mix(_mix(self.vocabulary[self.before[self.pair_at]], PAIR) + self.vocabulary[self.codes[self.pair_at]], PAIR)
         if self.pair_n is not None:
             # Triples matter where the two words before are a context that occurs often enough.
-            self.third = np.flatnonzero(self.inner)
-            self.third = self.third[self.pair_n[self.pair[self.third - 1]] >= LEAST]
-            triples = _mix(self.pairs[self.pair[self.third - 1]], TRIPLE) + words[self.third]
-            self.triples, self.triple_at, self.triple = _distinct(_mix(triples, TRIPLE))
+            context = np.roll(self.pair, 1)
+            self.third = np.flatnonzero(self.inner & (self.pair_n >= LEAST)[context])
+            self.triple_at, self.triple = _distinct(context[self.third].view(np.uint64) * kinds + self.codes[self.third])
+            at = self.third[self.triple_at]
+            self.triples = _mix(_mix(self.pairs[context[at]], TRIPLE) + self.vocabulary[self.codes[at]], TRIPLE)
 
     def root(self, codes: np.ndarray, total: int, kinds: int) -> np.ndarray:
         return (self.word_n[codes] + 0.5) / (total + 0.5 * (kinds + 1))
@@ -108,9 +131,11 @@ def _gain(n: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray
 
 
 def _shared(keys: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-    """Places of the keys that other blocks may have, in the order of the keys."""
+    """Places of the keys that other blocks may have, in the order of the keys' first bits."""
     at = np.flatnonzero(elsewhere)
-    return at[np.argsort(keys[at])]
+    # The place takes the last bits of each key, so that plain numbers are sorted.
+    last = np.uint64((1 << len(at).bit_length()) - 1)
+    return at[np.sort(keys[at] & ~last | np.arange(len(at), dtype=np.uint64)) & last]
 
 
 def _questions(ask, bits: int, batches):
@@ -128,13 +153,15 @@ def _questions(ask, bits: int, batches):
 
 def _add_up(bucket: pd.DataFrame) -> pd.DataFrame:
     """For each block's keys the sum over all blocks, whether it is the first to have a number, and whether no other has the key."""
-    n = np.concatenate([_unpack(x, np.int64) for x in bucket["n"]])
-    keys, key, blocks = np.unique(np.concatenate([_unpack(x, np.uint64) for x in bucket["keys"]]), return_inverse=True, return_counts=True)
+    parts = [_unpack(x, np.int64) for x in bucket["n"]]
+    n, keys = np.concatenate(parts), np.concatenate([_unpack(x, np.uint64) for x in bucket["keys"]])
+    at, key = _distinct(keys)
+    blocks = np.bincount(key)
     some = np.flatnonzero(n)[::-1]
-    first = np.full(len(keys), -1)
+    first = np.full(len(at), -1)
     first[key[some]] = some
     answers = {"total": np.rint(np.bincount(key, n)).astype(np.int64)[key], "own": first[key] == np.arange(len(key)), "alone": blocks[key] == 1}
-    ends = np.cumsum([len(x) // 8 for x in bucket["n"]])[:-1]
+    ends = np.cumsum([len(x) for x in parts])[:-1]
     return bucket[["block", "bucket"]].assign(**{name: [_pack(x) for x in np.split(values, ends)] for name, values in answers.items()})
 
 
@@ -220,7 +247,7 @@ def _encode(batches):
             bounds = np.searchsorted(words.first, np.cumsum([len(t) + 1 for t in texts]))
             vocabulary, codes, n = np.unique(np.insert(words.hash, bounds, END), return_inverse=True, return_counts=True)
             order = np.argsort(-n)  # small codes for frequent words
-            yield _with(pd.DataFrame({"block": [(task << 32) + number], "doc_ids": [pdf["doc_id"].iloc[part].tolist()]}),
+            yield _with(pd.DataFrame({"block": [(task << 32) + number], "size": len(codes), "doc_ids": [pdf["doc_id"].iloc[part].tolist()]}),
                         lengths=np.diff(bounds, prepend=0) + 1, learn=~pdf["held_out"].to_numpy(bool)[part], vocabulary=vocabulary[order], codes=np.argsort(order)[codes])
             number += 1
 
@@ -244,7 +271,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def stored(df: DataFrame) -> DataFrame:
         """The rows as a table in buckets of blocks. Only reading it takes the catalog, so its name goes at once."""
         name = f"text_blocks_{uuid.uuid4().hex}"
-        df.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", new_run_dir(spark, "text-blocks")).saveAsTable(name)
+        with shuffles_removed(spark):
+            df.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", new_run_dir(spark, "text-blocks")).saveAsTable(name)
         table = spark.table(name)
         spark.sql(f"DROP TABLE {name}")  # the files stay
         return table
@@ -255,9 +283,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         answers = asked.groupBy("bucket").applyInPandas(_add_up, "block bigint, bucket bigint, total binary, own binary, alone binary")
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(take, schema)
 
-    coded = rows.mapInPandas(_encode, f"block bigint, doc_ids array<{id_type}>, lengths binary, learn binary, vocabulary binary, codes binary")
+    coded = rows.mapInPandas(_encode, f"block bigint, size bigint, doc_ids array<{id_type}>, lengths binary, learn binary, vocabulary binary, codes binary")
     blocks = stored(coded)
-    tokens = (blocks.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) // 4
+    tokens = blocks.agg(F.sum("size")).first()[0] or 0
     bits = 1 + (tokens // BUCKET_TOKENS).bit_length()
     counts = stored(exchange(blocks, count_words_and_pairs, _take_counts, "block bigint, word_n binary, pair_n binary, word_alone binary, "
                              "pair_alone binary, pair_own binary, tokens bigint, kinds bigint"))

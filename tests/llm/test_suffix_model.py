@@ -93,3 +93,18 @@ def test_a_full_block_needs_little_memory(monkeypatch):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 120e6
+
+
+@pytest.mark.parametrize("values, width", [([], 1), ([0, 3, 255], 2), ([-128, 127], 1), ([-129, 5], 2), ([1, 2**62], 8), ([-2**63, 0], 8)])
+def test_numbers_are_packed_in_no_more_bytes_than_they_need(values, width):
+    data = suffix_model._pack(np.array(values, np.int64))
+    assert len(data) == 1 + width * len(values)
+    assert suffix_model._unpack(data, np.int64).tolist() == values
+
+
+@pytest.mark.parametrize("largest", [9, 2**64 - 1])
+def test_distinct_numbers_of_any_size(largest):
+    numbers = np.array([7, largest, 7, 0, largest - 1, largest], np.uint64)
+    at, which = suffix_model._distinct(numbers)
+    assert sorted(numbers[at].tolist()) == sorted(set(numbers.tolist()))
+    assert (numbers[at][which] == numbers).all()
