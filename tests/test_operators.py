@@ -308,3 +308,12 @@ def test_weighted_mean_with_zero_distances(spark):
     got = {r["q"]: r["prediction"] for r in neighbors.weighted_mean(nb, labels, "q", "r", "y").collect()}
     assert got[1] == 5.0
     assert abs(got[2] - (4.0 / 1 + 8.0 / 3) / (1 + 1 / 3)) < 1e-12
+
+
+def test_tfidf_weights_are_scaled_without_sorting_all_terms(spark, capsys):
+    docs = spark.createDataFrame([(1, "red red blue"), (2, "blue green")], "id long, text string")
+    weights, _ = tfidf.tfidf(docs, "id", "text")
+    assert all(abs(r.n - 1) < 1e-12 for r in weights.groupBy("id").agg(F.sum(F.col("weight") ** 2).alias("n")).collect())
+    weights.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "ShuffledHashJoin" in plan
