@@ -9,9 +9,11 @@ test split; text vocabularies and every learned statistic come from train rows.
 
 from __future__ import annotations
 
+import math
 import time
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (CountVectorizer, IDF, RegexTokenizer, StopWordsRemover, UnivariateFeatureSelector,
@@ -38,6 +40,8 @@ from riskloom.session import new_run_dir
 from riskloom.sources.tables import distinct_listings, read_listings
 
 TEST_RATIO = 0.2
+#: About as many training texts are held by a task; with 1000 terms each takes some 5 KB.
+TEXT_TASK_ROWS = 8_000
 THRESHOLD = 0.5
 
 
@@ -140,6 +144,19 @@ def text_pipeline(vocab_size: int = 1000, candidates: int = 1 << 18, min_df: int
     ])
 
 
+def fit_text_model(rows: DataFrame, task_rows: int = TEXT_TASK_ROWS) -> PipelineModel:
+    """The text pipeline fitted on the train split of ``rows``. A forest keeps a number for every row
+    and kept term, far more than the text takes, so the rows are dealt out by their number."""
+    train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
+    tasks = math.ceil(train.count() / task_rows)
+    if tasks <= 1:
+        return text_pipeline().fit(train)
+    train = train.repartition(tasks, "object_id").persist(StorageLevel.MEMORY_AND_DISK)
+    model = text_pipeline().fit(train)
+    train.unpersist()
+    return model
+
+
 def score_text(model: PipelineModel, rows: DataFrame, keep=("object_id", "label")) -> DataFrame:
     scored = _prob(model.transform(rows.withColumn("label", F.col("label").cast("double"))))
     return scored.select(*keep, "probability", (F.col("probability") >= THRESHOLD).alias("prediction"))
@@ -149,8 +166,7 @@ def train_description_model(spark: SparkSession, data_dir: str, root: str | None
     """Fit the text model on train, save it, reload it and score the test split."""
     root = root or new_run_dir(spark, "description_model")
     rows = description_rows(read_listings(spark, data_dir)).cache()
-    train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    text_pipeline().fit(train).write().overwrite().save(f"{root}/model")
+    fit_text_model(rows).write().overwrite().save(f"{root}/model")
     model = PipelineModel.load(f"{root}/model")
     out = score_text(model, rows.where(F.col("split") == "test"))
     return out.select("object_id", F.col("label").cast("int"), "probability", "prediction")
@@ -173,9 +189,7 @@ def train_or_load_model(spark: SparkSession, data_dir: str, model_path: str | No
     if model_exists(spark, model_path):
         model = PipelineModel.load(model_path)
     else:
-        rows = description_rows(listings)
-        train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-        text_pipeline().fit(train).write().overwrite().save(model_path)
+        fit_text_model(description_rows(listings)).write().overwrite().save(model_path)
         model = PipelineModel.load(model_path)
     every = distinct_listings(listings.select("object_id", html.html_to_text("description").alias("text"),
                                                F.lit(0.0).alias("label")))

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -34,3 +36,12 @@ def test_saved_vocabulary_can_be_used_again(spark, tiny_dir, tmp_path):
     ranked = {r.term for r in text.fraud_vocabulary(spark, tiny_dir, size=40, out_dir=saved).collect()}
     used = {r.term for r in text.tfidf_fixed_vocabulary(spark, tiny_dir, saved).select("term").distinct().collect()}
     assert used and used <= ranked
+
+
+def test_training_texts_are_dealt_out_by_their_number(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(models, "text_pipeline", lambda: SimpleNamespace(fit=lambda train: parts.append(train.rdd.getNumPartitions())))
+    rows = spark.range(0, 100, 1, 1).selectExpr("id AS object_id", "id % 2 AS label", "'some text' AS text", "'train' AS split")
+    models.fit_text_model(rows, task_rows=10)
+    models.fit_text_model(rows, task_rows=100)
+    assert parts == [10, 1]
