@@ -4,6 +4,7 @@ import zlib
 from math import fsum
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riskloom.operators import neighbors, tfidf
@@ -132,3 +133,26 @@ def test_many_rows_at_few_places(spark):
     df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "rid bigint, vec array<double>")
     rows = neighbors.knn_join(df.withColumnRenamed("rid", "qid"), df, 5, exclude_self=True, cell_size=200, block_rows=70).collect()
     assert found_pairs(rows) == nearest_pairs(x, ids, 5)
+
+
+def test_manhattan_distances_are_first_compared_in_whole_steps(monkeypatch):
+    """Queries may lie outside the range of the vectors; a far vector makes the steps too coarse."""
+    in_steps, calls = neighbors._in_steps, []
+    monkeypatch.setattr(neighbors, "_in_steps", lambda *a: calls.append(1) or in_steps(*a))
+    rng = np.random.default_rng(4)
+    q, r = rng.normal(size=(60, 40)), rng.normal(size=(3000, 40))
+    q[:20] *= 5
+    for far in (False, True):
+        if far:
+            r[7] = 1e6
+        calls.clear()
+        queries, index = ({name: pa.array(v.tolist()), number: np.arange(len(v))} for name, number, v in (("_qvec", "_qid", q), ("_rvec", "_rid", r)))
+        found = neighbors._block_nearest(4, "manhattan", False, False)(pa.table({**queries, "_within": np.full(60, np.inf)}), pa.table(index | {"_rgroup": pa.nulls(3000, pa.int64())}))
+        apart = np.abs(q[:, None] - r[None]).sum(-1)
+        assert found["_rid"].to_pylist() == np.argsort(apart, axis=1, kind="stable")[:, :4].ravel().tolist()
+        assert np.allclose(found["_d"], np.sort(apart, axis=1)[:, :4].ravel())
+        assert far or calls
+    block = neighbors._ArrayBlock(pa.array(q.tolist()), pa.array(r[8:].tolist()), "manhattan")
+    rough, error = block.rough(q, r[8:])
+    apart = np.abs(q[:, None] - r[None, 8:]).sum(-1)
+    assert (np.abs(rough - apart) <= error[:, None]).all() and error.max() < apart.mean() / 20
