@@ -112,8 +112,9 @@ class DistrictFeatureModel:
 
 
 def forest(max_features: int | str = "onethird", trees: int = 40, seed: int = 42) -> RandomForestRegressor:
+    """Rows keep their node in each tree, so no level walks them down from the root again."""
     return RandomForestRegressor(featuresCol="vec", labelCol=LABEL, numTrees=trees, maxDepth=12,
-                                 featureSubsetStrategy=str(max_features), seed=seed)
+                                 featureSubsetStrategy=str(max_features), seed=seed, cacheNodeIds=True)
 
 
 def _vec(df: DataFrame) -> DataFrame:
@@ -201,19 +202,19 @@ def search(spark: SparkSession, data_dir: str, candidates: list[tuple[int, int]]
            trees: int = 20, root: str | None = None) -> DataFrame:
     """Cross-validated RMSE of each (n_clusters, max_features) candidate; the best one is
     refitted on all train rows and saved. Each fold fits its feature stages once for all candidates
-    that share them."""
+    that share them, and its forest once for equal candidates."""
     root = root or new_run_dir(spark, "district_search")
     train = folds_of(split_districts(spark, data_dir).where(F.col("split") == "train"), n_folds).cache()
-    jobs = [(i, k, m, f) for i, (k, m) in enumerate(candidates) for f in range(n_folds)]
-    stages = sorted({(k, f) for _, k, _, f in jobs})
+    jobs = [(k, m, f) for k, m in dict.fromkeys(candidates) for f in range(n_folds)]
+    stages = sorted({(k, f) for k, _, f in jobs})
     with ThreadPoolExecutor(max_workers=4) as pool:
         numbers = list(pool.map(lambda f: DistrictFeatures().fit_numbers(train.where(F.col("fold") != f)), range(n_folds)))
         features = dict(zip(stages, pool.map(
             lambda s: DistrictFeatures(n_clusters=s[0]).add_clusters(numbers[s[1]], train.where(F.col("fold") != s[1])), stages)))
-        scores = list(pool.map(lambda j: (j[0], _one_fold(train, j[3], trees, j[1], j[2], features[j[1], j[3]])[2]), jobs))
+        scores = dict(zip(jobs, pool.map(lambda j: _one_fold(train, j[2], trees, j[0], j[1], features[j[0], j[2]])[2], jobs)))
     rows = []
     for i, (k, m) in enumerate(candidates):
-        vals = np.array([s for c, s in scores if c == i])
+        vals = np.array([scores[k, m, f] for f in range(n_folds)])
         rows.append((i + 1, k, m, float(vals.mean()), float(vals.std())))
     order = sorted(rows, key=lambda r: (r[3], r[0]))
     ranks = {r[0]: n + 1 for n, r in enumerate(order)}

@@ -263,3 +263,11 @@ def test_search_fits_shared_stages_once_per_fold(spark, tiny_dir, monkeypatch):
     for r in found:
         alone = [regression._one_fold(train, f, 2, r.n_clusters, r.max_features)[2] for f in range(2)]
         assert r.mean_rmse == pytest.approx(np.mean(alone)) and r.std_rmse == pytest.approx(np.std(alone))
+
+
+def test_search_fits_equal_candidates_once(spark, tiny_dir, monkeypatch):
+    one_fold, fits = regression._one_fold, []
+    monkeypatch.setattr(regression, "_one_fold", lambda *a: fits.append(a[1:]) or one_fold(*a))
+    found = sorted(regression.search(spark, tiny_dir, [(2, 3), (2, 5), (2, 3)], n_folds=2, trees=2).collect())
+    assert len(fits) == 4 and [r.candidate for r in found] == [1, 2, 3]
+    assert found[0].mean_rmse == found[2].mean_rmse and found[0]["rank"] + 1 == found[2]["rank"]
