@@ -437,11 +437,15 @@ def compare_stacked_classifiers(spark: SparkSession, data_dir: str, out_dir: str
     """Forest, boosted trees, logistic regression and naive Bayes on the stacked features:
     test quality at 0.5 and fit and predict seconds.
 
+    The features are written once and read back, so that the many passes of the models run over
+    parts of the size of the data, not over one for each shuffle partition.
     Each model's test predictions are written to a folder of its name below ``out_dir``."""
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import MinMaxScaler
 
-    df = stacked_features(spark, data_dir).where(F.col("_known"))
+    table = new_run_dir(spark, "stacked_features")
+    stacked_features(spark, data_dir).where(F.col("_known")).write.parquet(table)
+    df = spark.read.parquet(table)
     names = [c for c in df.columns if c not in ("object_id", "label", "_known")]
     df = df.withColumn("split", split_by_crc32("object_id", TEST_RATIO, 0.0)).withColumn(
         "y", F.col("label").cast("double"))
@@ -452,9 +456,9 @@ def compare_stacked_classifiers(spark: SparkSession, data_dir: str, out_dir: str
     vec = MinMaxScaler(inputCol="raw", outputCol="scaled").fit(vec.where(F.col("split") == "train")).transform(vec)
     vec = vec.withColumn("features", array_to_vector(F.transform(vector_to_array("scaled"),
                                                                  lambda v: F.least(F.greatest(v, F.lit(0.0)),
-                                                                                   F.lit(1.0))))).cache()
-    train = vec.where(F.col("split") == "train").cache()
-    test = vec.where(F.col("split") == "test").cache()
+                                                                                   F.lit(1.0)))))
+    train = vec.where(F.col("split") == "train").select("y", "features").cache()
+    test = vec.where(F.col("split") == "test").select("object_id", "y", "features").cache()
     train.count()
     test.count()
     models = [

@@ -271,3 +271,26 @@ def test_search_fits_equal_candidates_once(spark, tiny_dir, monkeypatch):
     found = sorted(regression.search(spark, tiny_dir, [(2, 3), (2, 5), (2, 3)], n_folds=2, trees=2).collect())
     assert len(fits) == 4 and [r.candidate for r in found] == [1, 2, 3]
     assert found[0].mean_rmse == found[2].mean_rmse and found[0]["rank"] + 1 == found[2]["rank"]
+
+
+def test_compared_classifiers_read_few_parts(spark, tiny_dir, tmp_path, monkeypatch):
+    """However many partitions a shuffle has, the passes of the models run over a few."""
+    parts = []
+
+    class Counting(models.LogisticRegression):
+        def fit(self, df):
+            parts.append(df.rdd.getNumPartitions())
+            return super().fit(df)
+
+    monkeypatch.setattr(models, "LogisticRegression", Counting)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "19")
+    try:
+        found = models.compare_stacked_classifiers(spark, tiny_dir, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(parts) == 1 and parts[0] <= 2 * spark.sparkContext.defaultParallelism
+    for r in found:
+        rows = spark.read.parquet(str(tmp_path / r.model)).collect()
+        assert r.accuracy == pytest.approx(np.mean([p.y == p.prediction for p in rows]))
+    assert len(found) == 4 and max(r.relative_time for r in found) == 1
